@@ -65,7 +65,7 @@ def newer_rows(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[st
     if not set(order) <= set(stored.columns):
         return batch
     rank = f"struct({', '.join(order)})"
-    rivals = stored.where(F.col(order[0]) >= batch.agg(F.min(order[0])).first()[0])
+    rivals = stored.where(F.col(order[0]) >= batch.agg(F.min(order[0])).scalar())
     rivals = rivals.selectExpr(f"{key} as _key", f"{rank} as _rank")
     return batch.join(rivals, F.expr(f"{key} = _key and {rank} <= _rank"), "left_anti")
 
