@@ -31,7 +31,8 @@ def chained_quarters(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     passes on only the series that have a gap. The walks themselves are a short search per series.
     """
     flows = facts.where(periods.is_flow(rules)).where("duration_days >= 1")
-    marked = periods.ytd_differences(periods.classify_durations(flows).repartition("cik", "concept"))
+    classified = periods.classify_durations(flows).repartition("cik", "concept")
+    marked = periods.ytd_differences(classified)
     link = "struct(unix_date(period_start) - 1 as opening, unix_date(period_end) as closing, val)"
     series = marked.groupBy("cik", "concept").agg(
         F.expr(f"collect_list({link}) filter (where val is not null) as links"),

@@ -56,9 +56,8 @@ def metric_gap_causes(ratios: DataFrame) -> DataFrame:
             f"max(if({HAS_BOTH_RATIOS}, period_end, null)) over ({so_far}) as last_usable_period",
         )
         .where(f"not {HAS_BOTH_RATIOS}")
-        .selectExpr(
-            "quarter_id", "cik", "period_end", f"case {first_cause} end as cause", "last_usable_period"
-        )
+        .withColumn("cause", F.expr(f"case {first_cause} end"))
+        .select("quarter_id", "cik", "period_end", "cause", "last_usable_period")
     )
 
 

@@ -19,6 +19,8 @@ from debtdrift.sources.settings import literal_table
 
 ship_with_tasks(__name__)
 
+_TERMS = "quarter int, other int, overlap double, companies bigint, excess double"
+
 
 def market_leverage_index(ratios: DataFrame) -> DataFrame:
     """Companies and index per calendar quarter; 100 in the quarter with the most companies.
@@ -31,9 +33,7 @@ def market_leverage_index(ratios: DataFrame) -> DataFrame:
         observations.groupBy("cik")
         .agg(F.expr(f"collect_list({seen}) as seen"))
         .select("seen.quarters", "seen.logs")
-        .mapInArrow(
-            _equation_terms, "quarter int, other int, overlap double, companies bigint, excess double"
-        )
+        .mapInArrow(_equation_terms, _TERMS)
         .groupBy(*(F.date_from_unix_date(day).alias(day) for day in ("quarter", "other")))
         .agg(*(F.sum(term).alias(term) for term in ("overlap", "companies", "excess")))
     )
@@ -45,8 +45,8 @@ def _equation_terms(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.
     """What a batch of companies adds to the equations, as one matrix product."""
     for batch in batches:
         company = batch["quarters"].value_parent_indices().to_numpy()
-        logs = batch["logs"].flatten().to_numpy()
-        quarters, quarter = numpy.unique(batch["quarters"].flatten().to_numpy(), return_inverse=True)
+        days, logs = (column.flatten().to_numpy() for column in batch.columns)
+        quarters, quarter = numpy.unique(days, return_inverse=True)
         present = numpy.zeros((batch.num_rows, len(quarters)))
         present[company, quarter] = 1
         counts = present.sum(axis=1)

@@ -1,7 +1,8 @@
 """The build: eight models from the raw tables, with or without quality gates."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,29 +24,22 @@ class Model(NamedTuple):
     name: str
     layer: str
     stored_as: str
-    parents: tuple[str, ...] = ()
-
-
-# The models in the order of building. Those of one step do not depend on each other.
-BUILD_STEPS = (
-    (
-        Model("stage_companies", "staging", "view"),
-        Model("stage_facts", "staging", "view"),
-        Model("stage_filings", "staging", "view"),
-    ),
-    (
-        Model("quarterly_balances", "intermediate", "view", ("stage_facts",)),
-        Model("quarterly_flows", "intermediate", "table", ("stage_facts",)),
-    ),
-    (Model("quarterly_panel", "intermediate", "view", ("quarterly_balances", "quarterly_flows")),),
-    (Model("credit_ratios", "marts", "table", ("quarterly_panel", "stage_companies")),),
-    (
-        Model(
-            "stress_ranking", "marts", "table", ("credit_ratios", "quarterly_panel", "stage_filings")
-        ),
+    parents: Sequence[str] = ()
+
+
+# The models, each after its parents.
+MODELS = (
+    Model("stage_companies", "staging", "view"),
+    Model("stage_facts", "staging", "view"),
+    Model("stage_filings", "staging", "view"),
+    Model("quarterly_balances", "intermediate", "view", ["stage_facts"]),
+    Model("quarterly_flows", "intermediate", "table", ["stage_facts"]),
+    Model("quarterly_panel", "intermediate", "view", ["quarterly_balances", "quarterly_flows"]),
+    Model("credit_ratios", "marts", "table", ["quarterly_panel", "stage_companies"]),
+    Model(
+        "stress_ranking", "marts", "table", ["credit_ratios", "quarterly_panel", "stage_filings"]
     ),
 )
-MODELS = tuple(model for step in BUILD_STEPS for model in step)
 
 
 class ModelOutcome(NamedTuple):
@@ -91,11 +85,17 @@ def gated_build(warehouse: Warehouse, raw: RawTables, rules: ConceptRules) -> Bu
     Everything downstream of a failure is skipped. Failed and skipped models keep their earlier
     stored tables. Raw rows that staging rejects count against the staging model.
     """
-    built: dict[str, DataFrame] = {}
     rejected = {
         "stage_facts": staging.rejected_facts(raw.facts),
         "stage_filings": staging.rejected_filings(raw.filings),
     }
+    return _build_behind_gates(warehouse, raw, rules, rejected)
+
+
+def _build_behind_gates(
+    warehouse: Warehouse, raw: RawTables, rules: ConceptRules, rejected: Mapping[str, DataFrame]
+) -> BuildOutcome:
+    built: dict[str, DataFrame] = {}
 
     def attempt(model: Model) -> ModelOutcome:
         if not all(parent in built for parent in model.parents):
@@ -112,8 +112,8 @@ def gated_build(warehouse: Warehouse, raw: RawTables, rules: ConceptRules) -> Bu
         return ModelOutcome(model.name, status, violations, row_count, tuple(checks))
 
     outcomes = []
-    for step in BUILD_STEPS:
-        outcomes += side_by_side(warehouse.spark, *(partial(attempt, model) for model in step))
+    for _, siblings in groupby(MODELS, key=lambda model: model.parents):
+        outcomes += side_by_side(warehouse.spark, *(partial(attempt, model) for model in siblings))
     return BuildOutcome(outcomes)
 
 
@@ -131,7 +131,7 @@ def set_aside(warehouse: Warehouse, *, store_sound: bool = False) -> tuple[RawTa
     tables stay as they are, so a row comes back by itself once its company is watched again.
     ``store_sound`` also keeps a copy of the other rows, as ``sound_raw_*``.
     """
-    sound, offending = split_raw_tables(RawTables.read(warehouse))
+    sound, offending = split_raw_tables(RawTables.of(warehouse))
     steps: list[Callable[[], RawTables]] = [
         lambda: store_raw_tables(warehouse, sound, "sound_") if store_sound else sound,
         lambda: store_raw_tables(warehouse, offending, "quarantined_"),
@@ -143,7 +143,8 @@ def set_aside(warehouse: Warehouse, *, store_sound: bool = False) -> tuple[RawTa
 def build_sound_rows(warehouse: Warehouse, rules: ConceptRules) -> BuildOutcome:
     """Set offending rows aside, run a gated build on the rest, and store the check results."""
     sound, _ = set_aside(warehouse)
-    outcome = gated_build(warehouse, sound, rules)
+    # Whatever staging would reject has just been set aside, so no scan is spent counting it.
+    outcome = _build_behind_gates(warehouse, sound, rules, rejected={})
     store_quality_report(warehouse, outcome.checks)
     return outcome
 
@@ -177,7 +178,7 @@ def _draft(
     rules: ConceptRules,
     built: Mapping[str, DataFrame],
 ) -> Draft:
-    """Compute a model. The two costly views are kept for the session, as several steps read them."""
+    """Compute a model. The two costly views get a working copy, as several steps read them."""
     rows = _define(model.name, raw, rules, built)
     if model.stored_as == "table":
         return warehouse.draft(model.name, rows)

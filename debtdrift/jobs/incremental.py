@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 
 from debtdrift.jobs.load import merge_fact_loads
 from debtdrift.operators import audit, merge
-from debtdrift.operators.lookup import Lookup
+from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.operators.models import Models
+from debtdrift.operators.quarantine import split_raw_tables
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.scratch import materialize
 from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Warehouse
 
 
-def companies_in(rows: DataFrame) -> Lookup:
-    """The distinct ciks of some stored rows."""
-    return Lookup(rows.select("cik").distinct(), "cik")
+def model_inputs(warehouse: Warehouse, *, sound_only: bool) -> RawTables:
+    """The stored raw tables: whole, or without the rows that the nightly run sets aside.
 
+    An update must use the same choice as the build that it continues.
+    """
+    raw = RawTables.of(warehouse)
+    return split_raw_tables(raw)[0] if sound_only else raw
 
-def refresh_ratios(warehouse: Warehouse, touched: Lookup, rules: ConceptRules) -> None:
+
+def refresh_ratios(
+    warehouse: Warehouse, raw: RawTables, touched: Lookup, rules: ConceptRules
+) -> None:
     """Rebuild the stored ratios of the ``touched`` companies, deleting quarters that vanished."""
-    raw = RawTables.read(warehouse)
     facts = touched.join(raw.facts, "left_semi", row_id="fact_key")
     rebuilt = materialize(Models(raw._replace(facts=facts), rules).credit_ratios)
     stored = touched.join(warehouse.read("credit_ratios"), "left_semi", row_id="quarter_id")
@@ -27,11 +33,14 @@ def refresh_ratios(warehouse: Warehouse, touched: Lookup, rules: ConceptRules) -
     warehouse.upsert("credit_ratios", rebuilt, ["quarter_id"], deletes=vanished)
 
 
-def apply_fact_loads(warehouse: Warehouse, loads: DataFrame, rules: ConceptRules) -> DataFrame:
+def apply_fact_loads(
+    warehouse: Warehouse, loads: DataFrame, rules: ConceptRules, *, sound_only: bool = False
+) -> DataFrame:
     """Merge loads and update the stored ratios in one commit; return how each quarter changed."""
     before = warehouse.read("credit_ratios")
     with warehouse.transaction():
-        refresh_ratios(warehouse, companies_in(merge_fact_loads(warehouse, loads)), rules)
+        touched = companies_in(merge_fact_loads(warehouse, loads))
+        refresh_ratios(warehouse, model_inputs(warehouse, sound_only=sound_only), touched, rules)
     return audit.ratio_table_changes(before, warehouse.read("credit_ratios"))
 
 
@@ -45,4 +54,6 @@ def new_freshness_alerts(
         facts=merge.merge_loads(before.facts, fact_loads, "fact_key"),
         filings=merge.merge_loads(before.filings, filing_loads, "filing_key"),
     )
-    return audit.freshness_alerts(*(Models(side, rules).freshness_flags for side in (before, after)))
+    return audit.freshness_alerts(
+        Models(before, rules).freshness_flags, Models(after, rules).freshness_flags
+    )

@@ -1,5 +1,6 @@
 """The load: documents and extracted batches go into the stored raw tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -7,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from debtdrift.jobs.runs import report_rejects, side_by_side
 from debtdrift.operators import audit, extract, merge
-from debtdrift.operators.lookup import Lookup
+from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.scratch import cached
-from debtdrift.sources.settings import literal_table
 from debtdrift.sources.tables import RAW_TABLE_NAMES, RawTables, TableFolder
 from debtdrift.sources.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ def load_facts(
         rejects = extract.fact_document_rejects(parsed, rules)
         _store_rejects(warehouse, "fact_document_problems", rejects, strict)
         facts = extract.flatten_company_facts(parsed, rules).drop("fetch_id")
-        return _upsert_changes(warehouse, "raw_facts", facts, "fact_key")
+        return _upsert_changes(warehouse, "raw_facts", facts, "fact_key", companies_in(parsed))
 
 
 def load_filings(
@@ -85,7 +85,7 @@ def load_filings(
         rejects = extract.submission_document_rejects(parsed)
         _store_rejects(warehouse, "submission_document_problems", rejects, strict)
         filings = extract.flatten_filings(parsed)
-        return _upsert_changes(warehouse, "raw_filings", filings, "filing_key")
+        return _upsert_changes(warehouse, "raw_filings", filings, "filing_key", watched)
 
 
 def run_load(
@@ -100,8 +100,10 @@ def run_load(
 
     Faulty documents are reported and skipped; with ``strict`` they fail the load instead.
     """
-    before = RawTables(*(_stored_or_empty(warehouse, name) for name in RAW_TABLE_NAMES))
     with warehouse.transaction():
+        for name in RAW_TABLE_NAMES:
+            warehouse.create(name, TABLE_SCHEMAS[name])
+        before = RawTables.of(warehouse)
         companies = load_companies(warehouse, documents.tickers, basket)
         watched = extract.watched_companies(companies)
         facts, filings = side_by_side(
@@ -113,27 +115,40 @@ def run_load(
 
 
 def merge_fact_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Upsert a backlog of extracted facts, and return the delivery that won for each key."""
-    return warehouse.upsert("raw_facts", merge.latest_loads(loads, "fact_key"), ["fact_key"])
+    """Upsert extracted facts, in any order and with any repeats; return the rows that won."""
+    return upsert_newer(warehouse, "raw_facts", merge.latest_loads(loads, "fact_key"), "fact_key")
 
 
 def merge_filing_loads(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Upsert a backlog of extracted filings, and return the delivery that won for each key."""
-    return warehouse.upsert("raw_filings", merge.latest_loads(loads, "filing_key"), ["filing_key"])
+    """Upsert extracted filings, in any order and with any repeats; return the rows that won."""
+    winners = merge.latest_loads(loads, "filing_key")
+    return upsert_newer(warehouse, "raw_filings", winners, "filing_key")
 
 
-def _stored_or_empty(warehouse: Warehouse, name: str) -> DataFrame:
+def upsert_newer(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str] = merge.LOAD_ORDER,
+) -> DataFrame:
+    """Upsert the rows that outrank the stored ones, and return them.
+
+    The ``order`` columns are stored with the rows, so that an older row arriving later loses.
+    """
     if name in warehouse:
-        return warehouse.read(name)
-    return literal_table(warehouse.spark, [], TABLE_SCHEMAS[name])
+        rows = merge.newer_rows(rows, warehouse.read(name), key, order)
+    return warehouse.upsert(name, rows, [key])
 
 
 def _store_rejects(warehouse: Warehouse, name: str, rejects: DataFrame, strict: bool) -> None:
     report_rejects(warehouse.replace(name, rejects), name.replace("_", " "), strict=strict)
 
 
-def _upsert_changes(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> DataFrame:
+def _upsert_changes(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: str, companies: Lookup
+) -> DataFrame:
     """A document repeats a company's whole history, so only what differs is worth writing."""
     if name in warehouse:
-        rows = merge.changed_rows(rows, warehouse.read(name), key)
+        rows = merge.changed_rows(rows, companies.narrow(warehouse.read(name)), key)
     return warehouse.upsert(name, rows, [key])

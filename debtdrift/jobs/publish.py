@@ -15,14 +15,15 @@ log = logging.getLogger(__name__)
 def report_freshness(warehouse: Warehouse) -> DataFrame:
     """Store and return the stale companies of the stored ranking; store and log their totals."""
     ranking = warehouse.read("stress_ranking")
+    summary = reports.freshness_summary(ranking)
     with warehouse.transaction():
         report, totals = side_by_side(
             warehouse.spark,
             lambda: warehouse.replace("freshness_report", reports.stale_companies(ranking)),
-            lambda: warehouse.replace("freshness_totals", reports.freshness_summary(ranking)).first(),
+            lambda: warehouse.replace("freshness_totals", summary).first(),
         )
     level = logging.WARNING if totals.stale else logging.INFO
-    log.log(level, "stale: %d, of which awaiting published figures: %d, lacking ratios: %d", *totals)
+    log.log(level, "stale: %d, of which awaiting figures: %d, lacking ratios: %d", *totals)
     return report
 
 
@@ -38,13 +39,13 @@ def publish_snapshot(
     metrics = recent.selectExpr(*reports.SNAPSHOT_METRIC_COLUMNS)
     meta = reports.snapshot_meta(ranking, metrics, exported_at or datetime.now(UTC))
     with snapshot.transaction():
-        *_, described = side_by_side(
+        *_, sizes = side_by_side(
             snapshot.spark,
             lambda: snapshot.replace("stress_ranking", ranking),
             lambda: snapshot.replace("metrics_quarterly", metrics),
             lambda: snapshot.replace("snapshot_meta", meta).first(),
         )
-    log.info("published %d companies and %d quarters", described.ranking_rows, described.metric_rows)
+    log.info("published %d companies and %d quarters", sizes.ranking_rows, sizes.metric_rows)
 
 
 def build_dashboard(snapshot: Warehouse, extracts: Warehouse, basket: DataFrame) -> DataFrame:

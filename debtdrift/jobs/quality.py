@@ -14,8 +14,6 @@ from debtdrift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = "model string, check_name string, severity string, violations bigint, status string"
-
 
 class CheckResult(NamedTuple):
     model: str
@@ -60,7 +58,7 @@ def store_quality_report(warehouse: Warehouse, results: list[CheckResult]) -> Da
     """Log what did not pass and the verdict, and store all results as ``quality_report``."""
     findings = [f"{r.model} {r.check_name} ({r.violations})" for r in results if r.violations]
     level = logging.WARNING if findings else logging.INFO
-    log.log(level, "quality checks %s; findings: %s", verdict(results), ", ".join(findings) or "none")
-    rows = [(*result, result.status) for result in results]
-    report = literal_table(warehouse.spark, rows, _REPORT_SCHEMA)
+    log.log(level, "quality checks %s; findings: %s", verdict(results), findings)
+    schema = "model string, check_name string, severity string, violations bigint, status string"
+    report = literal_table(warehouse.spark, [(*each, each.status) for each in results], schema)
     return warehouse.replace("quality_report", report.coalesce(1))

@@ -59,11 +59,11 @@ def peer_clusters(ranked_companies: DataFrame) -> DataFrame:
 
 def _nearest(means: dict[int, list[float]]) -> Column:
     """The id of the nearest mean. As one literal, new means need no newly compiled code."""
-    listed = json.dumps([{"id": key, **dict(zip(PROFILE, at, strict=True))} for key, at in means.items()])
-    fields = ", ".join(f"{name}: double" for name in PROFILE)
-    centres = F.from_json(F.lit(listed), f"array<struct<id: int, {fields}>>")
+    listed = json.dumps([{"id": cluster_id, "mean": mean} for cluster_id, mean in means.items()])
+    centres = F.from_json(F.lit(listed), "array<struct<id: int, mean: array<double>>>")
 
     def distance_and_id(centre: Column) -> Column:
-        return F.struct(sum(F.pow(centre[name] - F.col(name), 2) for name in PROFILE), centre["id"].alias("id"))
+        squares = (F.pow(centre["mean"][n] - F.col(name), 2) for n, name in enumerate(PROFILE))
+        return F.struct(sum(squares), centre["id"].alias("id"))
 
     return F.array_min(F.transform(centres, distance_and_id))["id"]

@@ -81,3 +81,13 @@ def freshness_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
         "is_sec_lag",
         "has_metric_gap",
     )
+
+
+def merge_actions(merged: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Label each row of a merged table as ``inserted``, ``replaced`` or ``kept``."""
+    batch_rows = batch.count()
+    replaced = before.join(sized_keys(batch, [key], batch_rows), key, "left_semi")
+    sightings = batch.select(key).union(replaced.select(key)).groupBy(key)
+    actions = sightings.agg(F.expr("if(count(*) > 1, 'replaced', 'inserted') as merge_action"))
+    labelled = merged.join(sized_keys(actions, actions.columns, batch_rows), key, "left")
+    return labelled.fillna({"merge_action": "kept"})

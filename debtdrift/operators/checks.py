@@ -80,7 +80,8 @@ def check_flow_grain(flows: DataFrame) -> DataFrame:
 def check_negative_debt(versions_in_force: DataFrame, rules: ConceptRules) -> DataFrame:
     """Debt that is reported as negative, beside the figure that the models use instead."""
     balances = materialize(versions_in_force.where(periods.is_balance(rules)))
-    negative = balances.where(F.col("concept").isin(rules.concepts(measure="debt"))).where("val < 0")
+    is_debt = F.col("concept").isin(rules.concepts(measure="debt"))
+    negative = balances.where(is_debt).where("val < 0")
     affected = balances.join(negative.select("cik").distinct(), "cik", "left_semi")
     used = debt.select_debt(debt.balance_sheet_wide(periods.quarterly_balances(affected, rules)))
     return negative.join(used, ["cik", "period_end"], "left").select(
@@ -112,7 +113,7 @@ def check_debt_method_stable(ratios: DataFrame) -> DataFrame:
         .selectExpr("*", f"row_number() over ({company_timeline()} desc) as recency")
         .where(f"recency <= {TREND_QUARTERS}")
     )
-    used = recent.groupBy("cik", "ticker").agg(F.expr("sort_array(collect_set(debt_method)) as used"))
+    used = recent.groupBy("cik", "ticker").agg(F.expr("collect_set(debt_method) as used"))
     return used.where("size(used) > 1").selectExpr(
-        "ticker", "bigint(size(used)) as n_methods", "array_join(used, ', ') as methods"
+        "ticker", "bigint(size(used)) as n_methods", "array_join(sort_array(used), ', ') as methods"
     )

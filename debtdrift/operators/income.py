@@ -69,7 +69,7 @@ def ebitda(*, adjusted: bool = True) -> Column:
 def ebitda_method() -> Column:
     """The label of the formula that `ebitda` uses."""
     amounts = _ebitda_amounts(adjusted=True)
-    cases = " ".join(f"when isnotnull({amount}) then '{label}'" for label, amount in amounts.items())
+    cases = " ".join(f"when isnotnull({sql}) then '{label}'" for label, sql in amounts.items())
     return F.expr(f"case {cases} end")
 
 

@@ -16,7 +16,11 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: str):
         self.rows = rows
         self.key = key
-        self.size = rows.count()
+        self.is_small = rows.count() <= BROADCAST_ROWS.of(rows.sparkSession)
+
+    def narrow(self, large: DataFrame) -> DataFrame:
+        """Drop the rows of other keys if that needs no shuffle: a saving, never a promise."""
+        return large.join(F.broadcast(self.rows), self.key, "left_semi") if self.is_small else large
 
     def join(self, large: DataFrame, how: str, *, row_id: str, on: str | None = None) -> DataFrame:
         """``large`` joined with this table (inner, left, left_semi or left_anti).
@@ -26,7 +30,7 @@ class Lookup:
         """
         key = on or self.key
         lookup = self.rows.withColumnRenamed(self.key, key)
-        if self.size <= BROADCAST_ROWS.of(large.sparkSession):
+        if self.is_small:
             return large.join(F.broadcast(lookup), key, how)
 
         hot = F.broadcast(_hot_keys(large, key))
@@ -39,6 +43,11 @@ class Lookup:
         return spread.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def companies_in(rows: DataFrame) -> Lookup:
+    """The distinct ciks of some stored rows."""
+    return Lookup(rows.select("cik").distinct(), "cik")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys too large for one task, with the number of parts to split each into.
 

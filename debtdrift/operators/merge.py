@@ -23,8 +23,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def latest_loads(loads: DataFrame, key: str) -> DataFrame:
-    """The winning delivery of every key, without the columns that describe the delivery."""
-    return latest_per_key(loads, [key], LOAD_ORDER).drop(*LOAD_ORDER)
+    """The winning delivery of every key."""
+    return latest_per_key(loads, [key], LOAD_ORDER)
 
 
 def sized_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
@@ -46,7 +46,8 @@ def merge_by_key(
 
 def merge_loads(stored: DataFrame, loads: DataFrame, key: str) -> DataFrame:
     """The stored rows as they would be after a backlog of loads."""
-    return merge_by_key(stored, latest_loads(loads, key), [key], loads.count())
+    winners = latest_loads(loads, key).drop(*LOAD_ORDER)
+    return merge_by_key(stored, winners, [key], loads.count())
 
 
 def changed_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -68,19 +69,3 @@ def newer_rows(batch: DataFrame, stored: DataFrame, key: str, order: Sequence[st
     rivals = stored.where(F.col(order[0]) >= batch.agg(F.min(order[0])).scalar())
     rivals = rivals.selectExpr(f"{key} as _key", f"{rank} as _rank")
     return batch.join(rivals, F.expr(f"{key} = _key and {rank} <= _rank"), "left_anti")
-
-
-def merge_actions(merged: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Label each row of a merged table as ``inserted``, ``replaced`` or ``kept``."""
-    batch_rows = batch.count()
-    replaced = before.join(sized_keys(batch, [key], batch_rows), key, "left_semi")
-    marks = [
-        sized_keys(rows.withColumn(mark, F.lit(True)), [key, mark], batch_rows)
-        for rows, mark in ((batch, "_loaded"), (replaced, "_replaced"))
-    ]
-    action = "case when _replaced then 'replaced' when _loaded then 'inserted' else 'kept' end"
-    return (
-        merged.join(marks[0], key, "left")
-        .join(marks[1], key, "left")
-        .selectExpr(*merged.columns, f"{action} as merge_action")
-    )

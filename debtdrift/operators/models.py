@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from debtdrift.operators import debt, income, panel, periods, ranking, ratios, staging, trends
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.scratch import working_table
-from debtdrift.sources.tables import RawTables, TableFolder
+from debtdrift.sources.tables import TableFolder, TableSource
 
 
 class Models:
@@ -18,37 +18,37 @@ class Models:
     restatements, and one of the narrow survivors by company.
     """
 
-    def __init__(self, raw: RawTables, rules: ConceptRules):
-        self.raw = raw
+    def __init__(self, source: TableSource, rules: ConceptRules):
+        self.source = source
         self.rules = rules
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
         """The models over the raw tables and concept rules in a folder."""
         inputs = TableFolder(spark, data_dir)
-        return cls(RawTables.read(inputs), inputs.rules)
+        return cls(inputs, inputs.rules)
 
     def staged_once(self) -> Self:
         """The same models over a stored copy of the fact values, for plans that use several."""
-        models = type(self)(self.raw, self.rules)
+        models = type(self)(self.source, self.rules)
         models.fact_values = working_table(self.fact_values)
         return models
 
     @cached_property
     def stage_companies(self) -> DataFrame:
-        return staging.stage_companies(self.raw.companies)
+        return staging.stage_companies(self.source.read("raw_companies"))
 
     @cached_property
     def stage_filings(self) -> DataFrame:
-        return staging.stage_filings(self.raw.filings)
+        return staging.stage_filings(self.source.read("raw_filings"))
 
     @cached_property
     def stage_facts(self) -> DataFrame:
-        return staging.stage_facts(self.raw.facts)
+        return staging.stage_facts(self.source.read("raw_facts"))
 
     @cached_property
     def fact_values(self) -> DataFrame:
-        return staging.fact_values(self.raw.facts)
+        return staging.fact_values(self.source.read("raw_facts"))
 
     @cached_property
     def quarterly_balances(self) -> DataFrame:

@@ -9,7 +9,7 @@ any split points give the same ranks.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtdrift.functions.arrays import count_below
@@ -38,7 +38,7 @@ def count_smaller(
         return _rank_whole_groups(rows, values, by, size_as)
     total = rows.count()
     for name, value in values.items():
-        keyed = rows.withColumn("_value", F.expr(value)).withColumn("_group", F.struct(F.lit(0), *by))
+        keyed = rows.withColumns({"_value": F.expr(value), "_group": F.struct(F.lit(0), *by)})
         ranked = _rank_ranges(_assign_ranges(keyed, total, row_id), name, size_as)
         rows = materialize(ranked.select(*dict.fromkeys([*rows.columns, name, size_as])))
     return rows
@@ -65,7 +65,7 @@ def _rank_whole_groups(
 ) -> DataFrame:
     takes_part = f"({next(iter(values.values()))}) is not null"
     group = f"partition by {', '.join([*by, takes_part])}"
-    columns = {name: f"rank() over ({group} order by {value}) - 1L" for name, value in values.items()}
+    columns = {name: f"rank() over ({group} order by {sql}) - 1L" for name, sql in values.items()}
     columns[size_as] = f"count(*) over ({group})"
     return rows.withColumns(
         {name: F.expr(f"if({takes_part}, {column}, null)") for name, column in columns.items()}

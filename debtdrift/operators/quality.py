@@ -27,7 +27,8 @@ def _filled(*columns: str) -> list[Check]:
 
 
 def _key(column: str) -> list[Check]:
-    return [Check(f"unique:{column}", partial(checks.check_unique, column=column)), *_filled(column)]
+    unique = Check(f"unique:{column}", partial(checks.check_unique, column=column))
+    return [unique, *_filled(column)]
 
 
 # Counts only the rows of companies that the company table lacks.

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.operators.lookup import Lookup
-from debtdrift.operators.staging import fact_is_dated, filing_is_dated
+from debtdrift.operators.staging import fact_is_dated, filing_is_dated, primary_listings
+from debtdrift.sources.scratch import materialize
 from debtdrift.sources.tables import RawTables
 
 ROW_KEYS = {"raw_companies": "ticker", "raw_facts": "fact_key", "raw_filings": "filing_key"}
@@ -17,22 +18,22 @@ def split_raw_tables(raw: RawTables) -> tuple[RawTables, RawTables]:
 
     Every input row is in exactly one of the two. The sound rows pass every blocking check.
     """
-    listed = Lookup(raw.companies.groupBy("cik").agg(F.expr("min(ticker) as _primary")), "cik")
+    primary = materialize(primary_listings(raw.companies).select(*raw.companies.columns))
+    listed = Lookup(primary.selectExpr("cik", "ticker as _primary"), "cik")
 
-    def judged(rows: DataFrame, row_key: str, reason: Column) -> DataFrame:
-        return listed.join(rows, "left", row_id=row_key).select(
-            *rows.columns, reason.alias("reason")
-        )
+    def with_reason(rows: DataFrame, row_key: str, reason: Column) -> DataFrame:
+        joined = listed.join(rows, "left", row_id=row_key).withColumn("reason", reason)
+        return joined.selectExpr(*rows.columns, "reason")
 
     unknown = F.when(F.isnull("_primary"), "unknown_company")
     fact_reason = unknown.when(~fact_is_dated(), "bad_date").when(F.isnull("val"), "null_value")
-    tables = (
-        judged(raw.companies, "ticker", F.when(F.expr("ticker > _primary"), "repeated_cik")),
-        judged(raw.facts, "fact_key", fact_reason),
-        judged(raw.filings, "filing_key", unknown.when(~filing_is_dated(), "bad_date")),
+    companies, *others = (
+        with_reason(raw.companies, "ticker", F.when(F.expr("ticker > _primary"), "repeated_cik")),
+        with_reason(raw.facts, "fact_key", fact_reason),
+        with_reason(raw.filings, "filing_key", unknown.when(~filing_is_dated(), "bad_date")),
     )
-    sound = RawTables(*(rows.where("reason is null").drop("reason") for rows in tables))
-    offending = RawTables(*(rows.where("reason is not null") for rows in tables))
+    sound = RawTables(primary, *(rows.where("reason is null").drop("reason") for rows in others))
+    offending = RawTables(*(rows.where("reason is not null") for rows in (companies, *others)))
     return sound, offending
 
 

@@ -5,8 +5,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debtdrift.functions.windows import company_timeline
 from debtdrift.operators.labels import UP_TO_DATE
 from debtdrift.operators.ordering import with_position
+from debtdrift.operators.ratios import HAS_BOTH_RATIOS
 from debtdrift.sources.scratch import materialize
 
 # The first period that a snapshot holds, and the ratio columns that it keeps.
@@ -82,18 +84,25 @@ def picker_lists(labelled: DataFrame) -> DataFrame:
     )
 
 
-def company_history(metrics: DataFrame, companies: DataFrame) -> DataFrame:
-    """The series of leverage and coverage of each ticker in ``companies``, numbered by date."""
-    series = metrics.where("isnotnull(debt_to_ebitda)").join(companies, "ticker", "left_semi")
+def company_history(ratios: DataFrame, since: date = SNAPSHOT_SINCE) -> DataFrame:
+    """The recent series of leverage and coverage of every company that has a trend."""
+    marked = ratios.selectExpr("*", f"bool_or({HAS_BOTH_RATIOS}) over (partition by cik) as listed")
+    series = recent_ratios(marked, since).where("listed and isnotnull(debt_to_ebitda)")
     return series.selectExpr(
         "ticker",
         "period_end",
-        "bigint(row_number() over (partition by ticker order by period_end)) as position",
+        f"bigint(row_number() over ({company_timeline()})) as position",
         "debt_to_ebitda",
         "interest_coverage",
     )
 
 
+def ticker_history(metrics: DataFrame, ticker: str) -> DataFrame:
+    """One company's chart from the quarterly metrics of a snapshot."""
+    series = metrics.where(F.col("ticker") == ticker).where("isnotnull(debt_to_ebitda)")
+    return series.select("period_end", "debt_to_ebitda", "interest_coverage").orderBy("period_end")
+
+
 def data_status_report(companies: DataFrame) -> DataFrame:
     """The labelled companies that are unranked or wait for data, by status and name."""
     shown = (

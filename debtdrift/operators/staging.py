@@ -60,14 +60,15 @@ def stage_filings(raw_filings: DataFrame) -> DataFrame:
 
 
 def fact_versions(raw_facts: DataFrame) -> DataFrame:
-    """Every accepted version of every fact, typed. A bad start makes the fact an instant."""
-    return raw_facts.where(fact_is_dated()).withColumns(
-        {
-            "period_start": iso_date("period_start"),
-            "period_end": F.expr("try_cast(period_end as date)"),
-            "filed": F.expr("try_cast(filed as date)"),
-        }
-    )
+    """Every accepted version of every fact, typed. A bad start makes the fact an instant.
+
+    The dates come out of a generator. In a projection, each later filter on a date or a length
+    would be pushed below it with its own copy of the parsing.
+    """
+    dates = ("period_start", "period_end", "filed")
+    parsed = F.inline(F.array(F.struct(*(iso_date(name).alias(name) for name in dates))))
+    typed = raw_facts.select("fact_key", "cik", "ticker", "concept", "val", "accn", "form", parsed)
+    return typed.where("period_end is not null and filed is not null")
 
 
 def latest_restatement(versions: DataFrame, *columns: str) -> DataFrame:

@@ -58,7 +58,8 @@ def summarize_companies(
     ``quarters_in_window`` 0, since its ``latest_facts_period`` still moves the anchor.
     """
     newest_first = f"{company_timeline(scope)} desc rows unbounded preceding"
-    in_trend = f"{HAS_BOTH_RATIOS} and count_if({HAS_BOTH_RATIOS}) over ({newest_first}) <= {quarters}"
+    recency = f"count_if({HAS_BOTH_RATIOS}) over ({newest_first})"
+    in_trend = f"{HAS_BOTH_RATIOS} and {recency} <= {quarters}"
     dated = ratios.selectExpr("*", f"if({in_trend}, period_end, null) as trend_date")
     years = f"datediff(trend_date, date'2000-01-01') / {DAYS_PER_YEAR}D"
     aggregates = [

@@ -10,6 +10,7 @@ from debtdrift.analysis import (
     chains,
     concepts,
     diagnostics,
+    early_signs,
     families,
     history,
     market_index,
@@ -18,7 +19,7 @@ from debtdrift.analysis import (
 )
 from debtdrift.operators import staging
 from debtdrift.operators.models import Models
-from debtdrift.sources.tables import TableFolder
+from debtdrift.sources.tables import RawTables, TableFolder
 
 BACKFILL_DATES = (
     date(2024, 12, 31),
@@ -47,16 +48,16 @@ def ranking_backfill(
     spark: SparkSession, data_dir: str, *, dates: Sequence[date] = BACKFILL_DATES
 ) -> DataFrame:
     """The ranking as it would have stood on past dates, from what had been filed by then."""
-    models = Models.open(spark, data_dir)
-    return backfill.ranking_backfill(models.raw, models.rules, dates)
+    inputs = TableFolder(spark, data_dir)
+    return backfill.ranking_backfill(RawTables.of(inputs), inputs.rules, dates)
 
 
 def drift_backtest(
     spark: SparkSession, data_dir: str, *, start: date = BACKFILL_DATES[0]
 ) -> DataFrame:
     """Whether the companies flagged as drifting at ``start`` reached high risk more often."""
-    models = Models.open(spark, data_dir)
-    return backfill.drift_backtest(models.raw, models.rules, start)
+    inputs = TableFolder(spark, data_dir)
+    return backfill.drift_backtest(RawTables.of(inputs), inputs.rules, start)
 
 
 def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +137,20 @@ def chained_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_leverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How market leverage moves, free of the effect of companies entering and leaving."""
     return market_index.market_leverage_index(Models.open(spark, data_dir).credit_ratios)
+
+
+def covenant_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse each company can get before it is high risk, and how soon its trend would."""
+    return early_signs.covenant_headroom(Models.open(spark, data_dir).company_trends)
+
+
+def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods first reported after the filing deadline, with the length of each late streak."""
+    filings = staging.stage_filings(TableFolder(spark, data_dir).read("raw_filings"))
+    return early_signs.late_filings(filings)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarters whose risk level today differs from what the first filed figures gave."""
+    inputs = TableFolder(spark, data_dir)
+    return early_signs.restatement_impact(RawTables.of(inputs), inputs.rules)

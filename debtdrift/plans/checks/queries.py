@@ -19,7 +19,7 @@ FISCAL_PERIODS = ("FY", "Q1", "Q2", "Q3")
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that repeat, in the staged models and in the loads that wait."""
     inputs = TableFolder(spark, data_dir)
-    raw = RawTables.read(inputs)
+    raw = RawTables.of(inputs)
     companies = staging.stage_companies(raw.companies)
     keys = [
         ("stage_companies", companies, "cik"),
@@ -39,10 +39,11 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a required value, before and after staging."""
     inputs = TableFolder(spark, data_dir)
     facts = inputs.read("raw_facts")
+    staged = staging.with_fact_id(staging.fact_values(facts))
     required = [
         ("raw_facts", facts, ("period_end", "val", "filed"), "fact_key"),
         ("raw_filings", inputs.read("raw_filings"), ("filing_date",), "filing_key"),
-        ("stage_facts", staging.stage_facts(facts), ("cik", "period_end", "val"), "fact_id"),
+        ("stage_facts", staged, ("cik", "period_end", "val"), "fact_id"),
     ]
     return _together(
         _tagged(checks.check_not_null(rows, columns, row_key), model=model)
@@ -68,12 +69,13 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The derivations, forms, fiscal periods and subsectors that are not on their lists."""
     models = Models.open(spark, data_dir)
+    raw = RawTables.of(models.source)
     lists = [
         ("quarterly_flows", models.quarterly_flows, "derivation", DERIVATIONS),
-        ("raw_facts", models.raw.facts, "form", REPORT_FORMS),
-        ("raw_facts", models.raw.facts, "fp", FISCAL_PERIODS),
-        ("raw_filings", models.raw.filings, "form", REPORT_FORMS),
-        ("raw_companies", models.raw.companies, "subsector", tuple(SECTOR_LABELS)),
+        ("raw_facts", raw.facts, "form", REPORT_FORMS),
+        ("raw_facts", raw.facts, "fp", FISCAL_PERIODS),
+        ("raw_filings", raw.filings, "form", REPORT_FORMS),
+        ("raw_companies", raw.companies, "subsector", tuple(SECTOR_LABELS)),
     ]
     return _together(
         _tagged(checks.check_accepted_values(rows, column, values), model=model, column_name=column)

@@ -64,7 +64,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight models without checks, and count the rows and companies of each."""
     inputs = TableFolder(spark, data_dir)
-    built = build.build_models(empty_warehouse(inputs), RawTables.read(inputs), inputs.rules)
+    built = build.build_models(empty_warehouse(inputs), RawTables.of(inputs), inputs.rules)
     sizes = [
         built[model.name].selectExpr(
             f"'{model.name}' as model",
@@ -83,7 +83,7 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs)
     attempts = [
-        build.gated_build(warehouse, RawTables.read(warehouse), inputs.rules),
+        build.gated_build(warehouse, RawTables.of(warehouse), inputs.rules),
         build.build_sound_rows(warehouse, inputs.rules),
     ]
     rows = [
@@ -99,7 +99,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all 27 blocking checks and 4 warnings over freshly built models."""
     inputs = TableFolder(spark, data_dir)
     warehouse = empty_warehouse(inputs)
-    built = build.build_models(warehouse, RawTables.read(inputs), inputs.rules)
+    built = build.build_models(warehouse, RawTables.of(inputs), inputs.rules)
     return quality.store_quality_report(warehouse, quality.check_models(built))
 
 
@@ -136,7 +136,7 @@ def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check a copy cut to the six first tickers, and count each one's rows."""
     inputs = TableFolder(spark, data_dir)
-    raw = RawTables.read(inputs)
+    raw = RawTables.of(inputs)
     first = raw.companies.select("ticker").orderBy("ticker").take(SUBSET_TICKERS)
     tickers = [row.ticker for row in first]
     return subset.build_subset(raw, empty_warehouse(inputs), tickers, inputs.rules)
@@ -146,7 +146,7 @@ def incremental_ratio_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored ratios for the companies that the fact loads touch; show what changed."""
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs)
-    warehouse.replace("credit_ratios", Models(RawTables.read(inputs), inputs.rules).credit_ratios)
+    warehouse.replace("credit_ratios", Models(inputs, inputs.rules).credit_ratios)
     return incremental.apply_fact_loads(warehouse, inputs.read("fact_loads"), inputs.rules)
 
 
@@ -154,5 +154,5 @@ def new_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies that become stale, or catch up, with the waiting loads."""
     inputs = TableFolder(spark, data_dir)
     return incremental.new_freshness_alerts(
-        RawTables.read(inputs), inputs.read("fact_loads"), inputs.read("filing_loads"), inputs.rules
+        RawTables.of(inputs), inputs.read("fact_loads"), inputs.read("filing_loads"), inputs.rules
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.jobs import build, load
-from debtdrift.operators import audit, extract, merge, quarantine
+from debtdrift.operators import audit, extract, quarantine
 from debtdrift.operators.lookup import Lookup
 from debtdrift.plans.trial import raw_warehouse
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.scratch import materialize
-from debtdrift.sources.tables import TableFolder
+from debtdrift.sources.tables import TableFolder, read_declared
 
 
 def read_ticker_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +78,21 @@ def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact table after the waiting loads are merged, with what happened to each row."""
+    """The stored fact table after the waiting loads are merged, with the action on each row."""
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs, "raw_facts")
     before = warehouse.read("raw_facts")
     batch = load.merge_fact_loads(warehouse, inputs.read("fact_loads"))
-    return merge.merge_actions(warehouse.read("raw_facts"), before, batch, "fact_key")
+    return audit.merge_actions(read_declared(warehouse, "raw_facts"), before, batch, "fact_key")
 
 
 def merge_filing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored filing table after the waiting loads are merged, with what happened to each row."""
+    """The stored filing table after the waiting loads are merged, with the action on each row."""
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs, "raw_filings")
     before = warehouse.read("raw_filings")
     batch = load.merge_filing_loads(warehouse, inputs.read("filing_loads"))
-    return merge.merge_actions(warehouse.read("raw_filings"), before, batch, "filing_key")
+    return audit.merge_actions(read_declared(warehouse, "raw_filings"), before, batch, "filing_key")
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

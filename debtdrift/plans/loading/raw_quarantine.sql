@@ -1,4 +1,4 @@
-with judged (table_name, row_key, cik, reason) as (
+with reasons (table_name, row_key, cik, reason) as (
     select 'raw_companies', ticker, cik, if(ticker > min(ticker) over (partition by cik), 'repeated_cik', null)
     from raw_companies
     union all
@@ -13,4 +13,4 @@ with judged (table_name, row_key, cik, reason) as (
         when filing_day is null then 'bad_date' end
     from dated_filings
 )
-select * from judged where reason is not null
+select * from reasons where reason is not null

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.operators import labels, reports, selections
 from debtdrift.operators.models import Models
-from debtdrift.operators.ratios import HAS_BOTH_RATIOS
-from debtdrift.sources.scratch import materialize
 from debtdrift.sources.tables import TableFolder
 
 
@@ -49,10 +47,7 @@ def picker_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down series of leverage and coverage of every company in the picker."""
-    columns = ("ticker", "period_end", "debt_to_ebitda", "interest_coverage")
-    ratios = materialize(Models.open(spark, data_dir).credit_ratios.select(*columns))
-    in_picker = ratios.where(HAS_BOTH_RATIOS).select("ticker").distinct()
-    return reports.company_history(reports.recent_ratios(ratios), in_picker)
+    return reports.company_history(Models.open(spark, data_dir).credit_ratios)
 
 
 def data_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

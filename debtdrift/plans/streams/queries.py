@@ -7,8 +7,7 @@ from debtdrift.operators.models import Models
 from debtdrift.operators.ranking import STANDING_COLUMNS
 from debtdrift.plans.loading.queries import watch_list
 from debtdrift.plans.trial import empty_warehouse, raw_warehouse
-from debtdrift.sources.schemas import FACT_COLUMNS
-from debtdrift.sources.tables import RawTables, TableFolder
+from debtdrift.sources.tables import TableFolder, read_declared
 from debtdrift.streaming import ingest, monitors
 
 
@@ -17,7 +16,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs, "raw_facts")
     ingest.start_fact_upsert(warehouse, inputs.stream("fact_loads")).awaitTermination()
-    return warehouse.read("raw_facts").select(*FACT_COLUMNS)
+    return read_declared(warehouse, "raw_facts")
 
 
 def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = inputs.stream("fact_loads")
     ingest.start_ranking_refresh(warehouse, loads, inputs.rules).awaitTermination()
     if "stress_ranking" not in warehouse:
-        build_marts(warehouse, Models(RawTables.read(warehouse), inputs.rules))
+        build_marts(warehouse, Models(warehouse, inputs.rules))
     return warehouse.read("stress_ranking").select(*STANDING_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from debtdrift.jobs.build import build_marts
 from debtdrift.jobs.load import adopt_raw_tables
 from debtdrift.operators.models import Models
 from debtdrift.sources.scratch import scratch_folder
-from debtdrift.sources.tables import RawTables, TableFolder
+from debtdrift.sources.tables import TableFolder
 from debtdrift.sources.warehouse import Warehouse
 
 
@@ -21,5 +21,5 @@ def raw_warehouse(inputs: TableFolder, *names: str) -> Warehouse:
 def mart_warehouse(inputs: TableFolder) -> Warehouse:
     """A trial warehouse that holds the ratios and the ranking of the folder's raw tables."""
     warehouse = empty_warehouse(inputs)
-    build_marts(warehouse, Models(RawTables.read(inputs), inputs.rules))
+    build_marts(warehouse, Models(inputs, inputs.rules))
     return warehouse

@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtdrift.sources.tables import TableSource
+from debtdrift.sources.tables import TableFolder, TableSource
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,6 +21,12 @@ class Documents(NamedTuple):
     facts: DataFrame
     submissions: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The documents in a folder: its document tables if it has them, else its JSON files."""
+        tables = TableFolder(spark, folder)
+        return cls.from_tables(tables) if "ticker_docs" in tables else cls.from_files(spark, folder)
+
     @classmethod
     def from_tables(cls, source: TableSource) -> Self:
         return cls(*map(source.read, ("ticker_docs", "fact_docs", "submission_docs")))

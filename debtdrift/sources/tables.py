@@ -8,17 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.sources.files import Files
 from debtdrift.sources.rules import ConceptRules
-from debtdrift.sources.schemas import TABLE_SCHEMAS
+from debtdrift.sources.schemas import TABLE_SCHEMAS, column_names
 
 RAW_TABLE_NAMES = ("raw_companies", "raw_facts", "raw_filings")
 
 
 class TableSource(Protocol):
-    """Anything that hands out tables by name: an input folder or a warehouse."""
+    """Anything that hands out tables by name: an input folder, a warehouse or `RawTables`."""
 
     def read(self, name: str) -> DataFrame: ...
 
 
+def read_declared(source: TableSource, name: str) -> DataFrame:
+    """A raw table without the columns that loads add to remember which delivery is the latest."""
+    return source.read(name).selectExpr(*column_names(TABLE_SCHEMAS[name]))
+
+
 class RawTables(NamedTuple):
     """The three tables from which every model is built."""
 
@@ -27,8 +32,11 @@ class RawTables(NamedTuple):
     filings: DataFrame
 
     @classmethod
-    def read(cls, source: TableSource) -> Self:
-        return cls(*(source.read(name) for name in RAW_TABLE_NAMES))
+    def of(cls, source: TableSource) -> Self:
+        return cls(*(read_declared(source, name) for name in RAW_TABLE_NAMES))
+
+    def read(self, name: str) -> DataFrame:
+        return self.by_name()[name]
 
     def by_name(self) -> dict[str, DataFrame]:
         return dict(zip(RAW_TABLE_NAMES, self, strict=True))

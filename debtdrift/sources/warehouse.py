@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from debtdrift.errors import WarehouseBusy
 from debtdrift.operators.merge import latest_per_key, merge_by_key
 from debtdrift.sources.files import Files
+from debtdrift.sources.settings import literal_table
 
 # Upserts wait beside a table, so that a batch costs its own size and not the table's. They are
 # joined into one when they get many, and into the table when they get large.
@@ -37,14 +38,15 @@ class Draft(NamedTuple):
 
 class _Table(NamedTuple):
     columns: dict[str, str]
-    folder: str
+    folder: str | None = None
     key: Sequence[str] = ()
     batches: Sequence[str] = ()
     batch_rows: int = 0
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _column_types(schema: StructType | str) -> dict[str, str]:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {field.name: field.dataType.simpleString() for field in fields}
 
 
 class Warehouse:
@@ -83,10 +85,15 @@ class Warehouse:
         merged = merge_by_key(rows, self._waiting(table), table.key, table.batch_rows)
         return merged.where("not _deleted").drop("_deleted")
 
+    def create(self, name: str, schema: StructType | str) -> None:
+        """Start an empty table, unless there is one of that name."""
+        if name not in self:
+            self._record(name, _Table(_column_types(schema)))
+
     def adopt(self, name: str, path: str, schema: str) -> None:
         """Start a table from existing Parquet data, which is neither copied nor ever changed."""
         folder = Files(self.spark, path).absolute(path)
-        self._record(name, _Table(_column_types(StructType.fromDDL(schema)), folder))
+        self._record(name, _Table(_column_types(schema), folder))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the stored table."""
@@ -107,7 +114,7 @@ class Warehouse:
         A missing table is created, and new columns are null in older rows. Returns ``rows`` as
         written, so that the caller can go on from them without computing them again.
         """
-        if name not in self:
+        if name not in self or not self._tables[name].folder:
             return self.replace(name, rows)
         batch = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
@@ -178,8 +185,10 @@ class Warehouse:
         """Own folders are listed by name, so the warehouse can move; adopted data by path."""
         return folder if "/" in folder else f"{self.root}/data/{folder}"
 
-    def _scan(self, folder: str, columns: dict[str, str]) -> DataFrame:
+    def _scan(self, folder: str | None, columns: dict[str, str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+        if not folder:
+            return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self._locate(folder))
 
     def _write(self, name: str, rows: DataFrame) -> str:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from debtdrift.jobs.build import build_marts, rerank
-from debtdrift.jobs.incremental import companies_in, refresh_ratios
+from debtdrift.jobs.incremental import model_inputs, refresh_ratios
+from debtdrift.jobs.load import merge_fact_loads, upsert_newer
 from debtdrift.jobs.runs import report_rejects
 from debtdrift.operators import extract
-from debtdrift.operators.lookup import Lookup
-from debtdrift.operators.merge import LOAD_ORDER, latest_per_key
+from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.operators.models import Models
 from debtdrift.sources.rules import ConceptRules
+from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.scratch import cached
-from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Warehouse
-from debtdrift.streaming.sinks import start_stream, upsert_newer
+from debtdrift.streaming.sinks import start_stream
 
 
 def start_fact_upsert(
@@ -22,7 +22,7 @@ def start_fact_upsert(
 ) -> StreamingQuery:
     """Merge a stream of fact loads into ``raw_facts``. A late, older load never wins."""
     return start_stream(
-        warehouse, "fact_upsert", loads, lambda batch: _merge_batch(warehouse, batch), interval
+        warehouse, "fact_upsert", loads, lambda batch: merge_fact_loads(warehouse, batch), interval
     )
 
 
@@ -49,11 +49,17 @@ def start_document_ingest(
             )
         report_rejects(problems, "fact document problems")
 
+    warehouse.create("raw_facts", f"{TABLE_SCHEMAS['raw_facts']}, fetch_id bigint")
     return start_stream(warehouse, "document_ingest", fact_docs, ingest, interval)
 
 
 def start_ranking_refresh(
-    warehouse: Warehouse, loads: DataFrame, rules: ConceptRules, interval: str | None = None
+    warehouse: Warehouse,
+    loads: DataFrame,
+    rules: ConceptRules,
+    interval: str | None = None,
+    *,
+    sound_only: bool = False,
 ) -> StreamingQuery:
     """Merge a stream of fact loads, and commit facts, ratios and ranking together per batch.
 
@@ -62,17 +68,13 @@ def start_ranking_refresh(
     """
 
     def refresh(batch: DataFrame) -> None:
-        merged = _merge_batch(warehouse, batch)
-        models = Models(RawTables.read(warehouse), rules)
+        merged = merge_fact_loads(warehouse, batch)
+        raw = model_inputs(warehouse, sound_only=sound_only)
+        models = Models(raw, rules)
         if "credit_ratios" in warehouse:
-            refresh_ratios(warehouse, companies_in(merged), rules)
+            refresh_ratios(warehouse, raw, companies_in(merged), rules)
             rerank(warehouse, models.stage_filings)
         else:
             build_marts(warehouse, models)
 
     return start_stream(warehouse, "ranking_refresh", loads, refresh, interval)
-
-
-def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    winners = latest_per_key(batch, ["fact_key"], LOAD_ORDER)
-    return upsert_newer(warehouse, "raw_facts", winners, "fact_key", LOAD_ORDER)

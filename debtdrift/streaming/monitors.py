@@ -87,7 +87,10 @@ def load_activity(company_activity: DataFrame) -> DataFrame:
 
 
 def start_filing_arrivals(
-    warehouse: Warehouse, filing_loads: DataFrame, fact_loads: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    filing_loads: DataFrame,
+    fact_loads: DataFrame,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``filing_arrivals``: when each report was first listed, and when its facts first came.
 

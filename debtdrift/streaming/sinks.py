@@ -10,7 +10,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from debtdrift.operators.merge import newer_rows
 from debtdrift.sources.warehouse import Warehouse
 
 # State without a time limit belongs on disk, not on the heap. A session's own choice is kept.
@@ -55,23 +54,12 @@ def start_state_table(
     warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str], interval: str | None
 ) -> StreamingQuery:
     """Keep table ``name`` equal to a running aggregate, whose groups are ``key``."""
+    warehouse.create(name, aggregate.schema)
     return start_stream(
         warehouse, name, aggregate, lambda batch: warehouse.upsert(name, batch, key), interval
     )
 
 
-def upsert_newer(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Upsert the rows that outrank the stored ones, and return them.
-
-    The ``order`` columns are stored with the rows, so arrival order does not matter.
-    """
-    if name in warehouse:
-        rows = newer_rows(rows, warehouse.read(name), key, order)
-    return warehouse.upsert(name, rows, [key])
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are set only for that moment."""

@@ -1,7 +1,6 @@
 """Comparing a query's rows with those of its SQL statement in DuckDB."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -25,7 +24,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.sql("set timezone = 'UTC'")
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -58,8 +58,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
 
 
 def _order(row: tuple) -> tuple:
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
-    return str(exact), [value for value in row if isinstance(value, float)]
+    exact = [str(value) for value in row if not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _close(got: object, wanted: object) -> bool:
