@@ -90,7 +90,7 @@ def ebitda_forecast(ratios: DataFrame, cut_off: date) -> DataFrame:
         .where("ttm_ebitda > 0")
         .selectExpr(
             "*",
-            "sort_array(slice(past, 1, 4)) as last_year",
+            "sort_array(array_compact(slice(past, 1, 4))) as last_year",
             f"if({is_next_quarter}, next_ebitda, null) as actual",
         )
         .withColumn("level", sorted_median("last_year"))

@@ -95,7 +95,9 @@ def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str]
     ratios and trends all reuse its partitioning.
     """
     usable = (is_balance(rules) & F.expr("val >= 0")) | (is_flow(rules) & F.expr("months > 0"))
-    periods = classify_durations(facts).where(usable).repartition("cik")
+    # Stated on its own, the list of concepts reaches the Parquet scan.
+    listed = facts.where(F.col("concept").isin(list(rules.measures())))
+    periods = classify_durations(listed).where(usable).repartition("cik")
     # One number rather than a struct keeps the choice in a hash aggregate.
     preference = f"ifnull({_DISTANCE} * 1000 + duration_days, 0)"
     return (

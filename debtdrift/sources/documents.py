@@ -37,7 +37,8 @@ class Documents(NamedTuple):
 
         Ticker pages are ordered by the number that ends their name. Fetches of a company's
         file are ordered by the number that names their folder, as in
-        ``facts/20261120/CIK0000000042.json``. Without a number, the later file wins.
+        ``facts/20261120/CIK0000000042.json``. Without a number, the later file wins. Spark does
+        not read files of zero bytes, so those are not among the reported faults.
         """
 
         def landed(kind: str, id_column: str, number_pattern: str) -> DataFrame:
