@@ -19,8 +19,9 @@ from debtdrift.operators.staging import FACT_GRAIN, with_fact_id
 from debtdrift.operators.trends import ORIGINAL_FORMS
 from debtdrift.sources.rules import ConceptRules
 
-# Quarters match their year if they add up to within this many dollars of it.
-RECONCILIATION_TOLERANCE = 1
+# Quarters match their year if they add up to within a dollar of it. The hundredth of a cent on
+# top keeps the order in which doubles are added from deciding a difference of exactly one dollar.
+RECONCILIATION_TOLERANCE = 1.0001
 
 
 def filings_without_facts(filings: DataFrame, raw_facts: DataFrame) -> DataFrame:

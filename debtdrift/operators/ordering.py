@@ -9,11 +9,12 @@ any split points give the same ranks.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.arrays import count_below
 from debtdrift.limits import SORT_ROWS_PER_TASK
+from debtdrift.operators.lookup import Lookup
 from debtdrift.sources.scratch import materialize
 
 MAX_RANGES = 8192
@@ -39,7 +40,7 @@ def count_smaller(
     total = rows.count()
     for name, value in values.items():
         keyed = rows.withColumns({"_value": F.expr(value), "_group": F.struct(F.lit(0), *by)})
-        ranked = _rank_ranges(_assign_ranges(keyed, total, row_id), name, size_as)
+        ranked = _rank_ranges(_assign_ranges(keyed, total, row_id), name, size_as, row_id)
         rows = materialize(ranked.select(*dict.fromkeys([*rows.columns, name, size_as])))
     return rows
 
@@ -97,24 +98,24 @@ def _assign_ranges(keyed: DataFrame, total: int, row_id: str) -> DataFrame:
     ).withColumn("_salt", F.expr(f"if(_range % 2 = 0, 0, pmod(xxhash64({row_id}), {ranges}))"))
 
 
-def _rank_ranges(ranged: DataFrame, name: str, size_as: str) -> DataFrame:
-    cell = ["_group", "_range", "_salt"]
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
+def _rank_ranges(ranged: DataFrame, name: str, size_as: str, row_id: str) -> DataFrame:
+    """Rank within each range, and add the counts of the group's earlier ranges."""
     offsets = (
-        ranged.groupBy(*cell)
-        .agg(F.count("_value").alias("_rows"))
-        .select(
-            *cell,
-            F.zeroifnull(F.sum("_rows").over(earlier)).alias("_offset"),
-            F.sum("_rows").over(group).alias("_total"),
+        ranged.groupBy("_group", "_range")
+        .agg(F.expr("count(_value) as _rows"))
+        .selectExpr(
+            "struct(_group, _range) as _cell",
+            "sum(_rows) over (partition by _group order by _range) - _rows as _offset",
+            "sum(_rows) over (partition by _group) as _total",
         )
     )
-    within = F.rank().over(Window.partitionBy(*cell).orderBy("_value")) - 1
-    takes_part = F.isnotnull("_value")
-    return ranged.join(offsets, cell).withColumns(
+    placed = Lookup(materialize(offsets), "_cell").join(
+        ranged.selectExpr("*", "struct(_group, _range) as _cell"), "inner", row_id=row_id
+    )
+    within = "rank() over (partition by _cell, _salt order by _value) - 1"
+    return placed.withColumns(
         {
-            name: F.when(takes_part, F.col("_offset") + within),
-            size_as: F.when(takes_part, F.col("_total")),
+            name: F.expr(f"if(_value is null, null, _offset + {within})"),
+            size_as: F.expr("if(_value is null, null, _total)"),
         }
     )
