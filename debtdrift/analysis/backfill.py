@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.numbers import ratio
-from debtdrift.operators import panel, periods, ranking, ratios, staging, trends
+from debtdrift.operators import ranking, ratios, staging, trends
 from debtdrift.operators.labels import with_risk_level
 from debtdrift.operators.merge import latest_per_key
 from debtdrift.operators.staging import FACT_GRAIN, VERSION_ORDER
@@ -50,9 +50,8 @@ def facts_as_of(raw_facts: DataFrame, dates: Iterable[date]) -> DataFrame:
 
 def ratios_as_of(raw: RawTables, rules: ConceptRules, dates: Iterable[date]) -> DataFrame:
     """The ratio table of each ``as_of`` date."""
-    values = periods.quarterly_values(facts_as_of(raw.facts, dates), rules, _SCOPE)
-    quarters = panel.quarterly_panel(values, rules, _SCOPE)
-    return ratios.credit_ratios(quarters, staging.stage_companies(raw.companies), _SCOPE)
+    companies = staging.stage_companies(raw.companies)
+    return ratios.ratios_of_facts(facts_as_of(raw.facts, dates), companies, rules, _SCOPE)
 
 
 def ranking_backfill(raw: RawTables, rules: ConceptRules, dates: Iterable[date]) -> DataFrame:

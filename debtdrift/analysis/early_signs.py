@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.windows import company_timeline
-from debtdrift.operators import panel, periods, ratios, staging
+from debtdrift.operators import ratios, staging
 from debtdrift.operators.staging import FACT_GRAIN, VERSION_ORDER
 from debtdrift.operators.trends import ORIGINAL_FORMS
 from debtdrift.sources.rules import ConceptRules
@@ -87,8 +87,7 @@ def restatement_impact(raw: RawTables, rules: ConceptRules) -> DataFrame:
             "stack(2, false, first_val, true, last_val) as (is_restated, val)",
         )
     )
-    quarters = panel.quarterly_panel(periods.quarterly_values(facts, rules, scope), rules, scope)
-    rated = ratios.credit_ratios(quarters, staging.stage_companies(raw.companies), scope)
+    rated = ratios.ratios_of_facts(facts, staging.stage_companies(raw.companies), rules, scope)
     sides = [
         F.expr(f"{pick}({column}, is_restated) as {prefix}{column}")
         for pick, prefix in (("min_by", "original_"), ("max_by", ""))

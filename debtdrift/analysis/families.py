@@ -34,7 +34,7 @@ def connected_components(companies: DataFrame, links: DataFrame) -> DataFrame:
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     members = companies.selectExpr("cik", "cik as component")
-    links = links.where("a != b")
+    links = _distinct_links(links)
     seed = 0
     while not links.isEmpty():
         seed += 1
@@ -43,12 +43,15 @@ def connected_components(companies: DataFrame, links: DataFrame) -> DataFrame:
         leaders = Lookup(materialize(neighbours.groupBy("node").agg(lowest)), "node")
         members = _follow(leaders, members, "component", row_id="cik")
         moved = _follow(leaders, _follow(leaders, links, "a", row_id="b"), "b", row_id="a")
-        links = materialize(
-            moved.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-        )
+        links = _distinct_links(moved)
     return materialize(members)
 
 
+def _distinct_links(links: DataFrame) -> DataFrame:
+    undirected = links.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
+    return materialize(undirected.distinct())
+
+
 def _follow(leaders: Lookup, rows: DataFrame, column: str, row_id: str) -> DataFrame:
     joined = leaders.join(rows, "left", on=column, row_id=row_id)
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -14,7 +14,7 @@ from debtdrift.session import build_session
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
-from debtdrift.sources.tables import RawTables, TableFolder
+from debtdrift.sources.tables import FILES_PER_BATCH, RawTables, TableFolder
 from debtdrift.sources.warehouse import Warehouse
 from debtdrift.streaming import ingest, monitors
 
@@ -158,7 +158,7 @@ _ARGUMENTS = {
     "--basket": {"required": True, "help": "watch list (ticker, subsector, display_name)"},
     "--copy": {"required": True, "help": "folder of the warehouse that receives the copy"},
     "--documents": {"required": True, "help": "folder of landed JSON files or document tables"},
-    "--files-per-batch": {"type": int, "help": "most input files in one batch"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files in a batch"},
     "--inputs": {"required": True, "help": "folder of Parquet input tables"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},

@@ -1,5 +1,6 @@
 """The build: eight models from the raw tables, with or without quality gates."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import groupby
@@ -19,6 +20,8 @@ from debtdrift.sources.scratch import working_table
 from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Model(NamedTuple):
     name: str
@@ -105,7 +108,9 @@ def _build_behind_gates(
         violations = sum(check.violations for check in checks if check.severity == BLOCKING)
         if model.name in rejected:
             violations += rejected[model.name].count()
-        if not violations:
+        if violations:
+            log.error("%s failed with %d blocking violations", model.name, violations)
+        else:
             publish()
             built[model.name] = rows
         status = "failed" if violations else "passed"

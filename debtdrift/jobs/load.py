@@ -12,7 +12,7 @@ from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
-from debtdrift.sources.scratch import cached
+from debtdrift.sources.scratch import cached, materialize
 from debtdrift.sources.tables import RAW_TABLE_NAMES, RawTables, TableFolder
 from debtdrift.sources.warehouse import Warehouse
 
@@ -36,10 +36,11 @@ class LoadResult(NamedTuple):
 
 
 def adopt_raw_tables(warehouse: Warehouse, inputs: TableFolder, *names: str) -> Warehouse:
-    """Start the named raw tables, by default all three, from those in an input folder."""
+    """Start the named raw tables, by default all three, from an input folder, unless stored."""
     with warehouse.transaction():
         for name in names or RAW_TABLE_NAMES:
-            warehouse.adopt(name, inputs.path(name), TABLE_SCHEMAS[name])
+            if name not in warehouse:
+                warehouse.adopt(name, inputs.path(name), TABLE_SCHEMAS[name])
     return warehouse
 
 
@@ -48,9 +49,10 @@ def load_companies(warehouse: Warehouse, ticker_docs: DataFrame, basket: DataFra
 
     Tickers that the map does not know are stored as ``unresolved_tickers`` and only warn.
     """
-    with cached(extract.read_ticker_map(ticker_docs)) as ticker_map, warehouse.transaction():
-        resolved = extract.resolve_basket(basket, ticker_map)
-        unknown = extract.unresolved_tickers(basket, ticker_map)
+    ticker_map = materialize(extract.read_ticker_map(ticker_docs))
+    resolved = extract.resolve_basket(basket, ticker_map)
+    unknown = extract.unresolved_tickers(basket, ticker_map)
+    with warehouse.transaction():
         companies, _ = side_by_side(
             warehouse.spark,
             lambda: warehouse.replace("raw_companies", resolved),
@@ -137,7 +139,7 @@ def upsert_newer(
     The ``order`` columns are stored with the rows, so that an older row arriving later loses.
     """
     if name in warehouse:
-        rows = merge.newer_rows(rows, warehouse.read(name), key, order)
+        rows = merge.newer_rows(rows, warehouse.read_unmerged(name), key, order)
     return warehouse.upsert(name, rows, [key])
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.windows import company_timeline, earlier
-from debtdrift.operators import debt, periods
+from debtdrift.operators import debt, periods, staging
+from debtdrift.operators.lookup import companies_in
 from debtdrift.operators.trends import TREND_QUARTERS
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.scratch import materialize
@@ -61,15 +62,12 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str])
 
 
 def check_flow_grain(flows: DataFrame) -> DataFrame:
-    """The quarters that have more than one value, and how far the values differ.
-
-    The calendar bounds a quarter's candidates to a few thousand, so their set is small.
-    """
+    """The quarters that have more than one value, and how far the values differ."""
     return (
         flows.groupBy("cik", "concept", "period_end")
         .agg(
             F.expr("count(*) as n"),
-            F.expr("bigint(size(collect_set(val + 0D))) as n_values"),
+            F.expr("count(distinct val) as n_values"),
             F.expr("min(val) as min_val"),
             F.expr("max(val) as max_val"),
         )
@@ -77,13 +75,18 @@ def check_flow_grain(flows: DataFrame) -> DataFrame:
     )
 
 
-def check_negative_debt(versions_in_force: DataFrame, rules: ConceptRules) -> DataFrame:
-    """Debt that is reported as negative, beside the figure that the models use instead."""
-    balances = materialize(versions_in_force.where(periods.is_balance(rules)))
-    is_debt = F.col("concept").isin(rules.concepts(measure="debt"))
-    negative = balances.where(is_debt).where("val < 0")
-    affected = balances.join(negative.select("cik").distinct(), "cik", "left_semi")
-    used = debt.select_debt(debt.balance_sheet_wide(periods.quarterly_balances(affected, rules)))
+def check_negative_debt(raw_facts: DataFrame, rules: ConceptRules) -> DataFrame:
+    """Debt that is reported as negative, beside the figure that the models use instead.
+
+    Only the few companies that ever filed a negative debt need to be staged.
+    """
+    is_negative_debt = F.col("concept").isin(rules.concepts(measure="debt")) & F.expr("val < 0")
+    suspects = companies_in(materialize(raw_facts.where(is_negative_debt).select("cik")))
+    versions = staging.fact_versions(suspects.narrow(raw_facts)).where(periods.is_balance(rules))
+    balances = materialize(staging.latest_restatement(versions, "val", "accn"))
+    negative = balances.where(is_negative_debt)
+    usable = periods.quarterly_balances(balances, rules)
+    used = debt.debt_at_reporting_dates(debt.balance_sheet_wide(usable, rules))
     return negative.join(used, ["cik", "period_end"], "left").select(
         "cik", "concept", "period_end", "val", "accn", "total_debt", "debt_method"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.windows import company_timeline
+from debtdrift.sources.rules import ConceptRules
 
 # The column of the wide balance sheet that holds each balance concept.
 BALANCE_COLUMNS = {
@@ -55,10 +56,10 @@ MIN_DEBT_TO_ASSETS = 0.03
 REJECTED_DEBT = "rejected_under_3pct_of_assets"
 
 
-def balance_aggregates() -> list[Column]:
-    """Aggregates that turn one date's ``(concept, val)`` rows into the balance columns."""
+def balance_aggregates(rules: ConceptRules) -> list[Column]:
+    """Aggregates that turn one date's numbered values into the balance columns."""
     return [
-        F.expr(f"max(val) filter (where concept = '{concept}') as {column}")
+        F.expr(f"max(val) filter (where {rules.numbers([concept])}) as {column}")
         for column, concept in BALANCE_COLUMNS.items()
     ]
 
@@ -71,10 +72,10 @@ def carry_forward(sheets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def balance_sheet_wide(balances: DataFrame) -> DataFrame:
+def balance_sheet_wide(balances: DataFrame, rules: ConceptRules) -> DataFrame:
     """One row per company and balance date, also dates without total assets."""
-    by_date = balances.repartition("cik").groupBy("cik", "period_end")
-    return carry_forward(by_date.agg(*balance_aggregates()))
+    by_date = rules.numbered(balances).repartition("cik").groupBy("cik", "period_end")
+    return carry_forward(by_date.agg(*balance_aggregates(rules)))
 
 
 def debt_candidates(sheets: DataFrame) -> DataFrame:
@@ -88,22 +89,30 @@ def debt_candidates(sheets: DataFrame) -> DataFrame:
 
 
 def select_debt(sheets: DataFrame) -> DataFrame:
-    """Keep the dates with total assets; add ``debt_raw``, ``total_debt`` and ``debt_method``."""
+    """Add the largest positive candidate as ``debt_raw``, and its label as ``debt_method``."""
     amounts = _amounts()
     largest = f"nullif(greatest({', '.join(amounts.values())}), 0) as debt_raw"
     labels = " ".join(f"when {amount} then '{label}'" for label, amount in amounts.items())
+    method = f"case debt_raw {labels} end as debt_method"
+    return sheets.selectExpr("*", largest).selectExpr("*", method)
+
+
+def accept_debt(selected: DataFrame) -> DataFrame:
+    """Add ``total_debt``: the selected figure, unless it is implausibly small beside the assets."""
     too_small = f"debt_raw < {MIN_DEBT_TO_ASSETS}D * total_assets"
-    return (
-        sheets.where("total_assets is not null")
-        .selectExpr("*", largest)
-        .selectExpr(
-            "*",
-            f"if({too_small}, null, debt_raw) as total_debt",
-            f"if({too_small}, '{REJECTED_DEBT}', case debt_raw {labels} end) as debt_method",
-        )
+    return selected.withColumns(
+        {
+            "total_debt": F.expr(f"if({too_small}, null, debt_raw)"),
+            "debt_method": F.expr(f"if({too_small}, '{REJECTED_DEBT}', debt_method)"),
+        }
     )
 
 
+def debt_at_reporting_dates(sheets: DataFrame) -> DataFrame:
+    """The sheets with total assets, which make up a company's calendar, and their debt."""
+    return sheets.where("total_assets is not null").transform(select_debt).transform(accept_debt)
+
+
 def _amounts() -> dict[str, str]:
     """SQL for the amount of each formula; null where it lacks its required input."""
     return {label: _amount(*terms) for label, terms in DEBT_FORMULAS.items()}

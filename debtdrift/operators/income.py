@@ -27,33 +27,33 @@ EBITDA_FORMULAS = {
 }
 
 
-def number_flow_concepts(values: DataFrame, rules: ConceptRules) -> DataFrame:
-    """Add ``flow_no``: the concept's place in the rules' list of flows from 1, else 0."""
-    concepts = F.lit(rules.concepts(kind="flow"))
-    return values.withColumn("flow_no", F.array_position(concepts, F.col("concept")))
+def resolve_fallbacks(rules: ConceptRules, measure: str) -> Column:
+    """The value of a measure's most preferred concept among those reported. Zero is a value."""
+    return F.expr(f"min_by(val, concept_no) {_reported(rules, measure)} as {measure}")
 
 
-def measure_aggregates(rules: ConceptRules) -> list[Column]:
-    """Aggregates that turn one date's numbered flow rows into the nine measures."""
-    flows = rules.concepts(kind="flow")
+def impairment(rules: ConceptRules) -> Column:
+    """The greatest charge, since the concepts overlap. Each unreported one stands for zero."""
+    charges = _reported(rules, "impairment")
+    none_missing = f"count(*) {charges} >= {len(rules.concepts(measure='impairment')) or 1}"
+    return F.expr(f"greatest(max(val) {charges}, if({none_missing}, null, 0D)) as impairment")
+
+
+def gain_on_sale(rules: ConceptRules) -> Column:
+    """The reported gain or loss of the largest size; the gain if they are equally large."""
+    gain, loss = (f"{end}(val) {_reported(rules, 'gain_on_sale')}" for end in ("max", "min"))
+    return F.expr(f"if(-{loss} > {gain}, {loss}, {gain}) as gain_on_sale")
 
-    def among(measure: str) -> str:
-        numbers = [str(flows.index(concept) + 1) for concept in rules.concepts(measure=measure)]
-        return f"filter (where flow_no in ({', '.join(numbers) or 'null'}) and val is not null)"
 
-    chained = [f"min_by(val, flow_no) {among(name)} as {name}" for name in CHAINED_MEASURES]
-    # Impairment concepts overlap, so the greatest counts; each unreported one stands for zero.
-    charges = among("impairment")
-    all_reported = f"count(*) {charges} >= {len(rules.concepts(measure='impairment')) or 1}"
-    impairment = f"greatest(max(val) {charges}, if({all_reported}, null, 0D)) as impairment"
-    gain, loss = f"max(val) {among('gain_on_sale')}", f"min(val) {among('gain_on_sale')}"
-    gain_on_sale = f"if(-{loss} > {gain}, {loss}, {gain}) as gain_on_sale"
-    return [F.expr(aggregate) for aggregate in (*chained, impairment, gain_on_sale)]
+def measure_aggregates(rules: ConceptRules) -> list[Column]:
+    """Aggregates that turn one date's numbered values into the nine measures."""
+    chained = [resolve_fallbacks(rules, measure) for measure in CHAINED_MEASURES]
+    return [*chained, impairment(rules), gain_on_sale(rules)]
 
 
 def flow_measures(flows: DataFrame, rules: ConceptRules) -> DataFrame:
     """The nine measures per company and quarter. Concepts are chosen anew for each quarter."""
-    by_date = number_flow_concepts(flows, rules).groupBy("cik", "period_end")
+    by_date = rules.numbered(flows).groupBy("cik", "period_end")
     return by_date.agg(*measure_aggregates(rules))
 
 
@@ -73,6 +73,10 @@ def ebitda_method() -> Column:
     return F.expr(f"case {cases} end")
 
 
+def _reported(rules: ConceptRules, measure: str) -> str:
+    return f"filter (where {rules.numbers(rules.concepts(measure=measure))} and isnotnull(val))"
+
+
 def _ebitda_amounts(adjusted: bool) -> dict[str, str]:
     non_cash = "depreciation_amortization" + (" + impairment" if adjusted else "")
     gains = " - coalesce(gain_on_sale, 0D)" if adjusted else ""

@@ -20,7 +20,10 @@ class Lookup:
 
     def narrow(self, large: DataFrame) -> DataFrame:
         """Drop the rows of other keys if that needs no shuffle: a saving, never a promise."""
-        return large.join(F.broadcast(self.rows), self.key, "left_semi") if self.is_small else large
+        if not self.is_small:
+            return large
+        keys = F.broadcast(self.rows.selectExpr(f"{self.key} as _key"))
+        return large.join(keys, F.expr(f"{self.key} <=> _key"), "left_semi")
 
     def join(self, large: DataFrame, how: str, *, row_id: str, on: str | None = None) -> DataFrame:
         """``large`` joined with this table (inner, left, left_semi or left_anti).
@@ -36,11 +39,11 @@ class Lookup:
         hot = F.broadcast(_hot_keys(large, key))
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
-            return rows.join(hot, key, "left").selectExpr("*", f"{salt} as _salt").drop("_parts")
+            return rows.join(hot, key, "left").selectExpr("*", f"{salt} as _part").drop("_parts")
 
         spread = salted(large, f"pmod(xxhash64({row_id}), ifnull(_parts, 1))")
         repeated = salted(lookup, "explode(sequence(0L, ifnull(_parts, 1) - 1))")
-        return spread.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+        return spread.join(repeated.hint("merge"), [key, "_part"], how).drop("_part")
 
 
 def companies_in(rows: DataFrame) -> Lookup:

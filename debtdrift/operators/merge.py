@@ -41,7 +41,7 @@ def merge_by_key(
 ) -> DataFrame:
     """Upsert: a batch row, one per key, replaces the stored row whole; the others stay."""
     kept = stored.join(sized_keys(batch, key, max_batch_rows), list(key), "left_anti")
-    return kept.unionByName(batch).selectExpr(*stored.columns)
+    return kept.unionByName(batch, allowMissingColumns=True)
 
 
 def merge_loads(stored: DataFrame, loads: DataFrame, key: str) -> DataFrame:

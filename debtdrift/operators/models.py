@@ -64,11 +64,11 @@ class Models:
 
     @cached_property
     def balance_sheet_wide(self) -> DataFrame:
-        return debt.balance_sheet_wide(self.quarterly_balances)
+        return debt.balance_sheet_wide(self.quarterly_balances, self.rules)
 
     @cached_property
     def selected_debt(self) -> DataFrame:
-        return debt.select_debt(self.balance_sheet_wide).select(
+        return debt.debt_at_reporting_dates(self.balance_sheet_wide).select(
             "cik", "period_end", "total_assets", "debt_raw", "total_debt", "debt_method"
         )
 
@@ -83,7 +83,7 @@ class Models:
 
     @cached_property
     def credit_ratios(self) -> DataFrame:
-        return ratios.credit_ratios(self.quarterly_panel, self.stage_companies)
+        return ratios.ratios_of_facts(self.fact_values, self.stage_companies, self.rules)
 
     @cached_property
     def company_summaries(self) -> DataFrame:

@@ -24,24 +24,21 @@ PANEL_COLUMNS = (
 
 
 def quarterly_panel(values: DataFrame, rules: ConceptRules, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per company and date with total assets, from balance and flow rows together.
+    """One row per company and date with total assets, from numbered balances and flows.
 
     One aggregate lays out both kinds of value, so no join is needed. Senior notes are carried
     over all balance dates before those without total assets are dropped. Missing quarters are
     not filled in.
     """
-    wide = (
-        income.number_flow_concepts(values, rules)
-        .groupBy(*scope, "cik", "period_end")
-        .agg(
-            F.expr("min(flow_no) = 0 as has_balances"),
-            F.expr("max(flow_no) > 0 as has_flows"),
-            *debt.balance_aggregates(),
-            *income.measure_aggregates(rules),
-        )
+    is_flow = rules.numbers(rules.concepts(kind="flow"))
+    wide = values.groupBy(*scope, "cik", "period_end").agg(
+        F.expr(f"not bool_and({is_flow}) as has_balances"),
+        F.expr(f"bool_or({is_flow}) as has_flows"),
+        *debt.balance_aggregates(rules),
+        *income.measure_aggregates(rules),
     )
     sheets = debt.carry_forward(wide.where("has_balances"), scope)
-    derived = debt.select_debt(sheets).withColumns(
+    derived = debt.debt_at_reporting_dates(sheets).withColumns(
         {
             "quarter_id": pipe_key("cik", "period_end"),
             "impairment": F.expr("if(has_flows, impairment, null)"),
@@ -54,5 +51,5 @@ def quarterly_panel(values: DataFrame, rules: ConceptRules, scope: Sequence[str]
 
 def panel_of_stored(balances: DataFrame, flows: DataFrame, rules: ConceptRules) -> DataFrame:
     """`quarterly_panel` for balances and flows that were built as separate models."""
-    values = balances.unionByName(flows.drop("derivation"))
+    values = rules.numbered(balances.unionByName(flows.drop("derivation")))
     return quarterly_panel(values.repartition("cik"), rules)

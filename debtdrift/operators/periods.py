@@ -21,6 +21,7 @@ USUAL_QUARTER_DAYS = 91
 # How far a derived quarter counts as being from the usual length: behind every reported one.
 DERIVED_DISTANCE = 1000
 DERIVATIONS = ("direct", "ytd_diff")
+SERIES = ("cik", "concept")
 
 _DISTANCE = f"if(months = 3, abs(duration_days - {USUAL_QUARTER_DAYS}), {DERIVED_DISTANCE})"
 
@@ -59,8 +60,9 @@ def quarter_candidates(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     A total has at most 31 shorter partners, one per day on which such a period can end.
     """
     flows = classify_durations(facts.where(is_flow(rules))).where("months is not null")
-    shorter = f"collect_list(struct(period_end, val)) over ({_shorter_totals(())}) as partners"
-    paired = flows.selectExpr("*", shorter).selectExpr("*", "explode_outer(partners) as shorter")
+    shorter = f"collect_list(struct(period_end, val)) over ({_shorter_totals(SERIES)}) as partners"
+    partnered = flows.repartition(*SERIES).selectExpr("*", shorter)
+    paired = partnered.selectExpr("*", "explode_outer(partners) as shorter")
     return paired.where("months = 3 or shorter is not null").selectExpr(
         "cik",
         "concept",
@@ -74,12 +76,12 @@ def quarter_candidates(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     )
 
 
-def ytd_differences(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def ytd_differences(periods: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Add to classified periods whether each ``yields_quarter``, and that ``quarter_val``.
 
     Of several shorter totals, the one that ends last is subtracted.
     """
-    shorter = _shorter_totals(scope)
+    shorter = _shorter_totals(series)
     return periods.selectExpr(
         "*",
         f"ifnull(months = 3 or count(months) over ({shorter}) > 0, false) as yields_quarter",
@@ -88,7 +90,7 @@ def ytd_differences(periods: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str] = ()) -> DataFrame:
-    """Balances and quarterly flows together, one row per company, concept and date.
+    """Balances and quarterly flows together, one row per company, concept number and date.
 
     A reported quarter beats a derived one, the length nearest 91 days wins, and then the later
     start. ``derivation`` is null for balances. This holds the only shuffle by company; panel,
@@ -97,13 +99,14 @@ def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str]
     usable = (is_balance(rules) & F.expr("val >= 0")) | (is_flow(rules) & F.expr("months > 0"))
     # Stated on its own, the list of concepts reaches the Parquet scan.
     listed = facts.where(F.col("concept").isin(list(rules.measures())))
-    periods = classify_durations(listed).where(usable).repartition("cik")
+    periods = rules.numbered(classify_durations(listed).where(usable)).repartition("cik")
+    series = [*scope, "cik", "concept_no"]
     # One number rather than a struct keeps the choice in a hash aggregate.
     preference = f"ifnull({_DISTANCE} * 1000 + duration_days, 0)"
     return (
-        ytd_differences(periods, scope)
+        ytd_differences(periods, series)
         .where("yields_quarter or months is null")
-        .groupBy(*scope, "cik", "concept", "period_end")
+        .groupBy(*series, "period_end")
         .agg(
             F.expr(f"min_by(quarter_val, {preference}) as val"),
             F.expr(
@@ -116,10 +119,12 @@ def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str]
 
 def quarterly_flows(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     """One value per company, flow concept and quarter, with how it was derived."""
-    return quarterly_values(facts.where(is_flow(rules)), rules)
+    concept = F.element_at(F.lit(rules.concepts()), F.col("concept_no")).alias("concept")
+    flows = quarterly_values(facts.where(is_flow(rules)), rules)
+    return flows.select("cik", concept, "period_end", "val", "derivation")
 
 
-def _shorter_totals(scope: Sequence[str]) -> str:
+def _shorter_totals(series: Sequence[str]) -> str:
     """The window of periods that share a row's start and are three months shorter."""
-    series = ", ".join([*scope, "cik", "concept", "period_start"])
-    return f"partition by {series} order by months range between 3 preceding and 3 preceding"
+    same_start = ", ".join([*series, "period_start"])
+    return f"partition by {same_start} order by months range between 3 preceding and 3 preceding"

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from debtdrift.functions.numbers import ratio
 from debtdrift.functions.windows import earlier
+from debtdrift.operators.panel import quarterly_panel
+from debtdrift.operators.periods import quarterly_values
 from debtdrift.operators.staging import primary_listings
+from debtdrift.sources.rules import ConceptRules
 
 # Four reporting dates make a year only if the first and the last are at most this far apart.
 MAX_TRAILING_SPAN_DAYS = 290
@@ -65,6 +68,15 @@ def credit_ratios(panel: DataFrame, companies: DataFrame, scope: Sequence[str] =
     return trailing.join(primary_listings(companies), "cik").selectExpr(*scope, *RATIO_COLUMNS)
 
 
+def ratios_of_facts(
+    facts: DataFrame, companies: DataFrame, rules: ConceptRules, scope: Sequence[str] = ()
+) -> DataFrame:
+    """`credit_ratios` straight from staged facts. Revenues enter no ratio and are left unread."""
+    needed = rules.without("revenues")
+    panel = quarterly_panel(quarterly_values(facts, needed, scope), needed, scope)
+    return credit_ratios(panel, companies, scope)
+
+
 def risk_level(leverage: str, coverage: str) -> Column:
     """The risk level of a pair of ratios; ``n/a`` unless both are known."""
     levels = " ".join(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.dates import days_between
@@ -46,38 +46,62 @@ FRESHNESS_COLUMNS = (
     "is_stale",
     "days_behind_filings",
 )
+_RATIOS = {"leverage": "debt_to_ebitda", "coverage": "interest_coverage"}
 
 
-def summarize_companies(
+def recent_usable_quarters(
     ratios: DataFrame, scope: Sequence[str] = (), quarters: int = TREND_QUARTERS
 ) -> DataFrame:
-    """Reduce the ratio table to one row per company, in one pass.
+    """Add ``trend_date``: the date of a company's latest rows with both ratios, else null.
 
-    The trend covers the latest ``quarters`` rows that have both ratios, so quarters with no
-    positive EBITDA are invisible to it. A company without any such row stays, with
-    ``quarters_in_window`` 0, since its ``latest_facts_period`` still moves the anchor.
+    Quarters with no positive EBITDA have no leverage, so they are invisible to the trend.
     """
     newest_first = f"{company_timeline(scope)} desc rows unbounded preceding"
     recency = f"count_if({HAS_BOTH_RATIOS}) over ({newest_first})"
     in_trend = f"{HAS_BOTH_RATIOS} and {recency} <= {quarters}"
-    dated = ratios.selectExpr("*", f"if({in_trend}, period_end, null) as trend_date")
+    return ratios.selectExpr("*", f"if({in_trend}, period_end, null) as trend_date")
+
+
+def trend_slopes() -> list[Column]:
+    """Aggregates for the least-squares slope per year of both ratios over the trend dates."""
     years = f"datediff(trend_date, date'2000-01-01') / {DAYS_PER_YEAR}D"
-    aggregates = [
-        *(f"any_value({c}) as {c}" for c in ("ticker", "company_name", "subsector")),
-        "count(trend_date) as quarters_in_window",
-        "max(trend_date) as latest_period",
-        "min(trend_date) as window_start",
-        "max_by(ebitda_method, trend_date) as latest_ebitda_method",
-        "max(period_end) as latest_facts_period",
+    return [
+        F.expr(f"regr_slope({ratio}, {years}) as {name}_slope_per_yr")
+        for name, ratio in _RATIOS.items()
     ]
-    for name, column in (("leverage", "debt_to_ebitda"), ("coverage", "interest_coverage")):
-        aggregates += [
-            f"regr_slope({column}, {years}) as {name}_slope_per_yr",
-            f"max_by({column}, trend_date) as latest_{column}",
-            f"min_by({column}, trend_date) as first_{column}",
-        ]
+
+
+def trend_endpoints() -> list[Column]:
+    """Aggregates for the number of trend dates and the values at the first and the last."""
+    return [
+        F.expr("count(trend_date) as quarters_in_window"),
+        F.expr("min(trend_date) as window_start"),
+        F.expr("max(trend_date) as latest_period"),
+        *(F.expr(f"min_by({ratio}, trend_date) as first_{ratio}") for ratio in _RATIOS.values()),
+        *(F.expr(f"max_by({ratio}, trend_date) as latest_{ratio}") for ratio in _RATIOS.values()),
+        F.expr("max_by(ebitda_method, trend_date) as latest_ebitda_method"),
+    ]
+
+
+def summarize_companies(
+    ratios: DataFrame, scope: Sequence[str] = (), quarters: int = TREND_QUARTERS
+) -> DataFrame:
+    """Reduce the ratio table to one row per company, in one pass.
+
+    A company without a usable quarter stays, with ``quarters_in_window`` 0, since its
+    ``latest_facts_period`` still moves the anchor.
+    """
+    summaries = (
+        recent_usable_quarters(ratios, scope, quarters)
+        .groupBy(*scope, "cik")
+        .agg(
+            *(F.expr(f"any_value({c}) as {c}") for c in ("ticker", "company_name", "subsector")),
+            *trend_slopes(),
+            *trend_endpoints(),
+            F.expr("max(period_end) as latest_facts_period"),
+        )
+    )
     drifting = "(leverage_slope_per_yr > 0 and coverage_slope_per_yr < 0) is true"
-    summaries = dated.groupBy(*scope, "cik").agg(*map(F.expr, aggregates))
     return summaries.selectExpr("*", f"{drifting} as drifting_toward_stress")
 
 
@@ -115,6 +139,15 @@ def freshness_flags(summaries: DataFrame, filings: DataFrame) -> DataFrame:
     return flagged.selectExpr("cik", "ticker", "latest_period", *FRESHNESS_COLUMNS)
 
 
+def attach_anchor(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``anchor``: the latest reporting date of any company, with or without ratios."""
+    latest = summaries.groupBy(*scope).agg(F.expr("max(latest_facts_period) as anchor"))
+    if not scope:
+        return summaries.withColumn("anchor", latest.scalar())
+    # One row per value of the scope, and those are the few that the caller listed.
+    return summaries.join(F.broadcast(latest), list(scope))
+
+
 def rank_eligibility(
     summaries: DataFrame, scope: Sequence[str] = (), anchor: date | None = None
 ) -> DataFrame:
@@ -124,23 +157,17 @@ def rank_eligibility(
     one to keep a single far-future date from unranking everyone else. The summaries are
     checkpointed here, so the result is cheap to read several times.
     """
-    summaries = materialize(summaries)
-    latest = summaries.groupBy(*scope).agg(F.expr("max(latest_facts_period) as anchor"))
-    companies = summaries.where(HAS_TREND)
-    if anchor:
-        anchored = companies.withColumn("anchor", F.lit(anchor))
-    elif scope:
-        anchored = companies.join(F.broadcast(latest), list(scope))
-    else:
-        anchored = companies.withColumn("anchor", latest.scalar())
+    kept = materialize(summaries)
+    anchored = kept.withColumn("anchor", F.lit(anchor)) if anchor else attach_anchor(kept, scope)
     is_current = f"age_days <= {MAX_AGE_DAYS}"
     is_dense = f"quarters_in_window >= {MIN_QUARTERS} and span_days <= {MAX_SPAN_DAYS}"
-    return anchored.withColumns(
+    aged = anchored.where(HAS_TREND).withColumns(
         {
             "age_days": days_between("latest_period", "anchor"),
             "span_days": days_between("window_start", "latest_period"),
         }
-    ).selectExpr(
+    )
+    return aged.selectExpr(
         "*",
         f"{is_current} as is_current",
         f"{is_current} and {is_dense} as has_enough_history",

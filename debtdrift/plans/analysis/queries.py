@@ -19,6 +19,7 @@ from debtdrift.analysis import (
 )
 from debtdrift.operators import staging
 from debtdrift.operators.models import Models
+from debtdrift.sources.documents import read_fetches
 from debtdrift.sources.tables import RawTables, TableFolder
 
 BACKFILL_DATES = (
@@ -104,7 +105,7 @@ def ebitda_adjustment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every concept and unit in the facts documents, and whether the extraction takes it."""
     inputs = TableFolder(spark, data_dir)
-    return concepts.concept_census(inputs.read("fact_docs"), inputs.rules)
+    return concepts.concept_census(read_fetches(inputs, "fact_docs"), inputs.rules)
 
 
 def approx_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from debtdrift.operators import checks, staging
 from debtdrift.operators.extract import REPORT_FORMS
 from debtdrift.operators.labels import SECTOR_LABELS
+from debtdrift.operators.lookup import companies_in
 from debtdrift.operators.models import Models
 from debtdrift.operators.periods import DERIVATIONS
+from debtdrift.sources.scratch import materialize
 from debtdrift.sources.tables import RawTables, TableFolder
 
 # The fiscal periods that a filing can cover. A fourth quarter is reported as the full year.
@@ -39,7 +41,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that lack a required value, before and after staging."""
     inputs = TableFolder(spark, data_dir)
     facts = inputs.read("raw_facts")
-    staged = staging.with_fact_id(staging.fact_values(facts))
+    # Staging makes no nulls in these columns, so only companies with a raw null can have one.
+    suspects = companies_in(materialize(facts.where("cik is null or val is null").select("cik")))
+    staged = staging.with_fact_id(staging.fact_values(suspects.narrow(facts)))
     required = [
         ("raw_facts", facts, ("period_end", "val", "filed"), "fact_key"),
         ("raw_filings", inputs.read("raw_filings"), ("filing_date",), "filing_key"),
@@ -98,9 +102,7 @@ def check_flow_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_negative_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt that is reported as negative, beside the figure that the models use instead."""
     inputs = TableFolder(spark, data_dir)
-    versions = staging.fact_versions(inputs.read("raw_facts"))
-    in_force = staging.latest_restatement(versions, "val", "accn")
-    return checks.check_negative_debt(in_force, inputs.rules)
+    return checks.check_negative_debt(inputs.read("raw_facts"), inputs.rules)
 
 
 def check_ratio_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Whole jobs, each run on a trial warehouse that starts from the input folder."""
+"""Whole jobs, each run on a trial warehouse that starts from the input folder.
+
+Where a query takes ``warehouse_dir``, it works on the lasting warehouse in that folder instead.
+"""
 
 from datetime import UTC, datetime
 from functools import reduce
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from debtdrift.jobs import build, incremental, nightly, publish, quality, subset
 from debtdrift.operators.labels import DASHBOARD_COLUMNS
 from debtdrift.operators.models import Models
-from debtdrift.plans.trial import empty_warehouse, mart_warehouse, raw_warehouse
+from debtdrift.plans.trial import mart_warehouse, open_warehouse, raw_warehouse
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.settings import literal_table
 from debtdrift.sources.tables import RawTables, TableFolder
@@ -19,12 +22,14 @@ TRIAL_RETRY_DELAY_SECONDS = 1
 SUBSET_TICKERS = 6
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """The stored ranking after a nightly run: load, set aside, build with checks, report."""
     inputs = TableFolder(spark, data_dir)
     ranking = nightly.daily_refresh(
-        raw_warehouse(inputs),
-        Documents.from_tables(inputs),
+        raw_warehouse(inputs, location=warehouse_dir),
+        Documents.open(spark, data_dir),
         inputs.read("basket"),
         inputs.rules,
         retry_delay_seconds=TRIAL_RETRY_DELAY_SECONDS,
@@ -48,12 +53,12 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_run(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """The dashboard's companies after one run from the documents and an empty warehouse."""
     inputs = TableFolder(spark, data_dir)
     companies = nightly.first_run(
-        empty_warehouse(inputs),
-        Documents.from_tables(inputs),
+        open_warehouse(inputs, warehouse_dir),
+        Documents.open(spark, data_dir),
         inputs.read("basket"),
         inputs.rules,
         retry_delay_seconds=TRIAL_RETRY_DELAY_SECONDS,
@@ -64,7 +69,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight models without checks, and count the rows and companies of each."""
     inputs = TableFolder(spark, data_dir)
-    built = build.build_models(empty_warehouse(inputs), RawTables.of(inputs), inputs.rules)
+    built = build.build_models(open_warehouse(inputs), RawTables.of(inputs), inputs.rules)
     sizes = [
         built[model.name].selectExpr(
             f"'{model.name}' as model",
@@ -98,7 +103,7 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all 27 blocking checks and 4 warnings over freshly built models."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     built = build.build_models(warehouse, RawTables.of(inputs), inputs.rules)
     return quality.store_quality_report(warehouse, quality.check_models(built))
 
@@ -139,7 +144,7 @@ def company_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.of(inputs)
     first = raw.companies.select("ticker").orderBy("ticker").take(SUBSET_TICKERS)
     tickers = [row.ticker for row in first]
-    return subset.build_subset(raw, empty_warehouse(inputs), tickers, inputs.rules)
+    return subset.build_subset(raw, open_warehouse(inputs), tickers, inputs.rules)
 
 
 def incremental_ratio_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.learning import anomalies, clusters, forecasts, suggestions
 from debtdrift.operators.models import Models
+from debtdrift.sources.documents import read_fetches
 from debtdrift.sources.tables import TableFolder
 
 # Outcomes up to this day train the forecasts; later ones test them.
@@ -40,4 +41,4 @@ def fact_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measure that each unlisted concept resembles most, and whether it should be added."""
     inputs = TableFolder(spark, data_dir)
-    return suggestions.tag_suggestions(inputs.read("fact_docs"), inputs.rules)
+    return suggestions.tag_suggestions(read_fetches(inputs, "fact_docs"), inputs.rules)

@@ -6,7 +6,7 @@ from debtdrift.jobs import build, load
 from debtdrift.operators import audit, extract, quarantine
 from debtdrift.operators.lookup import Lookup
 from debtdrift.plans.trial import raw_warehouse
-from debtdrift.sources.documents import Documents
+from debtdrift.sources.documents import Documents, read_fetches
 from debtdrift.sources.scratch import materialize
 from debtdrift.sources.tables import TableFolder, read_declared
 
@@ -25,7 +25,7 @@ def unresolved_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fact rows in the facts documents of the watched companies."""
     inputs = TableFolder(spark, data_dir)
-    documents = extract.attach_company(inputs.read("fact_docs"), watch_list(inputs))
+    documents = extract.attach_company(read_fetches(inputs, "fact_docs"), watch_list(inputs))
     parsed = extract.parse_fact_documents(documents)
     return extract.flatten_company_facts(parsed, inputs.rules).drop("fetch_id")
 
@@ -33,15 +33,15 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw filing rows in the filing histories of the watched companies."""
     inputs = TableFolder(spark, data_dir)
-    documents = extract.attach_company(inputs.read("submission_docs"), watch_list(inputs))
+    documents = extract.attach_company(read_fetches(inputs, "submission_docs"), watch_list(inputs))
     return extract.flatten_filings(extract.parse_submission_documents(documents))
 
 
 def document_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed document, watched or not, that is unreadable or loses records."""
     inputs = TableFolder(spark, data_dir)
-    facts = extract.parse_fact_documents(inputs.read("fact_docs"))
-    submissions = extract.parse_submission_documents(inputs.read("submission_docs"))
+    facts = extract.parse_fact_documents(read_fetches(inputs, "fact_docs"))
+    submissions = extract.parse_submission_documents(read_fetches(inputs, "submission_docs"))
     return extract.fact_document_rejects(facts, inputs.rules).unionByName(
         extract.submission_document_rejects(submissions)
     )
@@ -58,7 +58,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table after the facts documents are upserted into it."""
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs, "raw_facts")
-    load.load_facts(warehouse, inputs.read("fact_docs"), watch_list(inputs), inputs.rules)
+    load.load_facts(warehouse, read_fetches(inputs, "fact_docs"), watch_list(inputs), inputs.rules)
     return warehouse.read("raw_facts")
 
 
@@ -66,15 +66,18 @@ def load_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored filing table after the filing histories are upserted into it."""
     inputs = TableFolder(spark, data_dir)
     warehouse = raw_warehouse(inputs, "raw_filings")
-    load.load_filings(warehouse, inputs.read("submission_docs"), watch_list(inputs))
+    load.load_filings(warehouse, read_fetches(inputs, "submission_docs"), watch_list(inputs))
     return warehouse.read("raw_filings")
 
 
-def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_load(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Run the whole load, and account per table and company for what it changed."""
     inputs = TableFolder(spark, data_dir)
-    documents, basket = Documents.from_tables(inputs), inputs.read("basket")
-    return load.run_load(raw_warehouse(inputs), documents, basket, inputs.rules).audit()
+    warehouse = raw_warehouse(inputs, location=warehouse_dir)
+    documents, basket = Documents.open(spark, data_dir), inputs.read("basket")
+    return load.run_load(warehouse, documents, basket, inputs.rules).audit()
 
 
 def merge_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from debtdrift.jobs.build import build_marts
 from debtdrift.operators.models import Models
 from debtdrift.operators.ranking import STANDING_COLUMNS
 from debtdrift.plans.loading.queries import watch_list
-from debtdrift.plans.trial import empty_warehouse, raw_warehouse
+from debtdrift.plans.trial import open_warehouse, raw_warehouse
 from debtdrift.sources.tables import TableFolder, read_declared
 from debtdrift.streaming import ingest, monitors
 
@@ -22,7 +22,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that the stream of facts documents builds, with the fetch behind each row."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     ingest.start_document_ingest(
         warehouse, inputs.stream("fact_docs"), watch_list(inputs), inputs.rules
     ).awaitTermination()
@@ -43,7 +43,7 @@ def stream_ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every fact after all its versions have streamed in."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     monitors.start_latest_facts(warehouse, inputs.stream("raw_facts")).awaitTermination()
     return warehouse.read("latest_facts")
 
@@ -51,7 +51,7 @@ def stream_latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact loads in ten-minute windows: volume, redeliveries, companies and old filings."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     monitors.start_load_activity(warehouse, inputs.stream("fact_loads")).awaitTermination()
     return monitors.load_activity(warehouse.read("company_activity"))
 
@@ -59,7 +59,7 @@ def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_filings_awaiting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed reports matched with the streamed facts: which still wait for figures."""
     inputs = TableFolder(spark, data_dir)
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     monitors.start_filing_arrivals(
         warehouse, inputs.stream("filing_loads"), inputs.stream("fact_loads")
     ).awaitTermination()

@@ -8,18 +8,18 @@ from debtdrift.sources.tables import TableFolder
 from debtdrift.sources.warehouse import Warehouse
 
 
-def empty_warehouse(inputs: TableFolder) -> Warehouse:
-    """A new warehouse in the shared scratch folder; it lasts as long as the application."""
-    return Warehouse(inputs.spark, scratch_folder(inputs.spark, "warehouse"))
+def open_warehouse(inputs: TableFolder, location: str | None = None) -> Warehouse:
+    """The warehouse at ``location``, or a new one in scratch space for this application."""
+    return Warehouse(inputs.spark, location or scratch_folder(inputs.spark, "warehouse"))
 
 
-def raw_warehouse(inputs: TableFolder, *names: str) -> Warehouse:
-    """A trial warehouse that starts from the folder's raw tables, by default all three."""
-    return adopt_raw_tables(empty_warehouse(inputs), inputs, *names)
+def raw_warehouse(inputs: TableFolder, *names: str, location: str | None = None) -> Warehouse:
+    """A warehouse that starts from the folder's raw tables, by default all three."""
+    return adopt_raw_tables(open_warehouse(inputs, location), inputs, *names)
 
 
 def mart_warehouse(inputs: TableFolder) -> Warehouse:
     """A trial warehouse that holds the ratios and the ranking of the folder's raw tables."""
-    warehouse = empty_warehouse(inputs)
+    warehouse = open_warehouse(inputs)
     build_marts(warehouse, Models(inputs, inputs.rules))
     return warehouse

@@ -29,7 +29,8 @@ class Documents(NamedTuple):
 
     @classmethod
     def from_tables(cls, source: TableSource) -> Self:
-        return cls(*map(source.read, ("ticker_docs", "fact_docs", "submission_docs")))
+        fetches = (read_fetches(source, name) for name in ("fact_docs", "submission_docs"))
+        return cls(source.read("ticker_docs"), *fetches)
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str) -> Self:
@@ -62,6 +63,19 @@ class Documents(NamedTuple):
         )
 
 
+def read_fetches(source: TableSource, name: str) -> DataFrame:
+    """A table of per-company documents, spread over all cores.
+
+    Spark sizes tasks by stored bytes, and JSON compresses so well that a table with much to parse
+    can end up in a few tasks. A table that already fills the cluster is not shuffled.
+    """
+    documents = source.read(name)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if 2 * documents.rdd.getNumPartitions() > cores:
+        return documents
+    return documents.repartition(cores, "fetch_id")
+
+
 def parse_bodies(documents: DataFrame, schema: str) -> DataFrame:
     """Replace ``body`` by ``doc``: its content, or null unless it is one complete JSON object.
 

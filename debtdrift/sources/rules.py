@@ -1,9 +1,11 @@
 """Which XBRL concepts are extracted, and which measure each one feeds."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from debtdrift.sources.settings import read_settings
 
@@ -97,6 +99,10 @@ class ConceptRules:
             )
         )
 
+    def without(self, measure: str) -> Self:
+        """The same rules with no concept for one measure, whose facts are then never read."""
+        return type(self)(tuple(rule for rule in self.rules if rule.measure_name != measure))
+
     def concepts(self, *, kind: str | None = None, measure: str | None = None) -> list[str]:
         """Concept names, measure by measure, the preferred one of each measure first."""
         ordered = sorted(self.rules, key=lambda rule: (rule.measure_name, rule.tag_order))
@@ -106,6 +112,20 @@ class ConceptRules:
             if kind in (None, rule.kind) and measure in (None, rule.measure_name)
         ]
 
+    def numbers(self, concepts: Iterable[str]) -> str:
+        """SQL for whether ``concept_no`` stands for one of the concepts; see `numbered`."""
+        listed = self.concepts()
+        places = [str(listed.index(concept) + 1) for concept in concepts if concept in listed]
+        return f"concept_no in ({', '.join(places)})" if places else "false"
+
+    def numbered(self, facts: DataFrame) -> DataFrame:
+        """Replace ``concept`` by ``concept_no``, its place in `concepts` from 1.
+
+        Numbers are cheaper to shuffle, sort and compare, and within a measure lower is preferred.
+        """
+        number = F.array_position(F.lit(self.concepts()), F.col("concept")).cast("int")
+        return facts.withColumn("concept_no", number).drop("concept")
+
     def measures(self) -> dict[str, str]:
         """The measure of every concept that feeds one."""
         return {rule.concept: rule.measure_name for rule in self.rules if rule.kind != "unused"}

@@ -11,6 +11,8 @@ from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS, column_names
 
 RAW_TABLE_NAMES = ("raw_companies", "raw_facts", "raw_filings")
+# A stream works a backlog off in steps of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 2000
 
 
 class TableSource(Protocol):
@@ -58,16 +60,14 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream of its files, including those that land later."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(name)
         if Files(self.spark, path).is_file(path):
             # A file stream takes a folder or a glob, but not the plain name of one file.
             path = re.sub(r"parquet$", "{parquet}", path)
-        return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     @cached_property
     def rules(self) -> ConceptRules:

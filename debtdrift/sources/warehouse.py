@@ -41,6 +41,7 @@ class _Table(NamedTuple):
     folder: str | None = None
     key: Sequence[str] = ()
     batches: Sequence[str] = ()
+    batch_columns: dict[str, str] | None = None
     batch_rows: int = 0
 
 
@@ -58,14 +59,20 @@ class Warehouse:
         self.files = Files(spark, self.root)
         self._commit_lock = threading.Lock()
         self._in_transaction = False
+        self.version = 0
         self.refresh()
 
     def refresh(self) -> None:
         """Move on to the latest state that any writer has committed."""
-        names = self.files.names(f"{self.root}/versions")
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        listed = json.loads(self.files.read_text(self._version_file(self.version))) if names else {}
-        self._tables = {name: _Table(**fields) for name, fields in listed.items()}
+        # Versions have no gaps, so a few probes find the last; a stream leaves too many to list.
+        stride = 1
+        while stride:
+            if self.files.exists(self._version_file(self.version + stride)):
+                self.version, stride = self.version + stride, stride * 2
+            else:
+                stride //= 2
+        listing = self.files.read_text(self._version_file(self.version)) if self.version else "{}"
+        self._tables = {name: _Table(**fields) for name, fields in json.loads(listing).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -81,9 +88,17 @@ class Warehouse:
         rows = self._scan(table.folder, table.columns)
         if not table.batches:
             return rows
-        rows = rows.withColumn("_deleted", F.lit(False))
         merged = merge_by_key(rows, self._waiting(table), table.key, table.batch_rows)
-        return merged.where("not _deleted").drop("_deleted")
+        return merged.where("_deleted is not true").drop("_deleted")
+
+    def read_unmerged(self, name: str) -> DataFrame:
+        """The table's rows and those that waiting upserts supersede: a plain scan, no join."""
+        table = self._tables[name]
+        rows = self._scan(table.folder, table.columns)
+        for folder in table.batches:
+            batch = self._scan(folder, table.batch_columns).where("not _deleted").drop("_deleted")
+            rows = rows.unionByName(batch, allowMissingColumns=True)
+        return rows
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Start an empty table, unless there is one of that name."""
@@ -116,6 +131,8 @@ class Warehouse:
         """
         if name not in self or not self._tables[name].folder:
             return self.replace(name, rows)
+        if list(key) != list(self._tables[name].key):
+            self.compact(name)
         batch = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             gone = deletes.select(*key, F.lit(True).alias("_deleted"))
@@ -125,9 +142,9 @@ class Warehouse:
         if row_count := written.count():
             table = self._tables[name]
             grown = table._replace(
-                columns=table.columns | _column_types(rows.schema),
                 key=list(key),
                 batches=[*table.batches, folder],
+                batch_columns=(table.batch_columns or {}) | _column_types(batch.schema),
                 batch_rows=table.batch_rows + row_count,
             )
             self._record(name, grown)
@@ -173,8 +190,7 @@ class Warehouse:
 
     def _waiting(self, table: _Table) -> DataFrame:
         """The last waiting change of every key."""
-        columns = table.columns | {"_deleted": "boolean"}
-        batches = [self._scan(folder, columns) for folder in table.batches]
+        batches = [self._scan(folder, table.batch_columns) for folder in table.batches]
         if len(batches) == 1:
             return batches[0]
         numbered = [rows.withColumn("_batch", F.lit(n)) for n, rows in enumerate(batches)]

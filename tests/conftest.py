@@ -18,8 +18,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Inputs are tiny, so compiling each plan's code to its fastest form never pays off.
+            # Inputs are tiny: neither fully optimized code nor large memory pages pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
