@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.operators.lookup import Lookup
-from debtdrift.sources.scratch import materialize
+from debtdrift.sources.scratch import materialize, working_table
 
 
 def filer_groups(raw_filings: DataFrame, raw_companies: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def connected_components(companies: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
+    """Stored as Parquet: a checkpoint would hand on a size estimate that each pass cubes."""
     undirected = links.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    return materialize(undirected.distinct())
+    return working_table(undirected.distinct())
 
 
 def _follow(leaders: Lookup, rows: DataFrame, column: str, row_id: str) -> DataFrame:

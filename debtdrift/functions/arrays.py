@@ -10,7 +10,7 @@ def count_below(ascending: Column, value: Column, max_length: int) -> Column:
 
     def advance(passed: Column, stride: Column) -> Column:
         reach = passed + stride
-        return F.when(F.try_element_at(ascending, reach) < value, reach).otherwise(passed)
+        return F.when(F.get(ascending, reach - 1) < value, reach).otherwise(passed)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 

@@ -9,8 +9,9 @@ any split points give the same ranks.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from debtdrift.functions.arrays import count_below
 from debtdrift.limits import SORT_ROWS_PER_TASK
@@ -80,24 +81,36 @@ def _assign_ranges(keyed: DataFrame, total: int, row_id: str) -> DataFrame:
     value is sure to become a split point, and equal rows need not meet to know their rank.
     """
     ranges = min(MAX_RANGES, math.ceil(total / SORT_ROWS_PER_TASK.of(keyed.sparkSession)))
-    place = F.struct("_group", "_value")
-    sample = keyed.where("_value is not null").sample(
-        fraction=min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0
-    )
-    chosen = sample.agg(F.array_sort(F.collect_list(place)).alias("sample")).selectExpr(
-        f"array_distinct(filter(sample, (place, i) -> i % ceil(size(sample) / {ranges}) = 0))"
-        " as points"
-    )
-    # As a literal, the split points are the same for every task and for every retry of a task.
-    as_text = chosen.select(F.to_json("points")).first()[0]
-    points = F.from_json(F.lit(as_text), chosen.schema["points"].dataType)
-    located = keyed.withColumn("_below", count_below(points, place, ranges))
-    on_point = F.get(points, F.col("_below")).eqNullSafe(place).cast("int")
+    placed = keyed.withColumn("_place", _flat_sort_key(keyed))
+    points = _split_points(placed.where("_value is not null"), total, ranges)
+    located = placed.withColumn("_below", count_below(points, F.col("_place"), ranges))
+    on_point = F.get(points, F.col("_below")).eqNullSafe(F.col("_place")).cast("int")
     return located.withColumn(
         "_range", F.when(F.isnull("_value"), -1).otherwise(F.col("_below") * 2 + on_point)
     ).withColumn("_salt", F.expr(f"if(_range % 2 = 0, 0, pmod(xxhash64({row_id}), {ranges}))"))
 
 
+def _flat_sort_key(keyed: DataFrame) -> Column:
+    """Group and value as one struct. Nested structs would compare several times slower."""
+    terms = []
+    for column in ("_group", "_value"):
+        data_type = keyed.schema[column].dataType
+        is_struct = isinstance(data_type, StructType)
+        terms += [f"{column}.`{name}`" for name in data_type.names] if is_struct else [column]
+    return F.struct(*(F.expr(f"{term} as term{n}") for n, term in enumerate(terms)))
+
+
+def _split_points(placed: DataFrame, total: int, ranges: int) -> Column:
+    """Evenly spaced places of a sample, as a literal: the same for every task and every retry."""
+    sample = placed.sample(fraction=min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0)
+    spaced = f"filter(places, (place, n) -> n % ceil(size(places) / {ranges}) = 0)"
+    chosen = sample.selectExpr("sort_array(collect_list(_place)) as places").selectExpr(
+        f"{spaced} as points"
+    )
+    as_text = chosen.select(F.to_json("points")).first()[0]
+    return F.from_json(F.lit(as_text), chosen.schema["points"].dataType)
+
+
 def _rank_ranges(ranged: DataFrame, name: str, size_as: str, row_id: str) -> DataFrame:
     """Rank within each range, and add the counts of the group's earlier ranges."""
     offsets = (

@@ -87,6 +87,13 @@ def test_a_long_chain_and_a_large_star_are_one_family_each(spark):
     assert sorted(groups.collect()) == expected
 
 
+def test_a_chain_of_fifty_thousand_links_is_one_component(spark):
+    companies = spark.range(50_001).selectExpr("id as cik")
+    links = spark.range(50_000).selectExpr("id as a", "id + 1 as b")
+    sizes = families.connected_components(companies, links).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [50_001]
+
+
 def test_families_without_broadcasts(spark, split_up):
     filings = [filing(cik, accn, None) for cik in range(30) for accn in (f"{cik // 10}", f"x{cik}")]
     groups = families.filer_groups(

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from debtdrift.plans.statements import has_statement, statement
@@ -12,9 +14,20 @@ def rows_matching_statement(spark, name: str, data_dir) -> int:
     return assert_matches_sql(QUERIES[name](spark, str(data_dir)), statement(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward) -> dict[str, Future]:
+    """The selected comparisons, run several at a time: each keeps barely one core busy."""
+    selected = [item for item in request.session.items if "awkward_runs" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(rows_matching_statement, spark, name, awkward.folder)
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_on_awkward_tables(spark, awkward, name):
-    assert rows_matching_statement(spark, name, awkward.folder) > 0
+def test_on_awkward_tables(awkward_runs, name):
+    assert awkward_runs[name].result() > 0
 
 
 @pytest.mark.parametrize(
