@@ -43,7 +43,7 @@ def facts_as_of(raw_facts: DataFrame, dates: Iterable[date]) -> DataFrame:
     return spells.selectExpr(
         f"explode_outer(slice({_date_array(days)}, first_date + 1, dates)) as as_of",
         *FACT_GRAIN,
-        f"{staging.DURATION_DAYS} as duration_days",
+        staging.DURATION_DAYS,
         "val",
     )
 

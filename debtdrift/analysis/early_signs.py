@@ -83,7 +83,7 @@ def restatement_impact(raw: RawTables, rules: ConceptRules) -> DataFrame:
         .repartition("cik")
         .selectExpr(
             *FACT_GRAIN,
-            f"{staging.DURATION_DAYS} as duration_days",
+            staging.DURATION_DAYS,
             "stack(2, false, first_val, true, last_val) as (is_restated, val)",
         )
     )

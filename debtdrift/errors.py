@@ -9,6 +9,10 @@ class RejectedInput(DataError):
     """A strict job met rows or documents that a lenient job would report and skip."""
 
 
+class MissingTable(DataError):
+    """The warehouse lacks a table, because the job that writes it has not run yet."""
+
+
 class BuildFailed(DataError):
     """A blocking quality check failed."""
 

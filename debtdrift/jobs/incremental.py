@@ -1,9 +1,11 @@
-"""Work in proportion to a load: ratios and freshness depend on one company's facts alone."""
+"""Work in proportion to a load: a company's ratios depend on its own facts alone."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from debtdrift.jobs.load import merge_fact_loads
-from debtdrift.operators import audit, merge
+from debtdrift.operators import audit
 from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.operators.models import Models
 from debtdrift.operators.quarantine import split_raw_tables
@@ -13,23 +15,29 @@ from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Warehouse
 
 
-def model_inputs(warehouse: Warehouse, *, sound_only: bool) -> RawTables:
-    """The stored raw tables: whole, or without the rows that the nightly run sets aside.
+def model_inputs(
+    warehouse: Warehouse, *, sound_only: bool, touched: Lookup | None = None
+) -> RawTables:
+    """The stored raw tables, with only the facts of the ``touched`` companies if those are given.
 
-    An update must use the same choice as the build that it continues.
+    ``sound_only`` leaves out the rows that the nightly run sets aside. An update must make the
+    same choice as the build that it continues.
     """
     raw = RawTables.of(warehouse)
+    if touched:
+        of_touched = partial(touched.join, how="left_semi", row_id="fact_key")
+        raw = raw._replace(facts=warehouse.read("raw_facts", of_touched).select(*raw.facts.columns))
     return split_raw_tables(raw)[0] if sound_only else raw
 
 
 def refresh_ratios(
-    warehouse: Warehouse, raw: RawTables, touched: Lookup, rules: ConceptRules
+    warehouse: Warehouse, touched: Lookup, rules: ConceptRules, *, sound_only: bool = False
 ) -> None:
     """Rebuild the stored ratios of the ``touched`` companies, deleting quarters that vanished."""
-    facts = touched.join(raw.facts, "left_semi", row_id="fact_key")
-    rebuilt = materialize(Models(raw._replace(facts=facts), rules).credit_ratios)
-    stored = touched.join(warehouse.read("credit_ratios"), "left_semi", row_id="quarter_id")
-    vanished = stored.join(rebuilt, "quarter_id", "left_anti")
+    raw = model_inputs(warehouse, sound_only=sound_only, touched=touched)
+    rebuilt = materialize(Models(raw, rules).credit_ratios)
+    of_touched = partial(touched.join, how="left_semi", row_id="quarter_id")
+    vanished = warehouse.read("credit_ratios", of_touched).join(rebuilt, "quarter_id", "left_anti")
     warehouse.upsert("credit_ratios", rebuilt, ["quarter_id"], deletes=vanished)
 
 
@@ -40,20 +48,5 @@ def apply_fact_loads(
     before = warehouse.read("credit_ratios")
     with warehouse.transaction():
         touched = companies_in(merge_fact_loads(warehouse, loads))
-        refresh_ratios(warehouse, model_inputs(warehouse, sound_only=sound_only), touched, rules)
+        refresh_ratios(warehouse, touched, rules, sound_only=sound_only)
     return audit.ratio_table_changes(before, warehouse.read("credit_ratios"))
-
-
-def new_freshness_alerts(
-    raw: RawTables, fact_loads: DataFrame, filing_loads: DataFrame, rules: ConceptRules
-) -> DataFrame:
-    """The companies that the waiting loads would make stale or let catch up. Stores nothing."""
-    touched = companies_in(fact_loads.select("cik").union(filing_loads.select("cik")))
-    before = raw._replace(facts=touched.join(raw.facts, "left_semi", row_id="fact_key"))
-    after = before._replace(
-        facts=merge.merge_loads(before.facts, fact_loads, "fact_key"),
-        filings=merge.merge_loads(before.filings, filing_loads, "filing_key"),
-    )
-    return audit.freshness_alerts(
-        Models(before, rules).freshness_flags, Models(after, rules).freshness_flags
-    )

@@ -1,7 +1,7 @@
 """From the marts to their readers: the freshness report, the snapshot and the dashboard data."""
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -37,7 +37,7 @@ def publish_snapshot(
     ranking = warehouse.read("stress_ranking")
     recent = reports.recent_ratios(warehouse.read("credit_ratios"), since)
     metrics = recent.selectExpr(*reports.SNAPSHOT_METRIC_COLUMNS)
-    meta = reports.snapshot_meta(ranking, metrics, exported_at or datetime.now(UTC))
+    meta = reports.snapshot_meta(ranking, metrics, exported_at)
     with snapshot.transaction():
         *_, sizes = side_by_side(
             snapshot.spark,

@@ -65,24 +65,6 @@ def ratio_table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, key, "full").selectExpr(*key, change_type, "new.*")
 
 
-def freshness_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The companies that became stale or caught up between two sets of freshness flags."""
-    old = before.selectExpr(
-        "cik", "ticker as old_ticker", "latest_period as period_before", "is_stale as was_stale"
-    )
-    flipped = old.join(after, "cik", "full").where("(was_stale is true) != (is_stale is true)")
-    return flipped.selectExpr(
-        "cik",
-        "coalesce(ticker, old_ticker) as ticker",
-        "if(is_stale, 'became_stale', 'caught_up') as alert",
-        "period_before",
-        "latest_period as period_after",
-        "latest_filed_period",
-        "is_sec_lag",
-        "has_metric_gap",
-    )
-
-
 def merge_actions(merged: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Label each row of a merged table as ``inserted``, ``replaced`` or ``kept``."""
     batch_rows = batch.count()

@@ -36,12 +36,19 @@ def sized_keys(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame:
     return rows.select(*key).hint("broadcast" if fits else "merge")
 
 
+def without_keys(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], max_batch_rows: int
+) -> DataFrame:
+    """The stored rows whose key is not in the batch."""
+    kept = stored.join(sized_keys(batch, key, max_batch_rows), list(key), "left_anti")
+    return kept.selectExpr(*stored.columns)
+
+
 def merge_by_key(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], max_batch_rows: int
 ) -> DataFrame:
     """Upsert: a batch row, one per key, replaces the stored row whole; the others stay."""
-    kept = stored.join(sized_keys(batch, key, max_batch_rows), list(key), "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True)
+    return without_keys(stored, batch, key, max_batch_rows).unionByName(batch)
 
 
 def merge_loads(stored: DataFrame, loads: DataFrame, key: str) -> DataFrame:

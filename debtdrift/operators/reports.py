@@ -57,8 +57,11 @@ def recent_ratios(ratios: DataFrame, since: date = SNAPSHOT_SINCE) -> DataFrame:
     return ratios.where(f"period_end >= date'{since}'")
 
 
-def snapshot_meta(ranking: DataFrame, metrics: DataFrame, exported_at: datetime) -> DataFrame:
-    """One row that describes a snapshot: export time, latest period and row counts."""
+def snapshot_meta(
+    ranking: DataFrame, metrics: DataFrame, exported_at: datetime | None = None
+) -> DataFrame:
+    """One row for a snapshot: export time (by default now), latest period and row counts."""
+    exported_at = exported_at or datetime.now(UTC)
     sizes = ranking.selectExpr("latest_period", "true as in_ranking").unionByName(
         metrics.selectExpr("false as in_ranking"), allowMissingColumns=True
     )

@@ -10,7 +10,7 @@ from debtdrift.operators.merge import latest_per_key
 FACT_GRAIN = ("cik", "concept", "period_start", "period_end")
 # Among the versions of one fact, the greatest of these is in force.
 VERSION_ORDER = ("filed", "accn", "fact_key")
-DURATION_DAYS = "datediff(period_end, period_start) + 1L"
+DURATION_DAYS = "datediff(period_end, period_start) + 1L as duration_days"
 
 
 def stage_companies(raw_companies: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def fact_versions(raw_facts: DataFrame) -> DataFrame:
     """
     dates = ("period_start", "period_end", "filed")
     parsed = F.inline(F.array(F.struct(*(iso_date(name).alias(name) for name in dates))))
-    typed = raw_facts.select("fact_key", "cik", "ticker", "concept", "val", "accn", "form", parsed)
+    typed = raw_facts.select(F.expr(f"* except ({', '.join(dates)})"), parsed)
     return typed.where("period_end is not null and filed is not null")
 
 
@@ -80,7 +80,7 @@ def latest_restatement(versions: DataFrame, *columns: str) -> DataFrame:
     """
     needed = dict.fromkeys([*FACT_GRAIN, *VERSION_ORDER, *columns])
     latest = latest_per_key(versions.selectExpr(*needed), FACT_GRAIN, VERSION_ORDER)
-    return latest.selectExpr(*FACT_GRAIN, f"{DURATION_DAYS} as duration_days", *columns)
+    return latest.selectExpr(*FACT_GRAIN, DURATION_DAYS, *columns)
 
 
 def with_fact_id(facts: DataFrame) -> DataFrame:

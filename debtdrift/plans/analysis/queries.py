@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.analysis import (
+    alerts,
     backfill,
     chains,
     concepts,
@@ -155,3 +156,11 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarters whose risk level today differs from what the first filed figures gave."""
     inputs = TableFolder(spark, data_dir)
     return early_signs.restatement_impact(RawTables.of(inputs), inputs.rules)
+
+
+def new_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that become stale, or catch up, with the waiting loads."""
+    inputs = TableFolder(spark, data_dir)
+    return alerts.new_freshness_alerts(
+        RawTables.of(inputs), inputs.read("fact_loads"), inputs.read("filing_loads"), inputs.rules
+    )

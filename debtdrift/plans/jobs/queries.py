@@ -3,7 +3,6 @@
 Where a query takes ``warehouse_dir``, it works on the lasting warehouse in that folder instead.
 """
 
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from debtdrift.sources.documents import Documents
 from debtdrift.sources.settings import literal_table
 from debtdrift.sources.tables import RawTables, TableFolder
 
-# A fixed export time, so that describing a trial snapshot gives the same row on every run.
-TRIAL_EXPORT_TIME = datetime(2026, 12, 5, 6, tzinfo=UTC)
 TRIAL_RETRY_DELAY_SECONDS = 1
 SUBSET_TICKERS = 6
 
@@ -110,7 +107,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose newest filed period has no ratios yet, with the cause."""
-    return publish.report_freshness(mart_warehouse(TableFolder(spark, data_dir)))
+    inputs = TableFolder(spark, data_dir)
+    warehouse = open_warehouse(inputs)
+    warehouse.replace("stress_ranking", Models(inputs, inputs.rules).stress_ranking)
+    return publish.report_freshness(warehouse)
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,16 +121,6 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read("metrics_quarterly")
 
 
-def snapshot_meta(
-    spark: SparkSession, data_dir: str, *, exported_at: datetime | None = TRIAL_EXPORT_TIME
-) -> DataFrame:
-    """Publish a snapshot, and return its export time, latest period and row counts."""
-    warehouse = mart_warehouse(TableFolder(spark, data_dir))
-    snapshot = publish.snapshot_of(warehouse)
-    publish.publish_snapshot(warehouse, snapshot, exported_at)
-    return snapshot.read("snapshot_meta")
-
-
 def dashboard_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a snapshot, write the dashboard's extracts, and return its labelled companies."""
     inputs = TableFolder(spark, data_dir)
@@ -153,11 +143,3 @@ def incremental_ratio_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = raw_warehouse(inputs)
     warehouse.replace("credit_ratios", Models(inputs, inputs.rules).credit_ratios)
     return incremental.apply_fact_loads(warehouse, inputs.read("fact_loads"), inputs.rules)
-
-
-def new_freshness_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies that become stale, or catch up, with the waiting loads."""
-    inputs = TableFolder(spark, data_dir)
-    return incremental.new_freshness_alerts(
-        RawTables.of(inputs), inputs.read("fact_loads"), inputs.read("filing_loads"), inputs.rules
-    )

@@ -1,11 +1,17 @@
 """The sections of the dashboard, computed straight from the raw tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from debtdrift.operators import labels, reports, selections
+from debtdrift.operators import labels, reports, selections, trends
 from debtdrift.operators.models import Models
+from debtdrift.sources.scratch import working_table
 from debtdrift.sources.tables import TableFolder
 
+# A fixed time, so that describing a snapshot gives the same row on every run; None means now.
+EXPORT_TIME = datetime(2026, 12, 5, 6, tzinfo=UTC)
+
 
 def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's display name, sector label and the basis of its EBITDA in words."""
@@ -25,6 +31,15 @@ def freshness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.freshness_summary(Models.open(spark, data_dir).freshness_flags)
 
 
+def snapshot_meta(
+    spark: SparkSession, data_dir: str, *, exported_at: datetime | None = EXPORT_TIME
+) -> DataFrame:
+    """The export time, latest period and row counts of a snapshot of these tables."""
+    ratios = working_table(Models.open(spark, data_dir).credit_ratios)
+    companies = trends.company_trends(trends.summarize_companies(ratios))
+    return reports.snapshot_meta(companies, reports.recent_ratios(ratios), exported_at)
+
+
 def filtered_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered ranking table of every saved dashboard selection."""
     return selections.ranking_table(_selected_companies(spark, data_dir)[0])

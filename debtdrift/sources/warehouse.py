@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from debtdrift.errors import WarehouseBusy
-from debtdrift.operators.merge import latest_per_key, merge_by_key
+from debtdrift.errors import MissingTable, WarehouseBusy
+from debtdrift.operators.merge import latest_per_key, without_keys
 from debtdrift.sources.files import Files
 from debtdrift.sources.settings import literal_table
 
@@ -28,6 +28,8 @@ from debtdrift.sources.settings import literal_table
 MAX_WAITING_BATCHES = 8
 MAX_WAITING_SHARE = 0.5
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class Draft(NamedTuple):
     """Rows that are written but replace their table only when ``publish`` is called."""
@@ -80,16 +82,22 @@ class Warehouse:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Later writes do not change what the returned frame holds."""
+    def read(self, name: str, keep: RowFilter = lambda rows: rows) -> DataFrame:
+        """The table's rows. Later writes do not change what the returned frame holds.
+
+        ``keep`` picks rows. It runs before waiting upserts are joined in, which Spark would not
+        arrange by itself if it is a join too.
+        """
         if name not in self:
-            raise KeyError(f"no table {name!r} in {self.root}")
+            raise MissingTable(f"no table {name} in {self.root}")
         table = self._tables[name]
-        rows = self._scan(table.folder, table.columns)
+        rows = keep(self._scan(table.folder, table.columns))
         if not table.batches:
             return rows
-        merged = merge_by_key(rows, self._waiting(table), table.key, table.batch_rows)
-        return merged.where("_deleted is not true").drop("_deleted")
+        waiting = self._waiting(table)
+        current = without_keys(rows, waiting, table.key, table.batch_rows)
+        upserted = keep(waiting.where("not _deleted").drop("_deleted"))
+        return current.unionByName(upserted, allowMissingColumns=True)
 
     def read_unmerged(self, name: str) -> DataFrame:
         """The table's rows and those that waiting upserts supersede: a plain scan, no join."""

@@ -10,6 +10,7 @@ from debtdrift.jobs.runs import report_rejects
 from debtdrift.operators import extract
 from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.operators.models import Models
+from debtdrift.operators.staging import stage_filings
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.scratch import cached
@@ -69,12 +70,10 @@ def start_ranking_refresh(
 
     def refresh(batch: DataFrame) -> None:
         merged = merge_fact_loads(warehouse, batch)
-        raw = model_inputs(warehouse, sound_only=sound_only)
-        models = Models(raw, rules)
         if "credit_ratios" in warehouse:
-            refresh_ratios(warehouse, raw, companies_in(merged), rules)
-            rerank(warehouse, models.stage_filings)
+            refresh_ratios(warehouse, companies_in(merged), rules, sound_only=sound_only)
+            rerank(warehouse, stage_filings(warehouse.read("raw_filings")))
         else:
-            build_marts(warehouse, models)
+            build_marts(warehouse, Models(model_inputs(warehouse, sound_only=sound_only), rules))
 
     return start_stream(warehouse, "ranking_refresh", loads, refresh, interval)
