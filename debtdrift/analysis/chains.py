@@ -19,6 +19,9 @@ from debtdrift.sources.rules import ConceptRules
 
 ship_with_tasks(__name__)
 
+# A series with more gaps than this is searched by several tasks.
+GAPS_PER_SEARCH = 100
+
 _SHORTEST, _LONGEST = periods.PERIOD_DAYS[3]
 _FOUND = "cik bigint, concept string, opening bigint, closing bigint, links bigint, val double"
 
@@ -39,11 +42,17 @@ def chained_quarters(facts: DataFrame, rules: ConceptRules) -> DataFrame:
         F.expr("collect_list(unix_date(period_end)) filter (where yields_quarter) as covered"),
     )
     ends_a_quarter = f"exists(days, opening -> {periods.lasts_months('closing - opening', 3)})"
-    gaps = f"filter(array_except(days, covered), closing -> {ends_a_quarter}) as gaps"
+    gaps = f"sort_array(filter(array_except(days, covered), closing -> {ends_a_quarter})) as gaps"
+    runs = f"""array_compact(transform(gaps, (gap, n) ->
+        if(n % {GAPS_PER_SEARCH} = 0, slice(gaps, n + 1, {GAPS_PER_SEARCH}), null)))"""
+    # The searches are much work for few bytes, so Spark must not size their tasks by bytes.
+    cores = facts.sparkSession.sparkContext.defaultParallelism
     return (
         series.selectExpr("*", "array_union(links.opening, links.closing) as days")
         .selectExpr("cik", "concept", "links.opening", "links.closing", "links.val", gaps)
-        .where("size(gaps) > 0")
+        .selectExpr("* except (gaps)", f"posexplode({runs}) as (run, gaps)")
+        .repartition(cores, "cik", "concept", "run")
+        .drop("run")
         .mapInArrow(_search_batches, _FOUND)
         .selectExpr(
             "cik",
@@ -62,7 +71,7 @@ def _search_batches(batches: Iterable[pyarrow.RecordBatch]) -> Iterator[pyarrow.
         found = [
             (cik, concept, *quarter)
             for cik, concept, *links, gaps in series
-            for quarter in _walks(zip(*links, strict=True), sorted(gaps))
+            for quarter in _walks(zip(*links, strict=True), gaps)
         ]
         if found:
             names = [field.split()[0] for field in _FOUND.split(",")]

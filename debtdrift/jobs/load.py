@@ -44,7 +44,9 @@ def adopt_raw_tables(warehouse: Warehouse, inputs: TableFolder, *names: str) ->
     return warehouse
 
 
-def load_companies(warehouse: Warehouse, ticker_docs: DataFrame, basket: DataFrame) -> DataFrame:
+def load_companies(
+    warehouse: Warehouse, ticker_docs: DataFrame, basket: DataFrame, *, strict: bool = False
+) -> DataFrame:
     """Replace the company table by the resolved watch list, and return it.
 
     Tickers that the map does not know are stored as ``unresolved_tickers`` and only warn.
@@ -52,11 +54,13 @@ def load_companies(warehouse: Warehouse, ticker_docs: DataFrame, basket: DataFra
     ticker_map = materialize(extract.read_ticker_map(ticker_docs))
     resolved = extract.resolve_basket(basket, ticker_map)
     unknown = extract.unresolved_tickers(basket, ticker_map)
+    unreadable = extract.unreadable_ticker_pages(ticker_docs)
     with warehouse.transaction():
-        companies, _ = side_by_side(
+        companies, *_ = side_by_side(
             warehouse.spark,
             lambda: warehouse.replace("raw_companies", resolved),
             lambda: _store_rejects(warehouse, "unresolved_tickers", unknown, strict=False),
+            lambda: report_rejects(unreadable, "unreadable ticker pages", strict=strict),
         )
     return companies
 
@@ -106,7 +110,7 @@ def run_load(
         for name in RAW_TABLE_NAMES:
             warehouse.create(name, TABLE_SCHEMAS[name])
         before = RawTables.of(warehouse)
-        companies = load_companies(warehouse, documents.tickers, basket)
+        companies = load_companies(warehouse, documents.tickers, basket, strict=strict)
         watched = extract.watched_companies(companies)
         facts, filings = side_by_side(
             warehouse.spark,
@@ -152,5 +156,5 @@ def _upsert_changes(
 ) -> DataFrame:
     """A document repeats a company's whole history, so only what differs is worth writing."""
     if name in warehouse:
-        rows = merge.changed_rows(rows, companies.narrow(warehouse.read(name)), key)
+        rows = merge.changed_rows(rows, warehouse.read(name, companies.narrow), key)
     return warehouse.upsert(name, rows, [key])

@@ -35,6 +35,12 @@ def read_ticker_map(ticker_docs: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["ticker"], ["page_no", "place"]).drop("page_no", "place")
 
 
+def unreadable_ticker_pages(ticker_docs: DataFrame) -> DataFrame:
+    """The pages that `read_ticker_map` has to skip, and whose companies would drop out."""
+    parsed = parse_bodies(ticker_docs.select("page_no", "body"), schemas.TICKER_PAGE_JSON)
+    return parsed.where("doc is null").select("page_no")
+
+
 def resolve_basket(basket: DataFrame, ticker_map: DataFrame) -> DataFrame:
     """The raw company table: every watched ticker that the map knows, spelled exactly."""
     return basket.join(ticker_map, "ticker").select("ticker", "cik", "name", "subsector")

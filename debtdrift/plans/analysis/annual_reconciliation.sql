@@ -5,7 +5,8 @@ select
     case sign(n_quarters - 4)
         when -1 then 'incomplete'
         when 1 then 'overlapping'
-        else if(abs(sum(part.val::decimal(30, 4)) - annual_val::decimal(30, 4)) <= 1, 'matches', 'differs')
+        else if(abs(sum(part.val::decimal(30, 4)) - annual_val::decimal(30, 4)) <= 1, 'matches',
+            'differs')
     end as status
 from flow_facts annual
 left join quarterly_flows part

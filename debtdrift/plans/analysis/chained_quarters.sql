@@ -13,7 +13,8 @@ walks (cik, concept, origin, day, links, total) using key (cik, concept, origin,
     union all
     select walks.cik, walks.concept, walks.origin, next_day, min(links) + 1, min(total + val)
     from walks join steps using (cik, concept, day)
-    where (walks.cik, walks.concept, walks.origin, next_day) not in (select (cik, concept, origin, day) from recurring.walks)
+    where (walks.cik, walks.concept, walks.origin,
+        next_day) not in (select (cik, concept, origin, day) from recurring.walks)
     group by all
 )
 select cik, concept, origin + 1 as quarter_start, day as period_end, links, total as val

@@ -1,8 +1,10 @@
 with bounds as (
     select cik, ticker, latest_period, bound.*
     from company_trends, lateral (values
-        ('leverage', 1 - latest_debt_to_ebitda / 8, 8 - latest_debt_to_ebitda, leverage_slope_per_yr),
-        ('coverage', 1 - 2.5 / latest_interest_coverage, latest_interest_coverage - 2.5, -coverage_slope_per_yr)
+        ('leverage', 1 - latest_debt_to_ebitda / 8, 8 - latest_debt_to_ebitda,
+            leverage_slope_per_yr),
+        ('coverage', 1 - 2.5 / latest_interest_coverage, latest_interest_coverage - 2.5,
+            -coverage_slope_per_yr)
     ) bound (ratio, cushion, gap, speed)
 )
 select

@@ -3,7 +3,10 @@ with recursive marks as (
     union select cik, 'ticker', ticker from raw_filings
     union select cik, 'ticker', ticker from raw_companies
 ),
-links as (select distinct one.cik, other.cik as relative from marks one join marks other using (kind, mark)),
+links as (
+    select distinct one.cik, other.cik as relative
+    from marks one join marks other using (kind, mark)
+),
 reach (cik, relative) as (
     select * from links
     union

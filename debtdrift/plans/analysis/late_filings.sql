@@ -9,7 +9,8 @@ with firsts as (
 punctual as (select * from firsts where days_late <= 0)
 select own.*, (
     select count(*) from firsts
-    where cik = own.cik and period_end <= own.period_end and period_end > ifnull(punctual.period_end, '-infinity')
+    where cik = own.cik and period_end <= own.period_end
+        and period_end > ifnull(punctual.period_end, '-infinity')
 ) as streak
 from firsts own
 asof left join punctual on punctual.cik = own.cik and punctual.period_end < own.period_end

@@ -10,7 +10,9 @@ select
         when ttm_interest is null then 'missing_interest'
         else 'nonpositive_interest'
     end as cause,
-    (select max(period_end) from usable_quarters where cik = gap.cik and period_end < gap.period_end) as last_usable_period
+    (select max(period_end)
+        from usable_quarters where cik = gap.cik and period_end < gap.period_end)
+        as last_usable_period
 from credit_ratios gap
 join trailing_years using (quarter_id)
 where debt_to_ebitda is null or interest_coverage is null

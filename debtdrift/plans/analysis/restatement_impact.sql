@@ -1,4 +1,6 @@
-with first_versions as (select distinct on (fact_id) fact_key from fact_versions order by filed, accn, fact_key),
+with first_versions as (
+    select distinct on (fact_id) fact_key from fact_versions order by filed, accn, fact_key
+),
 first_facts as (select * from raw_facts semi join first_versions using (fact_key)),
 original as (with raw_facts as (from first_facts) select * from $quarter_risk_levels)
 select

@@ -1,5 +1,6 @@
 with quarters as (
-    select distinct on (cik, calendar_quarter) *, date_trunc('quarter', period_end)::date as calendar_quarter
+    select distinct on (cik, calendar_quarter) *,
+        date_trunc('quarter', period_end)::date as calendar_quarter
     from usable_quarters
     order by period_end desc
 )

@@ -4,4 +4,5 @@ with recent as (
     where debt_to_ebitda is not null
     group by ticker
 )
-select ticker, len(used) as n_methods, array_to_string(used, ', ') as methods from recent where len(used) > 1
+select ticker, len(used) as n_methods, array_to_string(used, ', ') as methods
+from recent where len(used) > 1

@@ -1,4 +1,5 @@
-select model, cik, concept, period_end, count(*) as n, count(distinct val) as n_values, min(val) as min_val, max(val) as max_val
+select model, cik, concept, period_end, count(*) as n, count(distinct val) as n_values,
+    min(val) as min_val, max(val) as max_val
 from (
     select 'quarter_candidates' as model, * from quarter_candidates
     union all by name

@@ -1,6 +1,7 @@
 with shown as (
     select *, list_transform(
-        [first_debt_to_ebitda, latest_debt_to_ebitda, first_interest_coverage, latest_interest_coverage],
+        [first_debt_to_ebitda, latest_debt_to_ebitda, first_interest_coverage,
+            latest_interest_coverage],
         lambda exact: format('{:.1f}x', floor(10 * exact + 0.5) / 10)
     ) as texts
     from stress_ranking

@@ -14,10 +14,13 @@ lineage (model, upstream) as (values
     ('quarterly_flows', ['stage_facts']),
     ('quarterly_panel', ['stage_facts', 'quarterly_flows']),
     ('credit_ratios', ['stage_companies', 'stage_facts', 'quarterly_flows', 'quarterly_panel']),
-    ('stress_ranking', ['stage_companies', 'stage_facts', 'stage_filings', 'quarterly_flows', 'quarterly_panel', 'credit_ratios'])
+    ('stress_ranking',
+        ['stage_companies', 'stage_facts', 'stage_filings', 'quarterly_flows', 'quarterly_panel',
+        'credit_ratios'])
 ),
 gated as (
-    select *, list_has_any(upstream, (select list(model) from found where violations > 0)) as skipped
+    select *, list_has_any(upstream, (select list(model) from found where violations > 0))
+        as skipped
     from found left join lineage using (model)
 )
 select

@@ -35,7 +35,7 @@ def peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts in force whose scale, sign or concept looks wrong for their company."""
     models = Models.open(spark, data_dir)
-    return anomalies.fact_anomalies(models.fact_values, models.rules)
+    return anomalies.fact_anomalies(models.stage_facts, models.rules)
 
 
 def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@ with earlier as (select distinct on (cik) * from raw_companies order by ticker),
 later as (select distinct on (cik) * from load_companies order by ticker)
 select
     cik,
-    case when earlier.ticker is null then 'added' when later.ticker is null then 'dropped' else 'changed' end as change_type,
+    case
+        when earlier.ticker is null then 'added'
+        when later.ticker is null then 'dropped'
+        else 'changed'
+    end as change_type,
     earlier.ticker as old_ticker, later.ticker as new_ticker,
     earlier.name as old_name, later.name as new_name,
     earlier.subsector as old_subsector, later.subsector as new_subsector

@@ -1,6 +1,7 @@
 -- The four parallel arrays of every filing history, and their lengths.
 with histories as (
-    select fetch_id, file_name, try_cast(body as json) -> 'filings' -> 'recent' as recent from submission_docs
+    select fetch_id, file_name, try_cast(body as json) -> 'filings' -> 'recent' as recent
+    from submission_docs
 )
 select
     fetch_id, file_name,

@@ -1,5 +1,6 @@
 with reasons (table_name, row_key, cik, reason) as (
-    select 'raw_companies', ticker, cik, if(ticker > min(ticker) over (partition by cik), 'repeated_cik', null)
+    select 'raw_companies', ticker, cik,
+        if(ticker > min(ticker) over (partition by cik), 'repeated_cik', null)
     from raw_companies
     union all
     select 'raw_facts', fact_key, cik, case

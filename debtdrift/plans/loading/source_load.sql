@@ -7,7 +7,8 @@ with sides (table_name, is_after, cik, row_key, content) as (
     union all select 'filings', true, cik, filing_key, to_json(t) from load_filings t
 ),
 matched as (
-    select table_name, cik, row_key, bool_or(not is_after) as was, bool_or(is_after) as stays, count(distinct content) as contents
+    select table_name, cik, row_key, bool_or(not is_after) as was, bool_or(is_after) as stays,
+        count(distinct content) as contents
     from sides
     group by all
 )

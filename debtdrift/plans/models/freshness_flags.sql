@@ -3,7 +3,8 @@ with periods as (
         cik, ticker, latest_period,
         (select max(report_date) from stage_filings own
          where own.cik = trend.cik and form in ('10-K', '10-Q')) as latest_filed_period,
-        (select max(period_end) from quarterly_panel own where own.cik = trend.cik) as latest_facts_period
+        (select max(period_end) from quarterly_panel own where own.cik = trend.cik)
+            as latest_facts_period
     from company_trends trend
 )
 select

@@ -3,8 +3,11 @@ with peers as (
     select
         cik,
         greatest((select count(*) from ranked_companies) - 1, 1) as others,
-        (select count(*) from ranked_companies where leverage_slope_per_yr < own.leverage_slope_per_yr) as slower,
-        (select count(*) from ranked_companies where coverage_slope_per_yr > own.coverage_slope_per_yr) as firmer
+        (select count(*)
+            from ranked_companies where leverage_slope_per_yr < own.leverage_slope_per_yr)
+            as slower,
+        (select count(*)
+            from ranked_companies where coverage_slope_per_yr > own.coverage_slope_per_yr) as firmer
     from ranked_companies own
 ),
 sums as (select cik, slower / others + firmer / others as stress from peers),

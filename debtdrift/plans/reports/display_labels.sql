@@ -2,9 +2,11 @@ select
     cik, ticker,
     ifnull(display_name, company_name) as company_name,
     ifnull(map {
-        'data_center': 'Data Center', 'gaming_netlease': 'Gaming & Net Lease', 'healthcare': 'Healthcare',
+        'data_center': 'Data Center', 'gaming_netlease': 'Gaming & Net Lease',
+        'healthcare': 'Healthcare',
         'hotel': 'Hotels & Lodging', 'industrial': 'Industrial', 'life_science': 'Life Science',
-        'office': 'Office', 'residential': 'Residential', 'retail': 'Retail', 'specialty': 'Specialty',
+        'office': 'Office', 'residential': 'Residential', 'retail': 'Retail',
+        'specialty': 'Specialty',
         'storage': 'Self-Storage', 'tower': 'Cell Towers'
     }[trend.subsector], trend.subsector) as sector,
     ifnull(map {

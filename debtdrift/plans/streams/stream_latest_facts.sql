@@ -1,5 +1,6 @@
 with seen as (
-    select fact_id, min(filed) as first_filed, count(*) as versions, count(distinct val) > 1 as was_restated
+    select fact_id, min(filed) as first_filed, count(*) as versions,
+        count(distinct val) > 1 as was_restated
     from fact_versions
     group by fact_id
 )

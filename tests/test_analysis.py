@@ -120,6 +120,19 @@ def test_walks_recover_quarters_by_the_shortest_and_then_least_total(spark, rule
     ]
 
 
+def test_a_series_with_many_gaps_is_searched_whole(spark, rules):
+    # One period per day, worth its number: every span of 80 to 100 days is a quarter to recover.
+    days = [date(2024, 1, 1) + timedelta(days=n) for n in range(330)]
+    facts = [fact(1, "Revenues", day, day, n) for n, day in enumerate(days)]
+    found = chains.chained_quarters(fact_values(table(spark, "raw_facts", facts)), rules)
+    assert sorted(found.drop("cik", "concept").collect()) == [
+        (days[first], days[first + length - 1], length, sum(range(first, first + length)))
+        for first in range(len(days))
+        for length in range(80, 101)
+        if first + length <= len(days)
+    ]
+
+
 RATIOS = "cik bigint, period_end date, debt_to_ebitda double"
 
 

@@ -45,10 +45,14 @@ def market(spark, tmp_path_factory) -> TableFolder:
 
 
 def test_a_load_reports_faults_and_changes_nothing_when_repeated(warehouse, awkward, rules, caplog):
-    sources = Documents.from_tables(awkward), awkward.read("basket"), rules
+    documents = Documents.from_tables(awkward)
+    sources = documents, awkward.read("basket"), rules
     load.adopt_raw_tables(warehouse, awkward)
-    with pytest.raises(RejectedInput, match="document problems"):
+    with pytest.raises(RejectedInput, match="unreadable ticker pages: 2"):
         load.run_load(warehouse, *sources, strict=True)
+    readable_map = documents._replace(tickers=documents.tickers.where("page_no <= 10"))
+    with pytest.raises(RejectedInput, match="document problems"):
+        load.run_load(warehouse, readable_map, *sources[1:], strict=True)
     assert Warehouse(warehouse.spark, warehouse.root).version == 1
 
     load.run_load(warehouse, *sources)

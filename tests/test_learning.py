@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from debtdrift.learning import anomalies, clusters, forecasts, suggestions
 from debtdrift.operators import trends
 from debtdrift.operators.models import Models
-from debtdrift.operators.staging import fact_values
+from debtdrift.operators.staging import stage_facts
 from debtdrift.sources.scratch import working_table
 from debtdrift.sources.settings import literal_table
 from tests.compare import assert_same_frames
@@ -159,7 +159,7 @@ def test_planted_faults_are_found_and_little_else(spark, rules):
                 start, end = quarter(number)
                 facts.append(fact(cik, concept, start if share < 10 else None, end, val))
 
-    flagged = anomalies.fact_anomalies(fact_values(table(spark, "raw_facts", facts)), rules)
+    flagged = anomalies.fact_anomalies(stage_facts(table(spark, "raw_facts", facts)), rules)
     found = keyed(flagged, "cik", "concept")
     assert {key: (row.anomaly, row.likely_concept) for key, row in found.items()} == planted
 
