@@ -185,3 +185,21 @@ def test_from_landed_files_to_the_dashboard_on_the_command_line(spark, tmp_path,
     # A made-up download that was cut off.
     (tmp_path / "facts/9/CIK0000000001.json").write_text('{"facts": {')
     run("load", *sources, "--strict", status=1)
+
+
+def test_the_single_steps_on_the_command_line(spark, warehouse, market, tmp_path):
+    inputs = ("--inputs", market.folder)
+    for command in (
+        ("adopt", *inputs),
+        ("load", "--documents", market.folder, "--basket", market.path("basket")),
+        ("build", "--rules", market.path("concept_rules")),
+        ("subset", "T2", "--copy", f"{tmp_path}/copy"),
+        *(("stream", job, *inputs) for job in cli.STREAMS),
+    ):
+        assert cli.main([*command, "--warehouse", warehouse.root], spark) == 0
+    warehouse.refresh()
+    assert_same_frames(RawTables.of(warehouse).facts, market.read("raw_facts"))
+    ranks = warehouse.read("stress_ranking").select("ticker", "stress_rank")
+    assert dict(ranks.collect()) == {"T1": 1, "T2": 2}
+    assert Warehouse(spark, tmp_path / "copy").read("stress_ranking").count() == 1
+    assert cli.main(["history", "T1", "--warehouse", warehouse.root], spark) == 1
