@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debtdrift.operators.components import connected_components
 from debtdrift.operators.lookup import Lookup
-from debtdrift.sources.scratch import materialize, working_table
+from debtdrift.sources.scratch import materialize
 
 
 def filer_groups(raw_filings: DataFrame, raw_companies: DataFrame) -> DataFrame:
@@ -17,42 +18,8 @@ def filer_groups(raw_filings: DataFrame, raw_companies: DataFrame) -> DataFrame:
     hubs = Lookup(materialize(shared.where("holders > 1").drop("holders")), "mark")
     links = hubs.join(marks, "inner", row_id="cik").selectExpr("cik as a", "hub as b")
 
-    members = connected_components(marks.select("cik").distinct(), links)
-    families = members.groupBy("component").agg(
-        F.expr("min(cik) as group_cik"), F.expr("count(*) as group_size")
+    families = connected_components(links).withColumnRenamed("node", "cik")
+    companies = marks.select("cik").distinct()
+    return companies.join(families, "cik", "left").selectExpr(
+        "cik", "ifnull(component, cik) as group_cik", "ifnull(members, 1) as group_size"
     )
-    described = Lookup(families, "component").join(members, "inner", row_id="cik")
-    return described.select("cik", "group_cik", "group_size")
-
-
-def connected_components(companies: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component``, which is equal for two ciks if links ``(a, b)`` connect them.
-
-    In each pass every node merges into the neighbour with the lowest hash, and the links move
-    along. A fresh hash per pass shrinks any graph, even a long chain, by an expected constant
-    factor, so the passes are logarithmic in number and each is cheaper than the last
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    members = companies.selectExpr("cik", "cik as component")
-    links = _distinct_links(links)
-    seed = 0
-    while not links.isEmpty():
-        seed += 1
-        neighbours = links.selectExpr("stack(4, a, b, b, a, a, a, b, b) as (node, other)")
-        lowest = F.expr(f"min_by(other, xxhash64(other, {seed})) as leader")
-        leaders = Lookup(materialize(neighbours.groupBy("node").agg(lowest)), "node")
-        members = _follow(leaders, members, "component", row_id="cik")
-        moved = _follow(leaders, _follow(leaders, links, "a", row_id="b"), "b", row_id="a")
-        links = _distinct_links(moved)
-    return materialize(members)
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    """Stored as Parquet: a checkpoint would hand on a size estimate that each pass cubes."""
-    undirected = links.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    return working_table(undirected.distinct())
-
-
-def _follow(leaders: Lookup, rows: DataFrame, column: str, row_id: str) -> DataFrame:
-    joined = leaders.join(rows, "left", on=column, row_id=row_id)
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -9,6 +9,7 @@ import numpy
 import pytest
 
 from debtdrift.analysis import chains, concepts, families, market_index, quantiles
+from debtdrift.operators.components import connected_components
 from debtdrift.operators.staging import fact_values
 from debtdrift.sources.settings import literal_table
 from tests.rows import company, fact, filing, keyed, quarter, table
@@ -88,10 +89,9 @@ def test_a_long_chain_and_a_large_star_are_one_family_each(spark):
 
 
 def test_a_chain_of_fifty_thousand_links_is_one_component(spark):
-    companies = spark.range(50_001).selectExpr("id as cik")
     links = spark.range(50_000).selectExpr("id as a", "id + 1 as b")
-    sizes = families.connected_components(companies, links).groupBy("component").count()
-    assert [row["count"] for row in sizes.collect()] == [50_001]
+    sizes = connected_components(links).groupBy("component", "members").count()
+    assert sizes.collect() == [(0, 50_001, 50_001)]
 
 
 def test_families_without_broadcasts(spark, split_up):
