@@ -67,12 +67,15 @@ def split_words(texts: pa.Array, *, keep_signs: bool) -> tuple[Ragged, pa.Array]
     White space parts words. Unless ``keep_signs``, so does all else but letters and digits.
     """
     texts = pc.utf8_lower(texts.fill_null(""))
-    if not keep_signs:
+    if keep_signs:
+        texts = pc.replace_substring_regex(texts, r"\x85|[^\PZ ]", " ")
+    else:
         texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
         valid, offsets, data = texts.buffers()
         spaced = pa.py_buffer(data.to_pybytes().translate(_SIGNS_TO_SPACES))
         texts = pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, spaced])
-    parts = pc.utf8_split_whitespace(texts)
+    # Arrow's splitter for Unicode spaces now and then misses one at the very end of an array.
+    parts = pc.ascii_split_whitespace(texts)
     coded = parts.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     blanks = np.flatnonzero(codes == coded.dictionary.index("").as_py())
