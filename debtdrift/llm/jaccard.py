@@ -69,7 +69,7 @@ def jaccard_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """One unchanged row for each of the `jaccard_classes`: that with the smallest id.
 
-    Rows without an id belong to no class, and all of them stay.
+    Of rows equal in id and text, any one stays. Rows without an id are in no class and all stay.
     """
     classes = jaccard_classes(docs, similarity)
     firsts = classes.where("doc_id = class_id").select("doc_id")
@@ -98,13 +98,17 @@ def _fold_copies(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("min(doc_id) as representative"), F.expr("count(*) as copies")
     )
     repeated = Lookup(working_table(sets.where("copies > 1")), "fingerprint")
-    folded = repeated.join(sketches, "left", row_id="doc_id").withColumns(
-        {"representative": F.coalesce("representative", "doc_id"), "copies": F.expr("nvl(copies, 1)")}
+    folded = (
+        repeated.join(sketches, "left", row_id="doc_id")
+        .withColumn("representative", F.coalesce("representative", "doc_id"))
+        .fillna({"copies": 1})
     )
     return folded if repeated.is_small else working_table(folded)
 
 
-def _shared_buckets(representatives: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _shared_buckets(
+    representatives: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
     """The signatures in every bucket of two or more. Buckets with equal members count once."""
     width = similarity.band_rows
     keys = [

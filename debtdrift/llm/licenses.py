@@ -101,7 +101,8 @@ class WindowScale:
         ``known`` lists the places of all shingles that some template may have. A window with too
         few of them cannot hold a match, and is not signed.
         """
-        texts = np.flatnonzero(np.diff(np.searchsorted(known, shingles.bounds)) >= self.least_shared)
+        known_per_text = np.diff(np.searchsorted(known, shingles.bounds))
+        texts = np.flatnonzero(known_per_text >= self.least_shared)
         grid = ranges(np.zeros_like(texts), -(-shingles.sizes[texts] // self.stride))
         owners = texts[grid.owners()]
         starts = shingles.bounds[owners] + grid.values * self.stride

@@ -190,12 +190,11 @@ def _line_up(sized: DataFrame, seed: int) -> DataFrame:
     dealt = sized.withColumn("place", F.expr(f"xxhash64(identity, {seed})")).withColumn(
         "cell", F.expr("pmod(place, cells)")
     )
+    before = "sum(size) over (partition by source_no order by cell) - size"
     cell_starts = (
         dealt.groupBy("source_no", "cell")
         .agg(F.expr("sum(size) as size"))
-        .selectExpr(
-            "source_no", "cell", "sum(size) over (partition by source_no order by cell) - size start"
-        )
+        .selectExpr("source_no", "cell", f"{before} as start")
     )
     within = "sum(size) over (partition by source_no, cell order by place, identity) - size"
     return dealt.join(cell_starts, ["source_no", "cell"]).withColumn(

@@ -67,7 +67,8 @@ class SemiMarkovCrf(NamedTuple):
         for lattice, truth in list(batches) * epochs:
             by_segment, by_move = model.gradients(lattice, truth)
             used, places = np.unique(lattice.entity_features, return_inverse=True)
-            by_cell = by_segment[lattice.is_entity, 1:].T.repeat(lattice.entity_features.shape[1], 1)
+            by_entity = by_segment[lattice.is_entity, 1:].T
+            by_cell = by_entity.repeat(lattice.entity_features.shape[1], axis=1)
             by_weight = np.stack([np.bincount(places.ravel(), row) for row in by_cell], axis=1)
             weight_squares[used] += by_weight**2
             move_squares += by_move**2
@@ -140,5 +141,14 @@ class SemiMarkovCrf(NamedTuple):
             firsts = np.flatnonzero(np.diff(far[step], prepend=-1))
             reached = far[step[firsts]]
             arriving[reached] = combine.reduceat(leaving[near[step]] + scores[step], firsts)
-            leaving[reached] = combine.reduce(arriving[reached, :, None] + moves, axis=1)
+            leaving[reached] = _move_on(arriving[reached], moves, combine)
         return _Sweep(arriving, leaving, steps)
+
+
+def _move_on(arriving: np.ndarray, moves: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    """Combine all labels before a boundary for each label after it. A sum is a matrix product."""
+    if combine is np.maximum:
+        return (arriving.T[:, :, None] + moves[:, None, :]).max(axis=0)
+    peaks = np.nan_to_num(arriving.max(axis=1, keepdims=True), neginf=0)
+    with np.errstate(divide="ignore"):
+        return peaks + np.log(np.exp(arriving - peaks) @ np.exp(moves))

@@ -58,10 +58,16 @@ HARMLESS_FORMS = (
     ("#|##|###|####|#####|######|#.#|#.#.#|##%|$#,###.##|##:##|19##-20##|(20##)", "|{reference}"),
     ("########|#########|##########|############|#############|###-####|### ### ###", "|of"),
     ("###.###.###.###|## ## ## ##|# # # # # #|######################|+#|+## ##", ""),
-    ("################|###-###-####|###-#-##-######-#", "{reference}|{Reference} number|{Reference}:"),
+    (
+        "################|###-###-####|###-#-##-######-#",
+        "{reference}|{Reference} number|{Reference}:",
+    ),
     ("{Word}|{Word} {Word}|{Word} {Word} {Word}|{Word} {Word}, {Word} #.#", "|the|in|by|under the"),
     ("{WORD} {Word}|{WORD} {WORD}-{WORD} #.#|{WORD} {Word} {Word}, {reference} #", "|the"),
-    ('{hex}|{word} = "{hex}"|{word}_{word}={hex}|{word}.{domain}|www.{word}.{domain}|@{word}', "|at"),
+    (
+        '{hex}|{word} = "{hex}"|{word}_{word}={hex}|{word}.{domain}|www.{word}.{domain}|@{word}',
+        "|at",
+    ),
     ("{Given}|{Month}|{street}|{Word} {Street}|at {word}|dot|{count} {word}|{count} {Word}", ""),
     ("{word}|{word} {word}|the {Word}|{count}", "{naming}|{calling}|{birth}|{paying}|{insurance}"),
 )
@@ -76,7 +82,8 @@ def labelled_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, list[Sp
     for _ in range(count):
         text, spans = _filler(chance, 0).capitalize(), []
         forms = [chance.choice(ENTITY_FORMS), (None, *chance.choice(HARMLESS_FORMS))]
-        for place, (kind, values, leads) in enumerate(chance.sample(forms, chance.choice((1, 2, 2)))):
+        used = chance.sample(forms, chance.choice((1, 2, 2)))
+        for place, (kind, values, leads) in enumerate(used):
             parts = (text, _filler(chance, 2) if place else "", _fill(leads, chance))
             text = "".join(f"{part} " for part in parts if part)
             value = _fill(values, chance)

@@ -33,7 +33,9 @@ PARTS = {
         "miguel javier maría lucía mohammed ahmed fatima aisha priya rajesh olga dmitri yuki"
     ),
     "street": "street road avenue ave lane drive boulevard blvd court rue calle avenida straße",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "at": "at",
     "dot": "dot",
     "domain": "com org net edu gov",

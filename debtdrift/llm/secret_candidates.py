@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Set
 from itertools import pairwise, product
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 
 # Deliberately loose. The group is the candidate, and where two overlap the earlier rule wins.
 RULES = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s([A-Za-z0-9+/=\s]{39,}[A-Za-z0-9+/=])",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s([\w+/=\s]{39,}[\w+/=])",
     "vendor_token": (
         r"\b((?:A[KS]IA|AIza|gh[pousr]_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|eyJ)[\w.-]{15,}\w)"
     ),
@@ -39,7 +40,8 @@ _PATTERNS = {name: re.compile(pattern, re.ASCII) for name, pattern in RULES.item
 _NEARBY_SETS = [frozenset(words.split()) for words in NEARBY_WORDS]
 _PATH_SETS = [frozenset(words.split()) for words in PATH_WORDS]
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CLASSES = "aA9-"
+_CLASSES = {"a": ascii_lowercase, "A": ascii_uppercase, "9": digits, "-": punctuation}
+_CLASS_OF = {character: name for name, members in _CLASSES.items() for character in members}
 _CONTEXT_CHARACTERS, _CONTEXT_WORDS = 80, 4
 _WORD_BUCKETS = 16
 _DICTIONARY_WORD_LENGTHS = range(14, 3, -1)
@@ -66,7 +68,7 @@ def describe(text: str, start: int, end: int, path: str, dictionary: Set[str]) -
     line_before = text[max(start - _CONTEXT_CHARACTERS, 0) : start].rpartition("\n")[2]
     line_after = text[end : end + _CONTEXT_CHARACTERS].partition("\n")[0]
     before, after = _words(line_before)[-_CONTEXT_WORDS:], _words(line_after)[:_CONTEXT_WORDS]
-    return [
+    features = [
         *_character_features(value),
         dictionary_coverage(value, dictionary),
         bool(_PATTERNS["vendor_token"].match(value)),
@@ -76,6 +78,7 @@ def describe(text: str, start: int, end: int, path: str, dictionary: Set[str]) -
         *(n for words in (before[-1:], before, after) for n in _listed(words, _NEARBY_SETS)),
         *_hashed(before[-2:]),
     ]
+    return list(map(float, features))
 
 
 def dictionary_coverage(value: str, dictionary: Set[str]) -> float:
@@ -94,7 +97,7 @@ def dictionary_coverage(value: str, dictionary: Set[str]) -> float:
 def _character_features(value: str) -> list[float]:
     """Length, entropy, the shares of each class and change of class, and of repeats and runs."""
     size = len(value)
-    classes = ["9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else "-" for c in value]
+    classes = [_CLASS_OF.get(character, "-") for character in value]
     transitions = Counter(pairwise(classes))
     steps = Counter(ord(second) - ord(first) for first, second in pairwise(value))
     return [

@@ -48,7 +48,7 @@ def fit_secret_filter(
     def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.drop_columns("label").to_pylist()
-            features = [list(map(float, describe(**row, dictionary=dictionary))) for row in rows]
+            features = [describe(**row, dictionary=dictionary) for row in rows]
             yield pa.record_batch({"label": batch["label"], "features": features})
 
     usable = findings.selectExpr(
@@ -88,7 +88,7 @@ def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, threshold: float
                     "end": end,
                     "rule": rule,
                     "hint": text[start : start + min((end - start) // 4, 4)],
-                    "features": list(map(float, describe(text, start, end, paths[row], dictionary))),
+                    "features": describe(text, start, end, paths[row], dictionary),
                 }
                 for row, text, rule, start, end in find_candidates(batch["text"])
             ]
@@ -96,7 +96,7 @@ def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, threshold: float
 
     candidates, score = id_and_text(docs, _PATH).mapInArrow(propose, _CANDIDATES), F.lit(1.0)
     if forest:
-        candidates = forest.transform(candidates.withColumn("features", array_to_vector("features")))
-        score = vector_to_array("probability")[1]
+        described = candidates.withColumn("features", array_to_vector("features"))
+        candidates, score = forest.transform(described), vector_to_array("probability")[1]
     scored = candidates.select("doc_id", "start", "end", "rule", "hint", score.alias("score"))
     return scored.withColumn("is_secret", F.col("score") >= threshold)

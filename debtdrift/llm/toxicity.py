@@ -200,7 +200,8 @@ def _training_cells(texts: list[str], pairs: list[tuple[str, str]]) -> tuple[_Ce
     rows = np.append(np.arange(len(texts)), len(texts) + np.arange(len(pairs)).repeat(2))
     signs = np.append(np.ones(len(texts)), np.tile([1, -1], len(pairs)))
     shape = (len(texts) + len(pairs), len(vocabulary))
-    return _Cells(rows[cells.rows], cells.words, cells.values * signs[cells.rows], shape), vocabulary
+    signed = cells.values * signs[cells.rows]
+    return _Cells(rows[cells.rows], cells.words, signed, shape), vocabulary
 
 
 def _fit(

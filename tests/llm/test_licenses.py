@@ -23,7 +23,8 @@ def best_containment(template: Template, text: str, stretch: float) -> float:
 
 def test_each_standard_notice_is_told_from_its_relatives():
     index = TemplateIndex(STANDARD_TEMPLATES, 0.8, 1e-6)
-    texts = [f"{prose(n, n)} {t.text.upper()} {prose(9, n)}" for n, t in enumerate(STANDARD_TEMPLATES)]
+    notices = [template.text.upper() for template in STANDARD_TEMPLATES]
+    texts = [f"{prose(n, n)} {notice} {prose(9, n)}" for n, notice in enumerate(notices)]
     for n, matches in enumerate(index.matches(pa.array(texts))):
         found = [(match.license, match.first_word, match.containment) for match in matches]
         assert found == [(STANDARD_TEMPLATES[n].license, n, 1.0)]
@@ -59,7 +60,7 @@ def test_scattered_shingles_are_no_notice():
 
 def test_odd_rows(spark):
     long = f"All rights\n * reserved {prose(300_000, 0)} “Released under the MIT License”"
-    rows = [(1, None), (2, ""), (None, "CC BY 4.0"), (4, "all rights"), (4, "all rights"), (5, long)]
+    rows = [(1, None), (2, ""), (None, "CC BY 4.0"), *[(4, "all rights")] * 2, (5, long)]
     assert [row[:2] for row in scan_licenses(documents(spark, rows)).collect()] == [
         (1, []),
         (2, []),

@@ -15,7 +15,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(n, text, None, f"s{n % 2}" if n else None, text and len(text) or None) for n, text in texts]
+    rows = [
+        (n, text, None, f"s{n % 2}" if n else None, len(text or "") or None) for n, text in texts
+    ]
     table(spark, rows, DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
     table(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
     return str(folder)
@@ -52,7 +54,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [corpus_pipeline.run, queries.personal_data, queries.source_mix, queries.toxicity_scores]
+    "query",
+    [corpus_pipeline.run, queries.personal_data, queries.source_mix, queries.toxicity_scores],
 )
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

@@ -64,7 +64,8 @@ def test_a_bounded_sample_is_enough(biased, bound):
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, biased, labels):
     docs, _ = biased
-    assert drop_toxic(docs, fit_toxicity(docs, table(spark, labels, LABELS))).count() == docs.count()
+    model = fit_toxicity(docs, table(spark, labels, LABELS))
+    assert drop_toxic(docs, model).count() == docs.count()
 
 
 def test_texts_without_words_teach_only_the_base_rate(spark):

@@ -50,8 +50,9 @@ def test_hosts_inherit_the_standing_of_their_domain_until_they_have_their_own(
 ):
     if is_split_up:
         request.getfixturevalue("split_up")
-    outcomes = [(None, True), ("http://new.fine0.test/", None), *[("http://a.fine1.test/", True)] * 99]
-    for n in range(8):
+    outcomes = [(None, True), ("http://new.fine0.test/", None)]
+    outcomes += [("http://a.fine1.test/", True)] * 99
+    for n in range(40):
         outcomes += outcomes_of(f"h{n}.spam.test", 17 + n % 3, 20)
         for domain in range(6):
             outcomes += outcomes_of(f"h{n}.fine{domain}.test", n % 3, 20)
