@@ -1,4 +1,4 @@
-"""Signs of trouble that the score does not show: thin headroom, late reports, restated risk."""
+"""Signs of trouble that the score does not show: late reports and restated risk."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,36 +15,6 @@ ANNUAL_DEADLINE_DAYS = 90
 QUARTERLY_DEADLINE_DAYS = 45
 
 
-def covenant_headroom(
-    trends: DataFrame, bounds: tuple[float, float] = ratios.RISK_BOUNDS["High"]
-) -> DataFrame:
-    """Each company's distance from a leverage ceiling and a coverage floor.
-
-    ``ebitda_cushion`` is the share by which EBITDA may fall before the ``binding_ratio`` reaches
-    its bound; it is negative beyond it. ``years_to_breach`` extends both trends in a straight
-    line: 0 at or beyond a bound, and null if neither trend heads for one.
-    """
-    ceiling, floor = (f"{float(bound)}D" for bound in bounds)
-    by_leverage = f"1 - latest_debt_to_ebitda / {ceiling}"
-    by_coverage = f"1 - {floor} / latest_interest_coverage"
-    years = [
-        f"if({speed} > 0, ({gap}) / {speed}, null)"
-        for gap, speed in (
-            (f"{ceiling} - latest_debt_to_ebitda", "leverage_slope_per_yr"),
-            (f"latest_interest_coverage - {floor}", "-coverage_slope_per_yr"),
-        )
-    ]
-    cushion = f"least({by_leverage}, {by_coverage})"
-    return trends.selectExpr(
-        "cik",
-        "ticker",
-        "latest_period",
-        f"if({by_leverage} <= {by_coverage}, 'leverage', 'coverage') as binding_ratio",
-        f"{cushion} as ebitda_cushion",
-        f"if({cushion} <= 0, 0D, least({', '.join(years)})) as years_to_breach",
-    )
-
-
 def late_filings(filings: DataFrame) -> DataFrame:
     """The periods whose first report missed its deadline; ``streak`` counts misses in a row.
 

@@ -17,13 +17,13 @@ CHAINED_MEASURES = (
 )
 MEASURES = (*CHAINED_MEASURES, "impairment", "gain_on_sale")
 
-# The EBITDA formulas by label, best first: the earnings before interest that each starts from,
+# The EBITDA formulas by label, best first: the measures that add up to earnings before interest,
 # and whether gains on property sales are taken out of them.
 EBITDA_FORMULAS = {
-    "operating_income+da": ("operating_income", False),
-    "pretax+interest+da": ("pretax_income + interest_expense", True),
-    "net_income+tax+interest+da": ("net_income + income_tax + interest_expense", True),
-    "net_income+interest+da (tax=0)": ("net_income + interest_expense", True),
+    "operating_income+da": (["operating_income"], False),
+    "pretax+interest+da": (["pretax_income", "interest_expense"], True),
+    "net_income+tax+interest+da": (["net_income", "income_tax", "interest_expense"], True),
+    "net_income+interest+da (tax=0)": (["net_income", "interest_expense"], True),
 }
 
 
@@ -81,6 +81,6 @@ def _ebitda_amounts(adjusted: bool) -> dict[str, str]:
     non_cash = "depreciation_amortization" + (" + impairment" if adjusted else "")
     gains = " - coalesce(gain_on_sale, 0D)" if adjusted else ""
     return {
-        label: f"{earnings} + ({non_cash}){gains if removes_gains else ''}"
+        label: f"{' + '.join(earnings)} + ({non_cash}){gains if removes_gains else ''}"
         for label, (earnings, removes_gains) in EBITDA_FORMULAS.items()
     }

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.functions.keys import pipe_key
@@ -30,15 +30,27 @@ def quarterly_panel(values: DataFrame, rules: ConceptRules, scope: Sequence[str]
     over all balance dates before those without total assets are dropped. Missing quarters are
     not filled in.
     """
+    return reporting_dates(balance_dates(values, rules, scope)).selectExpr(*scope, *PANEL_COLUMNS)
+
+
+def balance_dates(
+    values: DataFrame, rules: ConceptRules, scope: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """Balances, income measures and ``more`` aggregates, for each date that has any balance."""
     is_flow = rules.numbers(rules.concepts(kind="flow"))
     wide = values.groupBy(*scope, "cik", "period_end").agg(
         F.expr(f"not bool_and({is_flow}) as has_balances"),
         F.expr(f"bool_or({is_flow}) as has_flows"),
         *debt.balance_aggregates(rules),
         *income.measure_aggregates(rules),
+        *more,
     )
-    sheets = debt.carry_forward(wide.where("has_balances"), scope)
-    derived = debt.debt_at_reporting_dates(sheets).withColumns(
+    return debt.carry_forward(wide.where("has_balances"), scope)
+
+
+def reporting_dates(sheets: DataFrame) -> DataFrame:
+    """The `balance_dates` that have total assets, with their debt and EBITDA."""
+    return debt.debt_at_reporting_dates(sheets).withColumns(
         {
             "quarter_id": pipe_key("cik", "period_end"),
             "impairment": F.expr("if(has_flows, impairment, null)"),
@@ -46,7 +58,6 @@ def quarterly_panel(values: DataFrame, rules: ConceptRules, scope: Sequence[str]
             "ebitda_method": income.ebitda_method(),
         }
     )
-    return derived.selectExpr(*scope, *PANEL_COLUMNS)
 
 
 def panel_of_stored(balances: DataFrame, flows: DataFrame, rules: ConceptRules) -> DataFrame:

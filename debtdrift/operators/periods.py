@@ -24,6 +24,8 @@ DERIVATIONS = ("direct", "ytd_diff")
 SERIES = ("cik", "concept")
 
 _DISTANCE = f"if(months = 3, abs(duration_days - {USUAL_QUARTER_DAYS}), {DERIVED_DISTANCE})"
+# One number rather than a struct keeps the choice among candidates in a hash aggregate.
+_PREFERENCE = f"ifnull({_DISTANCE} * 1000 + duration_days, 0)"
 
 
 def lasts_months(days: str, months: int) -> str:
@@ -96,19 +98,13 @@ def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str]
     start. ``derivation`` is null for balances. This holds the only shuffle by company; panel,
     ratios and trends all reuse its partitioning.
     """
-    usable = (is_balance(rules) & F.expr("val >= 0")) | (is_flow(rules) & F.expr("months > 0"))
-    # Stated on its own, the list of concepts reaches the Parquet scan.
-    listed = facts.where(F.col("concept").isin(list(rules.measures())))
-    periods = rules.numbered(classify_durations(listed).where(usable)).repartition("cik")
     series = [*scope, "cik", "concept_no"]
-    # One number rather than a struct keeps the choice in a hash aggregate.
-    preference = f"ifnull({_DISTANCE} * 1000 + duration_days, 0)"
     return (
-        ytd_differences(periods, series)
+        ytd_differences(_usable_by_company(facts, rules), series)
         .where("yields_quarter or months is null")
         .groupBy(*series, "period_end")
         .agg(
-            F.expr(f"min_by(quarter_val, {preference}) as val"),
+            F.expr(f"min_by(quarter_val, {_PREFERENCE}) as val"),
             F.expr(
                 "case when min(months) = 3 then 'direct' when min(months) > 3 then 'ytd_diff' end"
                 " as derivation"
@@ -117,6 +113,26 @@ def quarterly_values(facts: DataFrame, rules: ConceptRules, scope: Sequence[str]
     )
 
 
+def traced_values(facts: DataFrame, rules: ConceptRules) -> DataFrame:
+    """The values of `quarterly_values`, each with the one or two staged facts that it is made of.
+
+    ``terms`` lists them as a ``fact`` and its ``weight``, which is -1 for a subtracted total.
+    """
+    series = ["cik", "concept_no"]
+    fact = "struct(concept_no, period_start, period_end, val, accn, filed)"
+    subtracted = f"max_by({fact}, period_end) over ({_shorter_totals(series)}) as subtracted"
+    both = f"array(struct({fact} as fact, 1L as weight), struct(subtracted as fact, -1L as weight))"
+    traced = f"struct(quarter_val as val, slice({both}, 1, if(months > 3, 2, 1)) as terms)"
+    return (
+        ytd_differences(_usable_by_company(facts, rules), series)
+        .selectExpr("*", subtracted)
+        .where("yields_quarter or months is null")
+        .groupBy(*series, "period_end")
+        .agg(F.expr(f"min_by({traced}, {_PREFERENCE}) as chosen"))
+        .select(*series, "period_end", "chosen.*")
+    )
+
+
 def quarterly_flows(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     """One value per company, flow concept and quarter, with how it was derived."""
     concept = F.element_at(F.lit(rules.concepts()), F.col("concept_no")).alias("concept")
@@ -124,6 +140,13 @@ def quarterly_flows(facts: DataFrame, rules: ConceptRules) -> DataFrame:
     return flows.select("cik", concept, "period_end", "val", "derivation")
 
 
+def _usable_by_company(facts: DataFrame, rules: ConceptRules) -> DataFrame:
+    usable = (is_balance(rules) & F.expr("val >= 0")) | (is_flow(rules) & F.expr("months > 0"))
+    # Stated on its own, the list of concepts reaches the Parquet scan.
+    listed = facts.where(F.col("concept").isin(list(rules.measures())))
+    return rules.numbered(classify_durations(listed).where(usable)).repartition("cik")
+
+
 def _shorter_totals(series: Sequence[str]) -> str:
     """The window of periods that share a row's start and are three months shorter."""
     same_start = ", ".join([*series, "period_start"])

@@ -47,6 +47,7 @@ FRESHNESS_COLUMNS = (
     "days_behind_filings",
 )
 _RATIOS = {"leverage": "debt_to_ebitda", "coverage": "interest_coverage"}
+_YEARS = f"datediff(trend_date, date'2000-01-01') / {DAYS_PER_YEAR}D"
 
 
 def recent_usable_quarters(
@@ -64,9 +65,8 @@ def recent_usable_quarters(
 
 def trend_slopes() -> list[Column]:
     """Aggregates for the least-squares slope per year of both ratios over the trend dates."""
-    years = f"datediff(trend_date, date'2000-01-01') / {DAYS_PER_YEAR}D"
     return [
-        F.expr(f"regr_slope({ratio}, {years}) as {name}_slope_per_yr")
+        F.expr(f"regr_slope({ratio}, {_YEARS}) as {name}_slope_per_yr")
         for name, ratio in _RATIOS.items()
     ]
 
@@ -105,6 +105,20 @@ def summarize_companies(
     return summaries.selectExpr("*", f"{drifting} as drifting_toward_stress")
 
 
+def with_earlier_drift(ratios: DataFrame) -> DataFrame:
+    """Add ``was_drifting``: the drift flag that the company's rows before this one gave."""
+    recent = f"{company_timeline(['is_usable'])} desc"
+    recent += f" rows between current row and {TREND_QUARTERS - 1} following"
+    leverage, coverage = (f"regr_slope({r}, {_YEARS}) over ({recent})" for r in _RATIOS.values())
+    drifts = f"if(is_usable, ({leverage} > 0 and {coverage} < 0) is true, null) as drifts"
+    latest = f"lag(drifts) ignore nulls over ({company_timeline()})"
+    return (
+        ratios.selectExpr("*", f"{HAS_BOTH_RATIOS} as is_usable", "period_end as trend_date")
+        .selectExpr("*", drifts)
+        .selectExpr(*ratios.columns, f"ifnull({latest}, false) as was_drifting")
+    )
+
+
 def company_trends(summaries: DataFrame) -> DataFrame:
     """Slopes and end points of the companies that have a usable quarter."""
     return summaries.where(HAS_TREND).selectExpr(*TREND_COLUMNS, "drifting_toward_stress")

@@ -10,10 +10,12 @@ from debtdrift.analysis import (
     backfill,
     chains,
     concepts,
+    covenants,
     diagnostics,
     early_signs,
     families,
     history,
+    lineage,
     market_index,
     peers,
     quantiles,
@@ -142,8 +144,21 @@ def market_leverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covenant_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much worse each company can get before it is high risk, and how soon its trend would."""
-    return early_signs.covenant_headroom(Models.open(spark, data_dir).company_trends)
+    """How much worse each company can get before it breaks a bound, and how soon it would."""
+    models = Models.open(spark, data_dir)
+    return covenants.covenant_headroom(models.company_trends, models.source.read("covenants"))
+
+
+def covenant_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in breach of a covenant: its length, depth and end, and whether drift warned."""
+    models = Models.open(spark, data_dir)
+    return covenants.covenant_breaches(models.credit_ratios, models.source.read("covenants"))
+
+
+def ratio_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filed facts behind each debt, trailing EBITDA and trailing interest, with their signs."""
+    models = Models.open(spark, data_dir)
+    return lineage.ratio_lineage(models.stage_facts, models.stage_companies, models.rules)
 
 
 def late_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,11 +112,11 @@ class ConceptRules:
             if kind in (None, rule.kind) and measure in (None, rule.measure_name)
         ]
 
-    def numbers(self, concepts: Iterable[str]) -> str:
-        """SQL for whether ``concept_no`` stands for one of the concepts; see `numbered`."""
+    def numbers(self, concepts: Iterable[str], column: str = "concept_no") -> str:
+        """SQL for whether the column stands for one of the concepts; see `numbered`."""
         listed = self.concepts()
         places = [str(listed.index(concept) + 1) for concept in concepts if concept in listed]
-        return f"concept_no in ({', '.join(places)})" if places else "false"
+        return f"{column} in ({', '.join(places)})" if places else "false"
 
     def numbered(self, facts: DataFrame) -> DataFrame:
         """Replace ``concept`` by ``concept_no``, its place in `concepts` from 1.

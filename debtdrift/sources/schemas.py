@@ -23,6 +23,10 @@ TABLE_SCHEMAS = {
     "submission_docs": _DOCUMENT,
     "basket": "ticker string, subsector string, display_name string",
     "concept_rules": "concept string, kind string, measure_name string, tag_order int",
+    "covenants": (
+        "covenant_id bigint, cik bigint, valid_from string, valid_to string, "
+        "max_leverage double, min_coverage double"
+    ),
     "report_filters": (
         "filter_id bigint, sector string, data_status string, trend string, min_score string"
     ),

@@ -81,6 +81,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number, sent in enumerate(SELECTIONS)
         ],
         **_documents(companies, facts + new_facts, filings + new_filings, chance),
+        "covenants": [
+            _covenant(number, cik, chance)
+            for number, cik in enumerate([*ciks[3:], *TWIN_CIKS, *FLAT_CIKS] * 3 + [HOT_CIK] * 40)
+        ],
     }
 
 
@@ -133,6 +137,20 @@ def _filing(cik: int, number: int, chance: random.Random) -> dict:
     return rows.filing(cik, f"{cik}-{number}", dates[0], form, dates[1])
 
 
+def _covenant(number: int, cik: int, chance: random.Random) -> dict:
+    first = chance.randint(-2, 12)
+    dates = [str(rows.quarter(n)[1]) for n in (first, first + chance.randint(-1, 12))]
+    if chance.random() < 0.3:
+        dates[chance.randrange(2)] = chance.choice((*BAD_DATES, *[None] * 8))
+    return {
+        "covenant_id": number,
+        "cik": cik,
+        **dict(zip(("valid_from", "valid_to"), dates)),
+        "max_leverage": chance.choice((None, 0.0, -1.0, 1.0, 1.2, 5.0, 7.0, 10.0)),
+        "min_coverage": chance.choice((None, 0.0, 3.0, 4.0, 5.0)),
+    }
+
+
 def _deliveries(extracted: list[dict], chance: random.Random) -> list[dict]:
     corrected = [{**row, "form": "10-K"} for row in chance.sample(extracted, 15)]
     loads = [

@@ -32,7 +32,15 @@ def test_on_awkward_tables(awkward_runs, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["source_load", "stage_facts", "quarterly_panel", "stress_ranking", "filtered_ranking"],
+    [
+        "source_load",
+        "stage_facts",
+        "quarterly_panel",
+        "stress_ranking",
+        "filtered_ranking",
+        "covenant_breaches",
+        "ratio_lineage",
+    ],
 )
 def test_on_sample_tables(spark, data_root, name):
     assert rows_matching_statement(spark, name, data_root / "sf0.01") > 0
@@ -41,6 +49,7 @@ def test_on_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "covenant_breaches",
         "filtered_ranking",
         "incremental_ratio_refresh",
         "load_facts",
@@ -66,6 +75,7 @@ def test_session_settings_do_not_matter(spark, awkward, name):
     ("name", "row_count"),
     [
         ("company_subset", 0),
+        ("covenant_breaches", 0),
         ("filer_groups", 0),
         ("freshness_summary", 1),
         ("quality_report", 31),
