@@ -12,6 +12,7 @@ the toxic class, the less its weight is shrunk, so that a few examples suffice t
 import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from debtdrift.llm.inputs import id_and_text
 from debtdrift.llm.optimize import minimize
 from debtdrift.llm.words import split_words, text_slices
+from debtdrift.sources.schemas import column_names
 from debtdrift.sources.scratch import working_table
 
 # Single words that may stand in for each other. Each line starts with one that names no group.
@@ -49,6 +51,8 @@ _LEANING_PRIOR = 10
 _LEAST_LEANING = 0.25
 _SWAPS_PER_SENTENCE = 3
 _FITTING_STEPS = 200
+# ``pair`` is 0 for a document itself, and from 1 for its sentences less their counterfactuals.
+_DESIGN = "doc_id long, pair long, term int, value double"
 
 
 class ToxicityModel(NamedTuple):
@@ -59,10 +63,9 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        cells, vocabulary = _word_cells(texts)
-        places = pc.index_in(_terms_of(vocabulary), self.terms).fill_null(-1).to_numpy()
-        by_term = np.append(self.weights, 0)[places].reshape(len(STEM_LENGTHS) + 1, -1)
-        return _sigmoid(cells.times(by_term.sum(axis=0)) + self.intercept)
+        rows, terms, values = _term_cells(texts, self.terms)
+        logits = np.bincount(rows, values * self.weights[terms], len(texts)) + self.intercept
+        return _sigmoid(logits)
 
 
 def fit_toxicity(
@@ -79,20 +82,28 @@ def fit_toxicity(
 
     The model is fitted on a sample: at most ``rows_per_class`` documents per label, chosen by a
     hash of their id, less the longest if together they exceed ``max_bytes``. The classes are then
-    weighted back to their true shares. Null labels and ids are ignored, and a document labelled
-    both ways is toxic. Unless both classes occur there is nothing to learn, and all scores are 0.
+    weighted back to their true shares. Tasks count and extract the terms; no text is collected.
+
+    Null labels and ids are ignored, a document labelled both ways is toxic, and of rows that share
+    an id the first text in order counts. Unless both classes occur, all scores are 0.
     """
-    sample, class_sizes = _training_sample(docs, labels, rows_per_class, max_bytes)
-    is_toxic = sample["is_toxic"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-    toxic_share = class_sizes[True] / sum(class_sizes.values())
-    row_weights = np.where(
-        is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean())
+    known = (
+        labels.where("doc_id is not null and toxic is not null")
+        .groupBy("doc_id")
+        .agg(F.expr("max(boolean(toxic)) as is_toxic"))
     )
-    texts = sample["text"].to_pylist()
-    cells, vocabulary = _training_cells(texts, list(counterfactual_pairs(texts, identity_terms)))
-    return _fit(cells, vocabulary, is_toxic, row_weights, counterfactual_weight, ridge)
+    sample = _training_sample(docs, known, rows_per_class, max_bytes)
+    labelled = sample.select("doc_id", "is_toxic").toArrow().sort_by("doc_id")
+    if len(labelled["is_toxic"].unique()) < 2:
+        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
+
+    terms = _telling_terms(sample)
+    vocabulary, scales = terms["term"].combine_chunks(), terms["leaning"].to_numpy() ** 2
+    extract = partial(_design_cells, terms=vocabulary, identity_terms=identity_terms)
+    design = sample.mapInArrow(extract, _DESIGN).toArrow()
+    toxic_share = known.selectExpr("avg(int(is_toxic))").first()[0]
+    weights, intercept = _fit(design, labelled, scales, toxic_share, counterfactual_weight, ridge)
+    return ToxicityModel(vocabulary, weights, intercept)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
@@ -114,9 +125,9 @@ def drop_toxic(
 
 
 def counterfactual_pairs(
-    texts: Iterable[str], identity_terms: Sequence[Sequence[str]]
-) -> Iterator[tuple[str, str]]:
-    """Each sentence that has identity terms, beside copies in which others take their places."""
+    texts: pa.Array, identity_terms: Sequence[Sequence[str]]
+) -> Iterator[tuple[int, str, str]]:
+    """Each sentence that has identity terms: its row, itself, and a copy that has others."""
     stand_ins = {}
     for group in identity_terms:
         for term in group[1:]:
@@ -124,38 +135,26 @@ def counterfactual_pairs(
     if not stand_ins:
         return
     mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, stand_ins))})\b")
-    sentences = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts)), r"[.!?\n]+").flatten()
-    chance = random.Random(0)
-    for sentence in sentences.filter(pc.match_substring_regex(sentences, mention.pattern)).tolist():
+    by_text = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?\n]+")
+    rows, sentences = pc.list_parent_indices(by_text), by_text.flatten()
+    for place in np.flatnonzero(pc.match_substring_regex(sentences, mention.pattern)):
+        sentence = sentences[place].as_py()
+        chance = random.Random(sentence)
         for _ in range(_SWAPS_PER_SENTENCE):
-            yield sentence, mention.sub(lambda term: chance.choice(stand_ins[term[0]]), sentence)
-
-
-class _Cells(NamedTuple):
-    """A sparse matrix with a column for each word of a vocabulary."""
+            swapped = mention.sub(lambda term: chance.choice(stand_ins[term[0]]), sentence)
+            yield rows[place].as_py(), sentence, swapped
 
-    rows: np.ndarray
-    words: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
 
-    def times(self, by_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * by_word[self.words], self.shape[0])
+def _word_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Row, word and value of each distinct word of each text, and the vocabulary.
 
-    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.words, self.values * by_row[self.rows], self.shape[1])
-
-    def where(self, keep: np.ndarray) -> "_Cells":
-        return _Cells(self.rows[keep], self.words[keep], self.values[keep], self.shape)
-
-
-def _word_cells(texts: pa.Array) -> tuple[_Cells, pa.Array]:
-    """The root of each word's share of its text, so that long and short texts score alike."""
+    The value is the root of the word's share of its text, so long and short texts score alike.
+    """
     words, vocabulary = split_words(texts, keep_signs=False)
     cells, counts = np.unique(words.owners() << 32 | words.values, return_counts=True)
     rows = cells >> 32
     values = np.sqrt(counts / (words.sizes[rows] + _LENGTH_DAMPING))
-    return _Cells(rows, cells & 0xFFFFFFFF, values, (len(texts), len(vocabulary))), vocabulary
+    return rows, cells & 0xFFFFFFFF, values, vocabulary
 
 
 def _terms_of(vocabulary: pa.Array) -> pa.Array:
@@ -168,14 +167,18 @@ def _terms_of(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, *stems])
 
 
+def _term_cells(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in ``terms`` and value, for each word of a text and each such term of it."""
+    rows, words, values, vocabulary = _word_cells(texts)
+    places = pc.index_in(_terms_of(vocabulary), terms).fill_null(-1).to_numpy()
+    places = places.reshape(len(STEM_LENGTHS) + 1, -1)[:, words]
+    forms, cells = np.nonzero(places >= 0)
+    return rows[cells], places[forms, cells], values[cells]
+
+
 def _training_sample(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int, max_bytes: int
-) -> tuple[pa.Table, dict[bool, int]]:
-    known = (
-        labels.where("doc_id is not null and toxic is not null")
-        .groupBy("doc_id")
-        .agg(F.expr("max(boolean(toxic)) as is_toxic"))
-    )
+    docs: DataFrame, known: DataFrame, rows_per_class: int, max_bytes: int
+) -> DataFrame:
     clean, toxic = (
         known.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class)
         for side in ("not is_toxic", "is_toxic")
@@ -189,70 +192,86 @@ def _training_sample(
     )
     sizes = np.sort(sample.select("bytes").toArrow()["bytes"].to_numpy())
     too_long = sizes[np.cumsum(sizes) > max_bytes]
-    if len(too_long):
-        sample = sample.where(f"bytes < {too_long[0]}")
-    return sample.toArrow().sort_by("doc_id"), dict(known.groupBy("is_toxic").count().collect())
+    return sample.where(f"bytes < {too_long[0]}") if len(too_long) else sample
 
 
-def _training_cells(texts: list[str], pairs: list[tuple[str, str]]) -> tuple[_Cells, pa.Array]:
-    """A row for each text, then one for each pair: its sentence less its counterfactual."""
-    cells, vocabulary = _word_cells(pa.array([*texts, *(side for pair in pairs for side in pair)]))
-    rows = np.append(np.arange(len(texts)), len(texts) + np.arange(len(pairs)).repeat(2))
-    signs = np.append(np.ones(len(texts)), np.tile([1, -1], len(pairs)))
-    shape = (len(texts) + len(pairs), len(vocabulary))
-    signed = cells.values * signs[cells.rows]
-    return _Cells(rows[cells.rows], cells.words, signed, shape), vocabulary
+def _telling_terms(sample: DataFrame) -> pa.Table:
+    """The terms with the greatest ``leaning``: how much more often toxic texts have them."""
+    counts = working_table(
+        sample.mapInArrow(_count_terms, "term string, toxic double, clean double")
+        .groupBy("term")
+        .agg(F.expr("sum(toxic) as toxic"), F.expr("sum(clean) as clean"))
+    )
+    share = counts.selectExpr("nvl((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)").first()[0]
+    toxic, clean = F.col("toxic") / share, F.col("clean") / (1 - share)
+    leaning = F.log((toxic + _LEANING_PRIOR) / (clean + _LEANING_PRIOR))
+    telling = counts.where(leaning > _LEAST_LEANING).select("term", leaning.alias("leaning"))
+    return telling.orderBy(F.desc("leaning"), "term").limit(MAX_TERMS).toArrow()
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        rows, words, _, vocabulary = _word_cells(batch["text"])
+        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[rows]
+        terms = _terms_of(vocabulary).dictionary_encode()
+        counts = {"term": terms.dictionary}
+        for name, side in (("toxic", is_toxic), ("clean", ~is_toxic)):
+            by_word = np.resize(np.bincount(words[side], minlength=len(vocabulary)), len(terms))
+            counts[name] = np.bincount(terms.indices, by_word).astype(float)
+        yield pa.record_batch(counts)
+
+
+def _design_cells(
+    batches: Iterable[pa.RecordBatch], terms: pa.Array, identity_terms: Sequence[Sequence[str]]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        pairs = list(counterfactual_pairs(batch["text"], identity_terms))
+        owners = np.array([pair[0] for pair in pairs], np.int64)
+        numbers = np.arange(len(pairs)) - np.searchsorted(owners, owners) + 1
+        sentences, swapped = (pa.array([pair[n] for pair in pairs], pa.string()) for n in (1, 2))
+        ids = batch["doc_id"].to_numpy()
+        for texts, doc_ids, pair, sign in (
+            (batch["text"], ids, np.zeros_like(ids), 1),
+            (sentences, ids[owners], numbers, 1),
+            (swapped, ids[owners], numbers, -1),
+        ):
+            rows, places, values = _term_cells(texts, terms)
+            cells = [doc_ids[rows], pair[rows], places, sign * values]
+            yield pa.record_batch(cells, names=column_names(_DESIGN))
 
 
 def _fit(
-    cells: _Cells,
-    vocabulary: pa.Array,
-    is_toxic: np.ndarray,
-    row_weights: np.ndarray,
+    design: pa.Table,
+    labelled: pa.Table,
+    scales: np.ndarray,
+    toxic_share: float,
     counterfactual_weight: float,
     ridge: float,
-) -> ToxicityModel:
-    terms, scales, spelling = _telling_terms(cells, vocabulary, is_toxic)
-    cells = cells.where(np.isin(cells.words, spelling.words))
+) -> tuple[np.ndarray, float]:
+    """Term weights and intercept. The cells are sorted, so that sums do not depend on tasks."""
+    design = design.sort_by([(name, "ascending") for name in design.column_names])
+    doc_ids, pairs, terms, values = (column.to_numpy() for column in design.columns)
+    is_toxic, documents = labelled["is_toxic"].to_numpy(), len(labelled)
+    keys = pairs * documents + np.searchsorted(labelled["doc_id"].to_numpy(), doc_ids)
+    all_keys = np.union1d(np.arange(documents), keys)
+    rows = np.searchsorted(all_keys, keys)
+    row_weights = np.where(
+        is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean())
+    )
 
     def loss_and_gradient(fitted: np.ndarray) -> tuple[float, np.ndarray]:
         weights, intercept = fitted[:-1], fitted[-1]
-        sums = cells.times(spelling.transposed_times(weights * scales))
-        logits, gaps = sums[: len(is_toxic)] + intercept, sums[len(is_toxic) :]
+        sums = np.bincount(rows, values * (weights * scales)[terms], len(all_keys))
+        logits, gaps = sums[:documents] + intercept, sums[documents:]
         loss = row_weights @ (np.logaddexp(0, logits) - is_toxic * logits)
         loss += (counterfactual_weight * gaps @ gaps + ridge * weights @ weights) / 2
         errors = row_weights * (_sigmoid(logits) - is_toxic)
-        by_word = cells.transposed_times(np.append(errors, counterfactual_weight * gaps))
-        return loss, np.append(spelling.times(by_word) * scales + ridge * weights, errors.sum())
-
-    fitted = minimize(loss_and_gradient, len(terms) + 1, _FITTING_STEPS)
-    return ToxicityModel(terms, fitted[:-1] * scales, float(fitted[-1]))
-
-
-def _telling_terms(
-    cells: _Cells, vocabulary: pa.Array, is_toxic: np.ndarray
-) -> tuple[pa.Array, np.ndarray, _Cells]:
-    """The terms that lean towards toxic texts, a scale for each, and the words that have them."""
-    coded = _terms_of(vocabulary).dictionary_encode()
-    words = np.tile(np.arange(len(vocabulary)), len(STEM_LENGTHS) + 1)
-    shape = (len(coded.dictionary), len(vocabulary))
-    spelling = _Cells(coded.indices.to_numpy(), words, np.ones(len(words)), shape)
-
-    labelled = cells.where(cells.rows < len(is_toxic))
-    toxic, clean = (
-        spelling.times(np.bincount(labelled.words, side[labelled.rows], len(vocabulary)))
-        for side in (is_toxic, ~is_toxic)
-    )
-    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-    leaning = np.log((toxic / share + _LEANING_PRIOR) / (clean / (1 - share) + _LEANING_PRIOR))
-    strongest = np.argsort(-leaning, kind="stable")[:MAX_TERMS]
-    kept = np.sort(strongest[leaning[strongest] > _LEAST_LEANING])
-
-    spelling = spelling.where(np.isin(spelling.rows, kept))
-    renumbered = spelling._replace(
-        rows=np.searchsorted(kept, spelling.rows), shape=(len(kept), len(vocabulary))
-    )
-    return coded.dictionary.take(kept), leaning[kept] ** 2, renumbered
+        by_row = np.append(errors, counterfactual_weight * gaps)
+        by_term = np.bincount(terms, values * by_row[rows], len(scales))
+        return loss, np.append(by_term * scales + ridge * weights, errors.sum())
+
+    fitted = minimize(loss_and_gradient, len(scales) + 1, _FITTING_STEPS)
+    return fitted[:-1] * scales, float(fitted[-1])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

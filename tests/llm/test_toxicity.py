@@ -41,8 +41,9 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(biased, m
 
 
 def test_only_whole_identity_terms_are_swapped_within_their_group():
-    pairs = set(counterfactual_pairs(["A Red cat. Bored dog! Local"], [("local", "red", "blue")]))
-    assert pairs and pairs <= {("a red cat", "a blue cat"), ("a red cat", "a local cat")}
+    texts = pa.array(["Bored dog! Local", "A Red cat. No more"])
+    pairs = set(counterfactual_pairs(texts, [("local", "red", "blue")]))
+    assert pairs and pairs <= {(1, "a red cat", "a blue cat"), (1, "a red cat", "a local cat")}
 
 
 def test_whole_texts_are_judged_and_clean_rows_stay_as_they_are(spark, model):
