@@ -1,6 +1,7 @@
 """The corpus tables, and the columns that the text operators take from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from debtdrift.sources.tables import TableFolder
 
@@ -10,9 +11,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(TableFolder(spark, data_dir).path(name))
 
 
+def readable(text: Column) -> Column:
+    """The text as tasks can decode it: null as empty, and broken UTF-8 as replacement marks."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``text`` with null as empty, and further SQL terms.
+    """``doc_id``, the `readable` ``text``, and further SQL terms.
 
     Operators start from this projection, so no other column can clash with their own.
     """
-    return docs.selectExpr("bigint(doc_id) as doc_id", "ifnull(string(text), '') as text", *more)
+    text = readable(F.col("text")).alias("text")
+    return docs.select(F.expr("bigint(doc_id) as doc_id"), text, *map(F.expr, more))

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtdrift.llm.inputs import id_and_text
 from debtdrift.sources.scratch import working_table
 from debtdrift.sources.settings import literal_table, read_settings
 
@@ -27,7 +26,7 @@ Weights = Mapping[str | None, float]
 _IDENTITY = """struct(
     bigint(doc_id) as doc_id, string(source) as source, xxhash64(ifnull(string(text), '')) as digest
 ) as identity"""
-_WORDS = r"bigint(regexp_count(text, '[^\\x20\\x09-\\x0D]+'))"
+_WORDS = r"bigint(regexp_count(ifnull(string(text), ''), '[^\\x20\\x09-\\x0D]+'))"
 _NODES = "shard long, shards long, firsts array<long>, counts array<long>"
 _SOURCES = (
     "source string, source_no int, source_size long, target double, words long, cells long, "
@@ -97,9 +96,7 @@ def plan_mix(
     ``seed`` give the same mix, in whatever order and partitions they come.
     """
     spark = docs.sparkSession
-    sized = working_table(
-        id_and_text(docs, "source").selectExpr(_IDENTITY, f"{_WORDS} as size").distinct()
-    )
+    sized = working_table(docs.selectExpr(_IDENTITY, f"{_WORDS} as size").distinct())
     totals = sized.groupBy("identity.source").agg(F.sum("size"), F.count("*"))
     found = sorted(read_settings(totals, "sources"), key=lambda row: (row[0] is None, row[0]))
     sizes = {source: size for source, size, _ in found}

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debtdrift.llm.inputs import readable
 from debtdrift.llm.pii.crf import Lattice, SemiMarkovCrf
 from debtdrift.llm.pii.examples import labelled_sentences
 from debtdrift.llm.pii.patterns import Span, pattern_spans
@@ -111,7 +112,7 @@ def personal_spans(tagger: Tagger, text: Column) -> Column:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         return pa.array(tagger.find(texts), pa.list_(span))
 
-    return spans(text.cast("string"))
+    return spans(readable(text))
 
 
 def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -130,7 +131,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
         )
         return pa.array(changes, pa.string())
 
-    new_text = rewritten(F.col("text").cast("string"))
+    new_text = rewritten(readable(F.col("text")))
     changed = {"text": F.coalesce(new_text, "text")}
     if "n_chars" in docs.columns:
         new_length = F.length(new_text).cast(docs.schema["n_chars"].dataType)

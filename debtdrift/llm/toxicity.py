@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtdrift.llm.inputs import id_and_text
+from debtdrift.llm.inputs import id_and_text, readable
 from debtdrift.llm.optimize import minimize
 from debtdrift.llm.words import split_words, text_slices
 from debtdrift.sources.schemas import column_names
@@ -114,7 +114,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in slices)]))
 
-    return score(text.cast("string"))
+    return score(readable(text))
 
 
 def drop_toxic(

@@ -53,6 +53,14 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert unpacked == kept["mixing"]
 
 
+def test_a_text_with_broken_bytes_gets_through_every_stage(spark, data_root):
+    # The text is corrupted on purpose: its second byte is not valid UTF-8.
+    docs = spark.sql("select 1L as doc_id, string(x'61ff2062') as text, 'web' as source")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = working_table(stage(spark, docs, str(data_root / "sf0.001")))
+    assert Tokenizer().encoding.decode(docs.first().tokens[:-1]) == "a\ufffd b"
+
+
 @pytest.mark.parametrize(
     "query",
     [corpus_pipeline.run, queries.personal_data, queries.source_mix, queries.toxicity_scores],
