@@ -109,8 +109,10 @@ def _posteriors(groups: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     weight = _page_weight(correlation)
     parents = _posteriors(_summed(groups, levels[1:], weight), levels[1:])
     above = parents.selectExpr(parent, "alpha as parent_alpha", "total as parent_total")
-    prior_rate = f"(parent_alpha - bad * {weight}) / (parent_total - labelled * {weight})"
-    strength = f"{1 / correlation - 1}D"
+    evidence = f"(parent_total - labelled * {weight})"
+    prior_rate = f"(parent_alpha - bad * {weight}) / {evidence}"
+    # The prior is widened by the doubt about the parent's own rate.
+    strength = f"(1 / ({correlation}D + (1 - {correlation}D) / ({evidence} + 1)) - 1)"
     return (
         Lookup(working_table(above), parent)
         .join(groups, "inner", row_id=level)

@@ -37,17 +37,16 @@ def judge_urls(
     is blocked if, with that ``confidence``, over ``max_bad_rate`` of its host's pages are bad.
     That is learnt from ``outcomes(url, is_bad)``, which may cover other pages and other hosts.
 
-    A url that is null or has no ``://`` has an empty host and path. Outcomes with a null label are
-    ignored, and a url labelled both ways is bad. With no outcomes, only rules block. Null ids and
-    repeated pages pass through, other columns are ignored, and no pages give no rows.
+    A url that is null or has no ``://`` has an empty host and path. Outcomes without a host or
+    label are ignored, and a url labelled both ways is bad. With no outcomes, only rules block.
+    Null ids and repeated pages pass through, other columns are ignored, and no pages give no rows.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be allow or block")
     located = pages.select("page_id", *_host_and_path())
     labelled = outcomes.groupBy("url").agg(F.expr("max(boolean(is_bad)) as is_bad"))
-    seen = labelled.select(*_host_and_path(), "is_bad").unionByName(
-        located.drop("page_id"), allowMissingColumns=True
-    )
+    labelled = labelled.select(*_host_and_path(), "is_bad").where("host != ''")
+    seen = labelled.unionByName(located.drop("page_id"), allowMissingColumns=True)
     rated = host_reputation(seen, confidence=confidence, long_suffixes=long_suffixes)
     hosts = Lookup(working_table(rated.select("host", "bad_rate", "bad_rate_low")), "host")
 
