@@ -117,8 +117,8 @@ def _pack_group(group: pa.Table, tokenizer: Tokenizer, costs: Mapping[int, float
             contents.append(pieces[items])
 
     order, bounds = np.concatenate(contents), bounds_of(list(map(len, contents)))
-    places = ranges((tokens.bounds[rows] + starts)[order], sizes[order])
-    packed = Ragged(tokens.values[places.values], places.bounds[bounds])
+    in_order = Ragged(tokens.values, bounds_of(sizes)).take(order)
+    packed = Ragged(in_order.values, in_order.bounds[bounds])
     doc_ids = group["doc_id"].combine_chunks().take(rows[order])
     return pa.table(
         {

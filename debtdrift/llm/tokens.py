@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from debtdrift.llm.words import Ragged, ranges
+from debtdrift.llm.words import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this kind cut text into parts before bytes are merged.
@@ -44,14 +45,18 @@ class Tokenizer:
         """Each text's tokens, followed by `end_of_text`. A repeated word is encoded only once."""
         words, first_words = _cut_before_spaces(texts)
         coded = words.dictionary_encode()
-        spellings = map(self.encoding.encode_ordinary, coded.dictionary.to_numpy(False))
-        spelled = Ragged.of(pa.array(spellings, pa.list_(pa.int32())))
-        codes = coded.indices.to_numpy()
-        places = ranges(spelled.bounds[codes], spelled.sizes[codes])
-        bounds = places.bounds[first_words]
-        tokens = np.insert(spelled.values[places.values], bounds[1:], self.end_of_text)
+        spelled = self._encode_each(coded.dictionary).take(coded.indices.to_numpy())
+        bounds = spelled.bounds[first_words]
+        tokens = np.insert(spelled.values, bounds[1:], self.end_of_text)
         return Ragged(tokens, bounds + np.arange(len(bounds)))
 
+    def _encode_each(self, words: pa.Array) -> Ragged:
+        tokens, bounds = array("i"), array("q", [0])
+        for spelling in map(self.encoding.encode_ordinary, words.to_numpy(zero_copy_only=False)):
+            tokens.fromlist(spelling)
+            bounds.append(len(tokens))
+        return Ragged(np.asarray(tokens), np.asarray(bounds))
+
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts, and each text's first part.

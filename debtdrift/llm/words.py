@@ -1,6 +1,7 @@
 """Words, shingles and MinHash values for a batch of texts at a time, inside tasks."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from xxhash import xxh3_64_intdigest
 # Text is worked off in slices of this size, which bounds a task's memory and suits CPU caches.
 SLICE_BYTES = 1 << 20
 
+_VALUES_PER_COPY = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -36,6 +38,17 @@ class Ragged(NamedTuple):
     def row(self, number: int) -> np.ndarray:
         return self.values[self.bounds[number] : self.bounds[number + 1]]
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """These rows in turn, copied in steps so that the index of their values stays small."""
+        starts, sizes = self.bounds[rows], self.sizes[rows]
+        bounds = bounds_of(sizes)
+        values = np.empty(bounds[-1], self.values.dtype)
+        steps = np.searchsorted(bounds, np.arange(0, bounds[-1], _VALUES_PER_COPY))
+        for first, end in pairwise([*steps, len(rows)]):
+            places = ranges(starts[first:end], sizes[first:end])
+            values[bounds[first] : bounds[end]] = self.values[places.values]
+        return Ragged(values, bounds)
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
