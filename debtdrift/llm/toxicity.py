@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from debtdrift.llm.inputs import id_and_text, readable
 from debtdrift.llm.optimize import minimize
 from debtdrift.llm.words import split_words, text_slices
-from debtdrift.sources.schemas import column_names
 from debtdrift.sources.scratch import working_table
 
 # Single words that may stand in for each other. Each line starts with one that names no group.
@@ -237,7 +236,7 @@ def _design_cells(
         ):
             rows, places, values = _term_cells(texts, terms)
             cells = [doc_ids[rows], pair[rows], places, sign * values]
-            yield pa.record_batch(cells, names=column_names(_DESIGN))
+            yield pa.record_batch(cells, names=["doc_id", "pair", "term", "value"])
 
 
 def _fit(
