@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from debtdrift.llm.words import Ragged
@@ -17,6 +18,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this kind cut text into parts before bytes are merged.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The look-ahead above overflows the matcher's stack on a million spaces, so long gaps are cut out
+# beforehand, just where it would cut them. Unlike Python, it counts no separator code as a space.
+_LONG_GAP_CHARACTERS = 10_000
+_SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LONG_GAP = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_GAP_CHARACTERS},}})(?!{_NO_SPACE})")
+
 
 class Tokenizer:
     """The tokens of a ``.tiktoken`` rank file, by default one in the folder ``$TOKENIZER_DIR``.
@@ -32,9 +39,11 @@ class Tokenizer:
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
+        return self._cutting_by(SPLIT_PATTERN)
+
+    @cached_property
+    def _gap_encoding(self) -> tiktoken.Encoding:
+        return self._cutting_by(r"\s+")
 
     def words(self) -> frozenset[str]:
         """The lower-case words of four or more letters that are common enough to be one token."""
@@ -51,12 +60,25 @@ class Tokenizer:
         return Ragged(tokens, bounds + np.arange(len(bounds)))
 
     def _encode_each(self, words: pa.Array) -> Ragged:
+        may_have_gaps = (pc.binary_length(words).to_numpy() >= _LONG_GAP_CHARACTERS).any()
+        spell = self._encode_around_gaps if may_have_gaps else self.encoding.encode_ordinary
         tokens, bounds = array("i"), array("q", [0])
-        for spelling in map(self.encoding.encode_ordinary, words.to_numpy(zero_copy_only=False)):
+        for spelling in map(spell, words.to_numpy(zero_copy_only=False)):
             tokens.fromlist(spelling)
             bounds.append(len(tokens))
         return Ragged(np.asarray(tokens), np.asarray(bounds))
 
+    def _encode_around_gaps(self, word: str) -> list[int]:
+        tokens = []
+        for place, part in enumerate(_LONG_GAP.split(word)):
+            tokens += (self._gap_encoding if place % 2 else self.encoding).encode_ordinary(part)
+        return tokens
+
+    def _cutting_by(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "corpus", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
+
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts, and each text's first part.

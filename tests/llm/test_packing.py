@@ -37,6 +37,21 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     assert encoded.to_arrow().to_pylist() == expected
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n\n", "\u00a0", "\u3000\x85", "\x1c"])
+def test_cutting_out_long_gaps_changes_no_token(tokenizer, space):
+    gap, edges = space * 10_001, ("", "é", "the", " the", "'s", "\x1f")
+    texts = [before + gap + after for before in edges for after in edges] + [f"{gap}a{gap}b"]
+    expected = [[*tokenizer.encoding.encode_ordinary(t), tokenizer.end_of_text] for t in texts]
+    assert tokenizer.encode(pa.array(texts)).to_arrow().to_pylist() == expected
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "\u00a0", "a"])
+def test_over_a_million_equal_characters_come_back_whole(tokenizer, character):
+    text = f"before{character * 1_100_000}after"
+    tokens = tokenizer.encode(pa.array([text])).values
+    assert tokenizer.encoding.decode(tokens[:-1].tolist()) == text
+
+
 def test_an_item_goes_where_it_leaves_the_least_room():
     assert best_fit([7, 4, 4, 2], {10: 1}) == [(10, [0]), (10, [1, 2, 3])]
 
