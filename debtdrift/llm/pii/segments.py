@@ -1,7 +1,7 @@
 """Candidate segments of short texts, each described by features of its whole span."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from zlib import crc32
 
@@ -11,6 +11,8 @@ from debtdrift.llm.pii.crf import FEATURE_BITS, Lattice
 from debtdrift.llm.words import bounds_of, ranges
 
 MAX_ENTITY_TOKENS = 16
+# A token opens at most one segment of each length, so this bounds a lattice whatever the text.
+TOKENS_PER_LATTICE = 1 << 15
 # Stands in for characters that a pattern has already claimed. No segment includes it.
 CLAIMED = "\0"
 
@@ -77,7 +79,23 @@ class _Tokens(NamedTuple):
 
 def candidate_segments(texts: Sequence[str]) -> Segments:
     """Every token as a segment outside entities, and every run of tokens that could be one."""
-    split = [_TOKEN.findall(text) for text in texts]
+    return _segments_of(list(map(_TOKEN.findall, texts)), 0)
+
+
+def segments_in_batches(texts: Iterable[str]) -> Iterator[Segments]:
+    """The `candidate_segments` of any number of texts, in lattices of bounded size."""
+    first_text, split, tokens = 0, [], 0
+    for text in texts:
+        split.append(_TOKEN.findall(text))
+        tokens += len(split[-1]) + 1
+        if tokens >= TOKENS_PER_LATTICE:
+            yield _segments_of(split, first_text)
+            first_text, split, tokens = first_text + len(split), [], 0
+    if split:
+        yield _segments_of(split, first_text)
+
+
+def _segments_of(split: list[list[str]], first_text: int) -> Segments:
     sizes = np.array(list(map(len, split)))
     # A line break after each text keeps entities and their context from reaching the next.
     tokens = _describe([token for each in split for token in (*each, "\n")])
@@ -91,9 +109,8 @@ def candidate_segments(texts: Sequence[str]) -> Segments:
 
     owners, offsets = lattice.sequence_of(starts), bounds_of(tokens.width)
     origins = offsets[firsts[owners]]
-    return Segments(
-        lattice, owners, offsets[starts] + tokens.gap[starts] - origins, offsets[ends] - origins
-    )
+    characters = offsets[starts] + tokens.gap[starts] - origins, offsets[ends] - origins
+    return Segments(lattice, first_text + owners, *characters)
 
 
 def _describe(tokens: list[str]) -> _Tokens:

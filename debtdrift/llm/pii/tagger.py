@@ -20,7 +20,7 @@ from debtdrift.llm.inputs import readable
 from debtdrift.llm.pii.crf import Lattice, SemiMarkovCrf
 from debtdrift.llm.pii.examples import labelled_sentences
 from debtdrift.llm.pii.patterns import Span, pattern_spans
-from debtdrift.llm.pii.segments import CLAIMED, CUES, candidate_segments
+from debtdrift.llm.pii.segments import CLAIMED, CUES, candidate_segments, segments_in_batches
 
 Example = tuple[str, Sequence[Span]]
 
@@ -33,7 +33,6 @@ _SIGN = re.compile(
 )
 # Text is decoded in overlapping windows. An entity belongs to the window in whose core it starts.
 _CORE, _LEAD, _TAIL = 384, 64, 160
-_WINDOWS_PER_BATCH = 512
 _EXAMPLES_PER_BATCH = 100
 
 
@@ -64,25 +63,23 @@ class Tagger(NamedTuple):
             windows += [(row, rest, core) for core in _cores_near_signs(rest)]
 
         added = {}
-        for batch in _batched(windows, _WINDOWS_PER_BATCH):
-            for row, span in self._decode(batch):
-                earlier = added.setdefault(row, [])
-                if not earlier or earlier[-1].end <= span.start:
-                    earlier.append(span)
+        for row, span in self._decode(windows):
+            earlier = added.setdefault(row, [])
+            if not earlier or earlier[-1].end <= span.start:
+                earlier.append(span)
         return [spans + sorted(added.get(row, ())) for row, spans in enumerate(found)]
 
     def _decode(self, windows: Sequence[tuple[int, str, int]]) -> Iterator[tuple[int, Span]]:
         """The entities that start in the cores of these windows, in text order."""
         origins = [max(core - _LEAD, 0) for _, _, core in windows]
-        segments = candidate_segments(
-            [text[origins[n] : core + _CORE + _TAIL] for n, (_, text, core) in enumerate(windows)]
-        )
-        labels = self.model.decode(segments.lattice)
-        entities = np.stack([segments.texts, segments.starts, segments.ends, labels])[:, labels > 0]
-        for number, start, end, label in sorted(entities.T.tolist()):
-            (row, _, core), origin = windows[number], origins[number]
-            if core <= origin + start < core + _CORE:
-                yield row, Span(self.kinds[label - 1], origin + start, origin + end)
+        cut = (text[origins[n] : core + _CORE + _TAIL] for n, (_, text, core) in enumerate(windows))
+        for lattice, *places in segments_in_batches(cut):
+            labels = self.model.decode(lattice)
+            entities = np.stack([*places, labels])[:, labels > 0]
+            for number, start, end, label in sorted(entities.T.tolist()):
+                (row, _, core), origin = windows[number], origins[number]
+                if core <= origin + start < core + _CORE:
+                    yield row, Span(self.kinds[label - 1], origin + start, origin + end)
 
 
 @cache

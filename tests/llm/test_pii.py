@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from debtdrift.llm.inputs import read_table
+from debtdrift.llm.pii import segments
 from debtdrift.llm.pii.crf import FEATURE_BITS, SemiMarkovCrf
 from debtdrift.llm.pii.examples import labelled_sentences
 from debtdrift.llm.pii.patterns import pattern_spans
@@ -128,6 +129,21 @@ def test_an_entity_is_found_once_wherever_it_lies_in_a_long_text():
     assert found_in(text) == [("telephone", "415-555-0134")] * 200
 
 
+def test_lattices_stay_small_on_a_table_of_numbers():
+    lattices = [each.lattice for each in segments.segments_in_batches(["1 " * 300] * 250)]
+    most_segments = (segments.TOKENS_PER_LATTICE + 300) * (segments.MAX_ENTITY_TOKENS + 1)
+    assert sum(len(lattice.firsts) for lattice in lattices) == 250
+    assert max(len(lattice.starts) for lattice in lattices) <= most_segments
+
+
+def test_the_size_of_lattices_changes_no_span(monkeypatch):
+    sentences = [text for text, _ in labelled_sentences(60)]
+    texts = pa.array([*sentences, " ".join(sentences)])
+    expected = standard_tagger().find(texts)
+    monkeypatch.setattr(segments, "TOKENS_PER_LATTICE", 50)
+    assert standard_tagger().find(texts) == expected and expected[-1]
+
+
 def test_redaction_changes_only_the_spans(spark):
     texts = {
         None: None,
