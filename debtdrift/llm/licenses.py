@@ -91,6 +91,7 @@ class WindowScale:
 
         values = np.array([value for each in shingle_sets.values() for value in each], np.uint64)
         bounds = bounds_of(list(map(len, shingle_sets.values())))
+        self.shingles = np.unique(values)
         keys = self._band_keys(Ragged(values, bounds))
         order = np.argsort(keys)
         self.keys, self.templates = keys[order], np.repeat(list(shingle_sets), self.bands)[order]
@@ -99,8 +100,9 @@ class WindowScale:
         """Text, start and end of each window, with each template that it shares a band with.
 
         ``known`` lists the places of all shingles that some template may have. A window with too
-        few of them cannot hold a match, and is not signed.
+        few shingles of this scale's templates cannot hold a match, and is not signed.
         """
+        known = known[np.isin(shingles.values[known], self.shingles)]
         known_per_text = np.diff(np.searchsorted(known, shingles.bounds))
         texts = np.flatnonzero(known_per_text >= self.least_shared)
         grid = ranges(np.zeros_like(texts), -(-shingles.sizes[texts] // self.stride))
