@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. All
 but the last return the columns of ``docs``. The operators state what becomes of odd rows.
+
+Run as a script, it keeps each stage's result, and a stopped run goes on where it was.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from debtdrift.llm.inputs import read_table
@@ -12,8 +17,10 @@ from debtdrift.llm.mixing import plan_mix
 from debtdrift.llm.packing import pack_sequences
 from debtdrift.llm.pii.tagger import redact, standard_tagger
 from debtdrift.llm.queries import rotating_weights, toxicity_model
+from debtdrift.llm.stages import run_stages
 from debtdrift.llm.tokens import Tokenizer
 from debtdrift.llm.toxicity import drop_toxic
+from debtdrift.session import build_session
 from debtdrift.sources.scratch import working_table
 
 
@@ -57,3 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = working_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run or resume the stages, and print each one's size, time and folder."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    options = parser.parse_args(arguments)
+    receipts = run_stages(
+        spark or build_session(), STAGES, options.corpus, options.output, other_inputs=["labels"]
+    )
+    for stage, rows, size, seconds, folder in receipts:
+        print(f"{stage:<16}{rows:>15,} rows{size / 1e6:>14,.1f} MB{seconds:>8,.0f} s  {folder}")
+
+
+if __name__ == "__main__":
+    main()

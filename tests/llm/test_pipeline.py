@@ -53,6 +53,17 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert unpacked == kept["mixing"]
 
 
+def test_the_script_prints_where_each_result_lies(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    text = f"far{' ' * 1_100_000}apart"
+    folder = write_corpus(spark, tmp_path, [(1, text)], [])
+    corpus_pipeline.main([folder, str(tmp_path / "output")], spark)
+    stage, *_, result = capsys.readouterr().out.split()
+    sequences = spark.read.parquet(result).orderBy("piece_starts").collect()
+    tokens = [token for row in sequences for token in row.tokens]
+    assert stage == "packing" and Tokenizer().encoding.decode(tokens[:-1]) == text
+
+
 def test_a_text_with_broken_bytes_gets_through_every_stage(spark, data_root):
     # The text is corrupted on purpose: its second byte is not valid UTF-8.
     docs = spark.sql("select 1L as doc_id, string(x'61ff2062') as text, 'web' as source")
