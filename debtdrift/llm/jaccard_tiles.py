@@ -168,10 +168,11 @@ def _shared_shingles(shingles: Ragged, pairs: np.ndarray) -> np.ndarray:
     rows = cells.owners()[is_shared[kinds]]
     columns = (np.cumsum(is_shared) - 1)[kinds[is_shared[kinds]]]
     overlaps = np.zeros((len(involved), len(involved)))
-    for first in range(0, is_shared.sum(), _SHINGLES_PER_PRODUCT):
-        inside = (columns >= first) & (columns < first + _SHINGLES_PER_PRODUCT)
+    products, columns = np.divmod(columns, _SHINGLES_PER_PRODUCT)
+    by_product = Ragged(np.argsort(products, kind="stable"), bounds_of(np.bincount(products)))
+    for inside in map(by_product.row, range(len(by_product.sizes))):
         holds = np.zeros((len(involved), _SHINGLES_PER_PRODUCT), np.float32)
-        holds[rows[inside], columns[inside] - first] = 1
+        holds[rows[inside], columns[inside]] = 1
         overlaps += holds @ holds.T
     return overlaps[tuple(places.reshape(pairs.shape))]
 
