@@ -5,6 +5,7 @@ import os
 import re
 from array import array
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from debtdrift.llm.words import Ragged
+from debtdrift.llm.words import Ragged, bounds_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this kind cut text into parts before bytes are merged.
@@ -45,6 +46,12 @@ class Tokenizer:
     def _gap_encoding(self) -> tiktoken.Encoding:
         return self._cutting_by(r"\s+")
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = np.zeros(self.end_of_text, np.int32)
+        sizes[list(self.ranks.values())] = list(map(len, self.ranks))
+        return sizes
+
     def words(self) -> frozenset[str]:
         """The lower-case words of four or more letters that are common enough to be one token."""
         whole_words = filter(re.compile(rb" [a-z]{4,}").fullmatch, self.ranks)
@@ -60,13 +67,17 @@ class Tokenizer:
         return Ragged(tokens, bounds + np.arange(len(bounds)))
 
     def _encode_each(self, words: pa.Array) -> Ragged:
-        may_have_gaps = (pc.binary_length(words).to_numpy() >= _LONG_GAP_CHARACTERS).any()
+        """Words that the pattern cuts apart anyway share a call, and part again by their bytes."""
+        content = words.buffers()[2].to_pybytes()
+        starts = bounds_of(pc.binary_length(words).to_numpy())
+        breaks = starts[~_sure_cuts(np.frombuffer(content, np.int8)[: starts[-1]])[starts]]
+        may_have_gaps = (np.diff(starts) >= _LONG_GAP_CHARACTERS).any()
         spell = self._encode_around_gaps if may_have_gaps else self.encoding.encode_ordinary
-        tokens, bounds = array("i"), array("q", [0])
-        for spelling in map(spell, words.to_numpy(zero_copy_only=False)):
-            tokens.fromlist(spelling)
-            bounds.append(len(tokens))
-        return Ragged(np.asarray(tokens), np.asarray(bounds))
+        spelled = array("i")
+        for start, end in pairwise(breaks.tolist()):
+            spelled.fromlist(spell(content[start:end].decode()))
+        tokens = np.asarray(spelled)
+        return Ragged(tokens, np.searchsorted(bounds_of(self._token_bytes[tokens]), starts))
 
     def _encode_around_gaps(self, word: str) -> list[int]:
         tokens = []
@@ -81,18 +92,20 @@ class Tokenizer:
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in parts, and each text's first part.
-
-    Cuts fall between a printable character and a space, where `SPLIT_PATTERN` always cuts too.
-    """
+    """The texts in parts, and each text's first part."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(data, np.int8)[: starts[-1]]
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" "))
+    is_cut = _sure_cuts(np.frombuffer(data, np.int8)[: starts[-1]])
     is_cut[: starts[0]] = False
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data])
     return parts, np.searchsorted(cuts, starts)
+
+
+def _sure_cuts(content: np.ndarray) -> np.ndarray:
+    """The places between a printable character and a space, where `SPLIT_PATTERN` always cuts."""
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1] > ord(" "))
+    return is_cut
