@@ -30,6 +30,7 @@ class Lookup:
 
         A table within the broadcast bound needs no shuffle. Beyond it, each hot key of ``large``
         is spread by ``row_id`` over as many tasks as it needs, and its lookup row is repeated.
+        Rows without a key match nothing, and are spread over all tasks.
         """
         key = on or self.key
         lookup = self.rows.withColumnRenamed(self.key, key)
@@ -41,7 +42,8 @@ class Lookup:
         def salted(rows: DataFrame, salt: str) -> DataFrame:
             return rows.join(hot, key, "left").selectExpr("*", f"{salt} as _part").drop("_parts")
 
-        spread = salted(large, f"pmod(xxhash64({row_id}), ifnull(_parts, 1))")
+        lot = f"xxhash64({row_id})"
+        spread = salted(large, f"if({key} is null, {lot}, pmod({lot}, ifnull(_parts, 1)))")
         repeated = salted(lookup, "explode(sequence(0L, ifnull(_parts, 1) - 1))")
         return spread.join(repeated.hint("merge"), [key, "_part"], how).drop("_part")
 

@@ -75,13 +75,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, split_up, how):
     assert_same_frames(joined, large.join(small, "key", how))
 
 
-def test_a_salted_lookup_spreads_the_hot_key(spark, split_up):
-    large = spark.range(900).selectExpr("if(id < 800, 1, id) as key", "id")
+@pytest.mark.parametrize(("hot", "how"), [("1", "inner"), ("null", "left")])
+def test_a_salted_lookup_spreads_the_hot_key(spark, split_up, hot, how):
+    large = spark.range(900).selectExpr(f"if(id < 800, {hot}, id) as key", "id")
     # The broadcast bound also limits the parts of a key; allow many more parts than tasks.
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", limits.BROADCAST_ROWS.setting: "999"}
     with settings(spark, fixed_tasks):
         lookup = Lookup(spark.range(1000).selectExpr("id as key"), "key")
-        tasks = lookup.join(large, "inner", row_id="id").select(F.spark_partition_id()).collect()
+        tasks = lookup.join(large, how, row_id="id").select(F.spark_partition_id()).collect()
+    assert len(tasks) == 900
     assert max(Counter(tasks).values()) < 250
 
 
