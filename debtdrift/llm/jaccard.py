@@ -7,31 +7,35 @@
 3. The surviving pairs connect documents into neighbourhoods. Only these are read again, and their
    surviving pairs are verified on the full sets.
 
-Pairs never become rows. Buckets and neighbourhoods are cut into blocks of bounded size, a task
-takes two blocks at a time, and it hands on at most one row per document. Comparisons still grow
-with the square of a group of distinct near copies, as its links do.
+Pairs never become rows: buckets and neighbourhoods are `pools`, and a task hands on at most one row
+per document. In a large pool, the documents near its centre are not compared with each other. They
+are connected through it, and as Jaccard distance is a metric, all those within half the permitted
+distance of it are also linked.
 """
 
-from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from debtdrift.llm import jaccard_tiles as tiles
 from debtdrift.llm.inputs import id_and_text
-from debtdrift.llm.jaccard_tiles import Similarity, connect_candidates, count_links, sketch
+from debtdrift.llm.jaccard_tiles import Similarity
+from debtdrift.llm.pools import Blocking, by_tile
 from debtdrift.operators.components import connected_components
 from debtdrift.operators.lookup import Lookup
 from debtdrift.sources.schemas import column_names
 from debtdrift.sources.scratch import working_table
 
+BLOCK_ROWS = 1024
+
 # A block holds fewer documents once they have more shingles than this.
 _SHINGLES_PER_ROW = 1000
 _VERSION = "xxhash64(ifnull(string(text), ''))"
 
 
 def jaccard_classes(
-    docs: DataFrame, similarity: Similarity | None = None, *, block_rows: int = 1024
+    docs: DataFrame, similarity: Similarity | None = None, *, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id`` and its number of ``links``.
 
@@ -45,16 +49,40 @@ def jaccard_classes(
     ``block_rows`` sizes the tasks and changes no result. ``docs`` is read twice.
     """
     similarity = similarity or Similarity()
+    half_way = (1 + similarity.threshold) / 2 + 1e-9
+    return _classes(docs, similarity, half_way, block_rows)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity | None = None, *, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """One unchanged row for each of the `jaccard_classes`: that with the smallest id.
+
+    Of rows equal in id and text, any one stays. Rows without an id are in no class and all stay.
+    """
+    similarity = similarity or Similarity()
+    classes = _classes(docs, similarity, similarity.threshold, block_rows)
+    firsts = classes.where("doc_id = class_id").select("doc_id")
+    rows = docs.selectExpr("bigint(doc_id) as doc_id", f"{_VERSION} as version", "struct(*) as row")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
+    once = rows.where("doc_id is not null").withColumn("place", place).where("place = 1")
+    kept = once.join(firsts, "doc_id", "left_semi").select("row.*")
+    return kept.union(docs.where("doc_id is null"))
+
+
+def _classes(
+    docs: DataFrame, similarity: Similarity, core_similarity: float, block_rows: int
+) -> DataFrame:
+    """Classes and links, where all within ``core_similarity`` of one centre count as linked."""
     texts = id_and_text(docs, f"{_VERSION} as version").where("doc_id is not null")
     sketches = _fold_copies(texts, similarity)
     representatives = sketches.where("doc_id = representative")
 
-    buckets = _shared_buckets(representatives, similarity, block_rows)
-    candidates = _by_tile(buckets, connect_candidates, similarity, "a long, b long")
-    neighbours = _neighbourhoods(texts, representatives, candidates, similarity, block_rows)
-    verified = working_table(
-        _by_tile(neighbours, count_links, similarity, "doc_id long, root long, links long")
-    )
+    candidates = _candidates(representatives, similarity, Blocking(block_rows))
+    load = f"least(greatest(size / {_SHINGLES_PER_ROW}, 1), {block_rows})"
+    by_size = Blocking(block_rows, load)
+    neighbours = _neighbourhoods(texts, representatives, candidates, similarity, by_size)
+    verified = working_table(_verified(neighbours, similarity, core_similarity, by_size))
 
     classes = connected_components(verified.selectExpr("root as a", "doc_id as b"))
     links = verified.groupBy(F.expr("doc_id as node")).agg(F.expr("sum(links) as links"))
@@ -66,23 +94,9 @@ def jaccard_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """One unchanged row for each of the `jaccard_classes`: that with the smallest id.
-
-    Of rows equal in id and text, any one stays. Rows without an id are in no class and all stay.
-    """
-    classes = jaccard_classes(docs, similarity)
-    firsts = classes.where("doc_id = class_id").select("doc_id")
-    rows = docs.selectExpr("bigint(doc_id) as doc_id", f"{_VERSION} as version", "struct(*) as row")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
-    once = rows.where("doc_id is not null").withColumn("place", place).where("place = 1")
-    kept = once.join(firsts, "doc_id", "left_semi").select("row.*")
-    return kept.union(docs.where("doc_id is null"))
-
-
 def _sketched(texts: DataFrame, similarity: Similarity, schema: str) -> DataFrame:
     columns = column_names(schema)
-    return texts.mapInArrow(lambda batches: sketch(batches, similarity, columns), schema)
+    return texts.mapInArrow(lambda batches: tiles.sketch(batches, similarity, columns), schema)
 
 
 def _fold_copies(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,8 +120,22 @@ def _fold_copies(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return folded if repeated.is_small else working_table(folded)
 
 
+def _candidates(
+    representatives: DataFrame, similarity: Similarity, blocking: Blocking
+) -> DataFrame:
+    """Links ``(a, b)`` that connect every pair that shares a band and survives pruning."""
+    buckets, cores = blocking.split_cores(
+        _shared_buckets(representatives, similarity, blocking),
+        tiles.most_typical,
+        partial(tiles.plausible_pairs, similarity=similarity),
+    )
+    connect = partial(tiles.connect_candidates, similarity=similarity)
+    within_cores = _core_links(cores).select("root", "doc_id")
+    return by_tile(buckets, connect, "a long, b long").union(within_cores)
+
+
 def _shared_buckets(
-    representatives: DataFrame, similarity: Similarity, block_rows: int
+    representatives: DataFrame, similarity: Similarity, blocking: Blocking
 ) -> DataFrame:
     """The signatures in every bucket of two or more. Buckets with equal members count once."""
     width = similarity.band_rows
@@ -117,7 +145,7 @@ def _shared_buckets(
     ]
     entries = representatives.select("doc_id", F.explode(F.array(*keys)).alias("pool"))
     members = (
-        _with_blocks(entries, "1", block_rows)
+        blocking.deal(entries)
         .selectExpr("*", "count(*) over (partition by pool, block) as entries")
         .where("entries > 1 or blocks > 1")
         .groupBy("pool", "block", "blocks")
@@ -126,7 +154,7 @@ def _shared_buckets(
         .distinct()
         .selectExpr("pool", "block", "blocks", "explode(ids) as doc_id")
     )
-    return members.join(representatives.select("doc_id", "size", "signature"), "doc_id")
+    return members.join(representatives.select("doc_id", "copies", "size", "signature"), "doc_id")
 
 
 def _neighbourhoods(
@@ -134,13 +162,12 @@ def _neighbourhoods(
     representatives: DataFrame,
     candidates: DataFrame,
     similarity: Similarity,
-    block_rows: int,
+    blocking: Blocking,
 ) -> DataFrame:
     """The shingles of the documents in ``candidates``, pooled by what those links connect."""
     pooled = connected_components(candidates).selectExpr("node as doc_id", "component as pool")
     known = representatives.selectExpr("doc_id", "version as chosen", "size", "copies")
-    load = f"least(greatest(size / {_SHINGLES_PER_ROW}, 1), {block_rows})"
-    members = _with_blocks(working_table(pooled.join(known, "doc_id")), load, block_rows)
+    members = blocking.deal(working_table(pooled.join(known, "doc_id")))
     wanted = Lookup(members.drop("size"), "doc_id").join(texts, "inner", row_id="version")
     return _sketched(
         wanted.where("version = chosen").dropDuplicates(["doc_id"]),
@@ -150,27 +177,21 @@ def _neighbourhoods(
     )
 
 
-def _with_blocks(members: DataFrame, load: str, block_rows: int) -> DataFrame:
-    """Deal each ``pool`` into as many ``blocks`` as its summed load needs."""
-    counts = members.groupBy("pool").agg(F.expr(f"ceil(sum({load}) / {block_rows}) as blocks"))
-    large = Lookup(working_table(counts.where("blocks > 1")), "pool")
-    return (
-        large.join(members, "left", row_id="doc_id")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    )
-
-
-def _by_tile(
-    members: DataFrame,
-    work: Callable[[pa.Table, Similarity], pa.Table],
-    similarity: Similarity,
-    schema: str,
+def _verified(
+    neighbours: DataFrame, similarity: Similarity, core_similarity: float, blocking: Blocking
 ) -> DataFrame:
-    return (
-        members.selectExpr("*", "explode(sequence(0, blocks - 1)) as other")
-        .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
-        .drop("blocks", "other")
-        .groupBy("pool", "low", "high")
-        .applyInArrow(lambda tile: work(tile, similarity), schema)
+    """Rows that tie a ``doc_id`` to a ``root`` of its class, and add up to its ``links``."""
+    near = partial(tiles.similar_pairs, threshold=core_similarity)
+    neighbours, cores = blocking.split_cores(neighbours, tiles.most_typical, near)
+    count = partial(tiles.count_links, similarity=similarity)
+    compared = by_tile(neighbours, count, "doc_id long, root long, links long")
+    return compared.union(_core_links(cores))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each member with the smallest id of its core, and its ``links`` to the rest of that."""
+    totals = cores.groupBy("pool").agg(
+        F.expr("min(doc_id) as root"), F.expr("sum(copies) as total")
     )
+    joined = Lookup(totals, "pool").join(cores, "inner", row_id="doc_id")
+    return joined.selectExpr("doc_id", "root", "total - copies as links")

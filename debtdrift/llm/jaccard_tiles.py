@@ -107,11 +107,7 @@ def count_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
         np.stack(prune(signatures, left, right, similarity))
         for left, right in _pairs_of_like_size(tile, similarity.threshold)
     ]
-    pairs = np.concatenate(survivors, axis=1)
-    shingles = Ragged.of(tile["shingles"].combine_chunks())
-    shared = _shared_shingles(shingles, pairs)
-    united = shingles.sizes[pairs].sum(axis=0) - shared
-    left, right = pairs[:, shared / united >= similarity.threshold]
+    left, right = similar_pairs(tile, np.concatenate(survivors, axis=1), similarity.threshold)
 
     ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)
@@ -121,6 +117,26 @@ def count_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"doc_id": ids[linked], "root": ids[roots][linked], "links": links[linked]})
 
 
+def most_typical(block: pa.Table) -> pa.Table:
+    """The row whose MinHash values are the most common in the block, and on a tie the first."""
+    block = block.sort_by("doc_id")
+    signatures = _signatures(block)
+    cells = signatures + 256 * np.arange(signatures.shape[1])
+    return block.take([np.bincount(cells.ravel())[cells].sum(axis=1).argmax()])
+
+
+def plausible_pairs(tile: pa.Table, pairs: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The pairs of rows that survive pruning."""
+    return np.stack(prune(_signatures(tile), *pairs, similarity))
+
+
+def similar_pairs(tile: pa.Table, pairs: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs of rows whose full sets of shingles reach the threshold."""
+    shingles = Ragged.of(tile["shingles"].combine_chunks())
+    shared = _shared_shingles(shingles, pairs)
+    return pairs[:, shared / (shingles.sizes[pairs].sum(axis=0) - shared) >= threshold]
+
+
 def prune(
     signatures: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,20 @@ def test_small_blocks_and_salted_joins_change_nothing(spark, split_up):
     assert sorted(found.collect()) == brute_force(texts, 0.85, 4)
 
 
+def test_a_crowd_of_near_copies_at_all_distances_from_its_centre(spark):
+    chance, texts = random.Random(0), {}
+    for doc in range(240):
+        edited = words(200, f"crowd {doc % 2}")
+        for place in chance.sample(range(200), doc // 2 % 8):
+            edited[place] = f"edit{doc}"
+        texts[doc] = " ".join(edited)
+    texts |= {1000 + doc: f"{texts[doc]} {prose(doc % 3 * 15, doc)}" for doc in range(60)}
+    docs, expected = documents(spark, texts.items()), brute_force(texts)
+    assert sorted(jaccard_classes(docs, block_rows=32).collect()) == expected
+    kept = drop_near_duplicates(docs, block_rows=32).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({first for _, first, _ in expected})
+
+
 def test_on_sample_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())

@@ -3,13 +3,14 @@ import sys
 
 from pyspark import cloudpickle
 
-from debtdrift.llm import jaccard_tiles, mixing, packing, secret_candidates, top_k, toxicity
+from debtdrift.llm import jaccard_tiles, mixing, packing, pools, secret_candidates, top_k, toxicity
 from debtdrift.llm.licenses import TemplateIndex
 from debtdrift.llm.neighbours import CollisionIndex
 from debtdrift.llm.pii.tagger import Tagger
 
 TASK_CODE = (
     (jaccard_tiles.sketch, jaccard_tiles.connect_candidates, jaccard_tiles.count_links),
+    (jaccard_tiles.most_typical, jaccard_tiles.plausible_pairs, pools._mark_core),
     (toxicity.ToxicityModel, toxicity._count_terms, toxicity._design_cells),
     (secret_candidates.find_candidates, secret_candidates.describe),
     (top_k._histograms, top_k._reaching_low, CollisionIndex),
