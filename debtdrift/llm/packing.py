@@ -51,7 +51,7 @@ def pack_sequences(
     Every token of every row is packed exactly once, and each text ends in the end-of-text token,
     which is all there is of a null or empty one. Repeated rows are packed as often as they occur.
     A null id stays null, other columns are ignored, and no rows give no sequences. The order and
-    partitions of the input do not matter, unless the copies of one row exceed ``group_bytes``.
+    partitions of the input do not matter.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
@@ -83,7 +83,7 @@ def _first_to_hold(capacities: Sequence[int], size: int) -> int:
 
 
 def _with_groups(texts: DataFrame, group_bytes: int) -> DataFrame:
-    """Add ``pack_group`` by a hash of the row. A mass of equal rows is salted by its partitions."""
+    """Add ``pack_group`` by a hash of the row. A mass of equal rows is dealt over all groups."""
     hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     # Each row counts for some bytes beyond its text, or empty texts would make unbounded groups.
     loads = working_table(
@@ -93,9 +93,24 @@ def _with_groups(texts: DataFrame, group_bytes: int) -> DataFrame:
     )
     groups = math.ceil((loads.agg(F.sum("bytes")).first()[0] or 1) / group_bytes)
     masses = Lookup(loads.where(f"copies > 1 and bytes > {group_bytes}"), "row_hash")
-    salt = "if(copies is null, 0, spark_partition_id())"
-    return masses.join(hashed, "left", row_id="spark_partition_id()").selectExpr(
-        "doc_id", "text", "row_hash", f"pmod(xxhash64(row_hash, {salt}), {groups}) as pack_group"
+    others, repeated = (
+        masses.join(hashed, how, row_id="spark_partition_id()")
+        for how in ("left_anti", "left_semi")
+    )
+    numbered = others.withColumn("copy", F.lit(0)).unionByName(_numbered_copies(repeated))
+    return numbered.selectExpr(
+        "doc_id", "text", "row_hash", f"pmod(xxhash64(row_hash, copy), {groups}) as pack_group"
+    )
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Tell equal rows apart by ``copy``: they are counted, and many tasks write them out again."""
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.expr("count(*) - 1 as last"), F.expr("ceil(sqrt(count(*))) as run"))
+        .selectExpr("*", "explode(sequence(0L, last, run)) as first")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_hash", "first")
+        .selectExpr(*rows.columns, "explode(sequence(first, least(first + run - 1, last))) as copy")
     )
 
 

@@ -93,3 +93,14 @@ def test_copies_are_kept_apart_and_partitions_do_not_matter(spark, tokenizer):
 def test_sample_documents_leave_little_padding(spark, data_root):
     sequences = packed_sequences(spark, str(data_root / "sf0.01"))
     assert sequences.selectExpr("sum(length) / sum(capacity)").first()[0] > 0.99
+
+
+def test_a_mass_of_one_row_in_one_partition_is_dealt_over_all_groups(spark):
+    docs = documents(spark, [(1, prose(20, 1))] * 1000 + [(None, None)] * 300 + [(2, "other")])
+    packed, again = (
+        sorted(pack_sequences(rows, Tokenizer(), group_bytes=10_000).collect())
+        for rows in (docs.coalesce(1), docs.repartition(7))
+    )
+    assert packed == again
+    assert Counter(doc for row in packed for doc in row.doc_ids) == {1: 1000, None: 300, 2: 1}
+    assert max(Counter(row.sequence_id >> 32 for row in packed for _ in row.doc_ids).values()) < 100
