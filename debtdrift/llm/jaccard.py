@@ -15,7 +15,7 @@ distance of it are also linked.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtdrift.llm import jaccard_tiles as tiles
@@ -50,7 +50,7 @@ def jaccard_classes(
     """
     similarity = similarity or Similarity()
     half_way = (1 + similarity.threshold) / 2 + 1e-9
-    return _classes(docs, similarity, half_way, block_rows)
+    return _classes(docs, similarity, half_way, block_rows).drop("occurrences")
 
 
 def drop_near_duplicates(
@@ -59,21 +59,28 @@ def drop_near_duplicates(
     """One unchanged row for each of the `jaccard_classes`: that with the smallest id.
 
     Of rows equal in id and text, any one stays. Rows without an id are in no class and all stay.
+    While the ids to drop are within the broadcast bound, the rows are filtered without a shuffle.
     """
     similarity = similarity or Similarity()
     classes = _classes(docs, similarity, similarity.threshold, block_rows)
-    firsts = classes.where("doc_id = class_id").select("doc_id")
+    affected = working_table(classes.where("doc_id != class_id or occurrences > 1").drop("links"))
     rows = docs.selectExpr("bigint(doc_id) as doc_id", f"{_VERSION} as version", "struct(*) as row")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
-    once = rows.where("doc_id is not null").withColumn("place", place).where("place = 1")
-    kept = once.join(firsts, "doc_id", "left_semi").select("row.*")
-    return kept.union(docs.where("doc_id is null"))
+
+    def rows_by(ids: DataFrame, how: str) -> DataFrame:
+        return Lookup(ids.select("doc_id"), "doc_id").join(rows, how, row_id="spark_partition_id()")
+
+    repeated = rows_by(affected.where("doc_id = class_id"), "left_semi")
+    once = repeated.groupBy("doc_id").agg(F.expr("min_by(row, version) as row"))
+    return rows_by(affected, "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def _classes(
     docs: DataFrame, similarity: Similarity, core_similarity: float, block_rows: int
 ) -> DataFrame:
-    """Classes and links, where all within ``core_similarity`` of one centre count as linked."""
+    """Classes and links, where all within ``core_similarity`` of one centre count as linked.
+
+    ``occurrences`` counts the rows that have the id.
+    """
     texts = id_and_text(docs, f"{_VERSION} as version").where("doc_id is not null")
     sketches = _fold_copies(texts, similarity)
     representatives = sketches.where("doc_id = representative")
@@ -91,6 +98,7 @@ def _classes(
         "doc_id",
         "ifnull(component, representative) as class_id",
         "copies - 1 + ifnull(links, 0) as links",
+        "occurrences",
     )
 
 
@@ -105,8 +113,11 @@ def _fold_copies(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = working_table(
         _sketched(texts, similarity, schema)
         .groupBy("doc_id")
-        .agg(F.expr("min(struct(version, fingerprint, size, signature)) as sketch"))
-        .select("doc_id", "sketch.*")
+        .agg(
+            F.expr("min(struct(version, fingerprint, size, signature)) as sketch"),
+            F.expr("count(*) as occurrences"),
+        )
+        .select("doc_id", "sketch.*", "occurrences")
     )
     sets = sketches.groupBy("fingerprint").agg(
         F.expr("min(doc_id) as representative"), F.expr("count(*) as copies")

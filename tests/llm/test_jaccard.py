@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -82,6 +83,13 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["11", "3", "9", "None"]
 
 
+def test_the_same_rows_stay_beyond_the_broadcast_bound(spark, split_up):
+    rows = [(doc, prose(30, doc % 6)) for doc in range(18)]
+    docs = documents(spark, [*rows, *rows[:5] * 9, *[(None, "no id")] * 7])
+    kept = drop_near_duplicates(docs).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([*rows[:6], *[(None, "no id")] * 7])
+
+
 @pytest.mark.parametrize("compared", [32, 128])
 def test_the_pruning_bound_is_where_the_posterior_crosses_the_tolerance(compared):
     grid = (np.arange(100_000) + 0.5) / 100_000
