@@ -40,9 +40,9 @@ def new_freshness_alerts(
 def _facts_on_both_sides(stored: DataFrame, loads: DataFrame) -> DataFrame:
     """Each fact's value in force before and after the loads, from one scan of the stored rows."""
     loaded_keys = loads.selectExpr("fact_key", "true as is_replaced").distinct()
-    marks = merge.sized_keys(loaded_keys, loaded_keys.columns, loads.count())
+    marked = merge.join_batch(stored, loaded_keys, ["fact_key"], "left", loads.count())
     arriving = merge.latest_loads(loads, "fact_key").withColumn("is_new", F.lit(True))
-    rows = stored.join(marks, "fact_key", "left").unionByName(arriving, allowMissingColumns=True)
+    rows = marked.unionByName(arriving, allowMissingColumns=True)
     latest = f"max(struct({', '.join(VERSION_ORDER)}, val))"
     return (
         staging.fact_versions(rows)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtdrift.operators.merge import sized_keys
+from debtdrift.operators.merge import join_batch
 from debtdrift.operators.staging import primary_listings
 
 # Amounts of money closer than half a cent are the same.
@@ -17,7 +17,7 @@ def replacement_audit(before: DataFrame, after: DataFrame, key: str) -> DataFram
 
 def upsert_audit(before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The same for an upsert. Only the stored rows that the batch displaces are compared."""
-    displaced = before.join(sized_keys(batch, [key], batch.count()), key, "left_semi")
+    displaced = join_batch(before, batch.select(key), [key], "left_semi", batch.count())
     return _audit(before, displaced, batch, key)
 
 
@@ -68,8 +68,8 @@ def ratio_table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_actions(merged: DataFrame, before: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Label each row of a merged table as ``inserted``, ``replaced`` or ``kept``."""
     batch_rows = batch.count()
-    replaced = before.join(sized_keys(batch, [key], batch_rows), key, "left_semi")
+    replaced = join_batch(before, batch.select(key), [key], "left_semi", batch_rows)
     sightings = batch.select(key).union(replaced.select(key)).groupBy(key)
     actions = sightings.agg(F.expr("if(count(*) > 1, 'replaced', 'inserted') as merge_action"))
-    labelled = merged.join(sized_keys(actions, actions.columns, batch_rows), key, "left")
+    labelled = join_batch(merged, actions, [key], "left", batch_rows)
     return labelled.fillna({"merge_action": "kept"})
