@@ -16,6 +16,7 @@ from debtdrift.operators.labels import with_risk_level
 from debtdrift.operators.merge import latest_per_key
 from debtdrift.operators.staging import FACT_GRAIN, VERSION_ORDER
 from debtdrift.sources.rules import ConceptRules
+from debtdrift.sources.sizing import spread
 from debtdrift.sources.tables import RawTables
 
 _SCOPE = ("as_of",)
@@ -30,15 +31,11 @@ def facts_as_of(raw_facts: DataFrame, dates: Iterable[date]) -> DataFrame:
         .where(f"filed <= date'{days[-1]}'")
         .selectExpr(*FACT_GRAIN, *VERSION_ORDER, "val", f"case {cases} end as first_date")
     )
-    spells = (
-        latest_per_key(versions, [*FACT_GRAIN, "first_date"], VERSION_ORDER)
-        .drop(*VERSION_ORDER)
-        .repartition("cik")
-        .selectExpr(
-            "*",
-            f"lead(first_date, 1, {len(days)}) over"
-            f" (partition by {', '.join(FACT_GRAIN)} order by first_date) - first_date as dates",
-        )
+    latest = latest_per_key(versions, [*FACT_GRAIN, "first_date"], VERSION_ORDER)
+    spells = spread(latest.drop(*VERSION_ORDER), "cik", copies=len(days)).selectExpr(
+        "*",
+        f"lead(first_date, 1, {len(days)}) over"
+        f" (partition by {', '.join(FACT_GRAIN)} order by first_date) - first_date as dates",
     )
     return spells.selectExpr(
         f"explode_outer(slice({_date_array(days)}, first_date + 1, dates)) as as_of",
@@ -50,8 +47,10 @@ def facts_as_of(raw_facts: DataFrame, dates: Iterable[date]) -> DataFrame:
 
 def ratios_as_of(raw: RawTables, rules: ConceptRules, dates: Iterable[date]) -> DataFrame:
     """The ratio table of each ``as_of`` date."""
+    days = set(dates)
     companies = staging.stage_companies(raw.companies)
-    return ratios.ratios_of_facts(facts_as_of(raw.facts, dates), companies, rules, _SCOPE)
+    facts = facts_as_of(raw.facts, days)
+    return ratios.ratios_of_facts(facts, companies, rules, _SCOPE, len(days))
 
 
 def ranking_backfill(raw: RawTables, rules: ConceptRules, dates: Iterable[date]) -> DataFrame:

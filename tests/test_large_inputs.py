@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from debtdrift import limits
-from debtdrift.operators import merge
+from debtdrift.operators import merge, panel
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from tests import rows
@@ -49,6 +49,26 @@ def market(spark, rules, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def small_tasks(spark, market):
+    """Allow a task one file of facts, which takes three tasks per core."""
+    smallest = min(file.stat().st_size for file in (market / "raw_facts.parquet").iterdir())
+    with rows.settings(spark, {limits.STORED_BYTES_PER_TASK.setting: str(smallest)}):
+        yield 3 * spark.sparkContext.defaultParallelism
+
+
+def inputs_of(monkeypatch, module, step: str) -> list:
+    """A list that gathers the frames which the step is given from now on."""
+    frames, original = [], getattr(module, step)
+
+    def recording(frame, *args, **kwargs):
+        frames.append(frame)
+        return original(frame, *args, **kwargs)
+
+    monkeypatch.setattr(module, step, recording)
+    return frames
+
+
 def shuffles_of(frame) -> list[tuple[float, float]]:
     """Run the frame, and return the bytes and rows of each of its shuffles."""
     frame.collect()
@@ -82,3 +102,16 @@ def test_a_large_upsert_does_not_shuffle_the_stored_table(spark, market, name):
         result = QUERIES[name](spark, str(market))
         assert max(count for _, count in shuffles_of(result)) < len(FACTS) / 2
         assert assert_matches_sql(result, statement(name), market) > 0
+
+
+BY_COMPANY = [
+    ("ranking_backfill", 8),
+]
+
+
+@pytest.mark.parametrize(("name", "copies"), BY_COMPANY)
+def test_company_tasks_follow_the_input(spark, market, small_tasks, monkeypatch, name, copies):
+    values = inputs_of(monkeypatch, panel, "balance_dates")
+    assert assert_matches_sql(QUERIES[name](spark, str(market)), statement(name), market) > 0
+    assert len(shuffles_of(values[0])) == 2
+    assert values[0].rdd.getNumPartitions() >= copies * small_tasks
