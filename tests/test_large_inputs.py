@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from debtdrift import limits
-from debtdrift.operators import merge, panel
+from debtdrift.operators import checks, merge, panel
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from tests import rows
@@ -115,3 +115,12 @@ def test_company_tasks_follow_the_input(spark, market, small_tasks, monkeypatch,
     assert assert_matches_sql(QUERIES[name](spark, str(market)), statement(name), market) > 0
     assert len(shuffles_of(values[0])) == 2
     assert values[0].rdd.getNumPartitions() >= copies * small_tasks
+
+
+def test_flows_are_checked_in_tasks_that_follow_the_input(spark, market, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    checked = inputs_of(monkeypatch, checks, "check_flow_grain")
+    with rows.settings(spark, {limits.STORED_BYTES_PER_TASK.setting: str(2000 // cores)}):
+        result = QUERIES["check_flow_grain"](spark, str(market))
+    assert assert_matches_sql(result, statement("check_flow_grain"), market) > 0
+    assert [flows.rdd.getNumPartitions() > 2 * cores for flows in checked] == [True, True]
