@@ -22,6 +22,7 @@ from debtdrift.errors import MissingTable, WarehouseBusy
 from debtdrift.operators.merge import latest_per_key, without_keys
 from debtdrift.sources.files import Files
 from debtdrift.sources.settings import literal_table
+from debtdrift.sources.sizing import scan
 
 # Upserts wait beside a table, so that a batch costs its own size and not the table's. They are
 # joined into one when they get many, and into the table when they get large.
@@ -213,7 +214,8 @@ class Warehouse:
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
         if not folder:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self._locate(folder))
+        path = self._locate(folder)
+        return scan(self.spark, lambda spark: spark.read.schema(schema).parquet(path))
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}-{uuid.uuid4().hex}"

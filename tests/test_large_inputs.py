@@ -124,3 +124,15 @@ def test_flows_are_checked_in_tasks_that_follow_the_input(spark, market, monkeyp
         result = QUERIES["check_flow_grain"](spark, str(market))
     assert assert_matches_sql(result, statement("check_flow_grain"), market) > 0
     assert [flows.rdd.getNumPartitions() > 2 * cores for flows in checked] == [True, True]
+
+
+def test_finding_changes_shuffles_neither_stored_content_nor_the_batch_again(spark):
+    stored = spark.range(1000).selectExpr("string(id) as key", "repeat('x', 1000) as a", "'' as b")
+    fetched = spark.range(997, 1001).selectExpr(
+        "string(id) as key", "repeat('x', 1000) as a", "if(id = 998, null, '') as b"
+    )
+    changed = merge.changed_rows(merge.latest_per_key(fetched, ["key"], ["a"]), stored, "key")
+    assert sorted(row.key for row in changed.collect()) == ["1000", "998"]
+    sizes = [size for size, _ in shuffles_of(changed)]
+    assert len(sizes) == 2
+    assert sum(sizes) < 100_000
