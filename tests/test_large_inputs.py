@@ -94,6 +94,7 @@ def test_a_large_batch_joins_exactly_through_a_crowded_filter(spark, split_up, h
 UPSERTING = [
     "merge_fact_loads",
     "stream_fact_upsert",
+    "load_facts",
 ]
 
 
