@@ -109,6 +109,7 @@ def test_a_large_upsert_does_not_shuffle_the_stored_table(spark, market, name):
 BY_COMPANY = [
     ("ranking_backfill", 8),
     ("ratio_lineage", 4),
+    ("drift_backtest", 2),
 ]
 
 
