@@ -27,6 +27,7 @@ def new_freshness_alerts(
         staging.stage_companies(raw.companies),
         rules,
         _SCOPE,
+        copies=2,
     )
     merged_filings = merge.merge_loads(raw.filings, filing_loads, "filing_key")
     before, after = (

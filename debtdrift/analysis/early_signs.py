@@ -8,6 +8,7 @@ from debtdrift.operators import ratios, staging
 from debtdrift.operators.staging import FACT_GRAIN, VERSION_ORDER
 from debtdrift.operators.trends import ORIGINAL_FORMS
 from debtdrift.sources.rules import ConceptRules
+from debtdrift.sources.sizing import spread
 from debtdrift.sources.tables import RawTables
 
 # Days after the period's end by which even the smallest filers must have reported.
@@ -46,18 +47,18 @@ def restatement_impact(raw: RawTables, rules: ConceptRules) -> DataFrame:
     together, with ``is_restated`` as their scope.
     """
     scope, version = ["is_restated"], f"struct({', '.join(VERSION_ORDER)}, val)"
-    facts = (
+    ends = (
         staging.fact_versions(raw.facts)
         .groupBy(*FACT_GRAIN)
         .agg(F.expr(f"min({version}).val as first_val"), F.expr(f"max({version}).val as last_val"))
-        .repartition("cik")
-        .selectExpr(
-            *FACT_GRAIN,
-            staging.DURATION_DAYS,
-            "stack(2, false, first_val, true, last_val) as (is_restated, val)",
-        )
     )
-    rated = ratios.ratios_of_facts(facts, staging.stage_companies(raw.companies), rules, scope)
+    facts = spread(ends, "cik", copies=2).selectExpr(
+        *FACT_GRAIN,
+        staging.DURATION_DAYS,
+        "stack(2, false, first_val, true, last_val) as (is_restated, val)",
+    )
+    companies = staging.stage_companies(raw.companies)
+    rated = ratios.ratios_of_facts(facts, companies, rules, scope, copies=2)
     sides = [
         F.expr(f"{pick}({column}, is_restated) as {prefix}{column}")
         for pick, prefix in (("min_by", "original_"), ("max_by", ""))

@@ -110,6 +110,7 @@ BY_COMPANY = [
     ("ranking_backfill", 8),
     ("ratio_lineage", 4),
     ("drift_backtest", 2),
+    ("restatement_impact", 2),
 ]
 
 
