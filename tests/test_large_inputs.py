@@ -95,6 +95,7 @@ UPSERTING = [
     "merge_fact_loads",
     "stream_fact_upsert",
     "load_facts",
+    "source_load",
 ]
 
 
