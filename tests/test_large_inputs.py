@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from debtdrift import limits
-from debtdrift.operators import checks, merge, panel
+from debtdrift.operators import checks, merge, panel, staging
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from tests import rows
@@ -142,3 +142,11 @@ def test_finding_changes_shuffles_neither_stored_content_nor_the_batch_again(spa
     sizes = [size for size, _ in shuffles_of(changed)]
     assert len(sizes) == 2
     assert sum(sizes) < 100_000
+
+
+def test_a_streamed_ranking_stages_merged_facts_without_shuffling_them(spark, market, monkeypatch):
+    staged = inputs_of(monkeypatch, staging, "fact_versions")
+    with rows.settings(spark, {limits.BROADCAST_ROWS.setting: "10"}):
+        ranking = QUERIES["stream_ranking_refresh"](spark, str(market))
+    assert assert_matches_sql(ranking, statement("stream_ranking_refresh"), market) > 0
+    assert max(count for _, count in shuffles_of(staged[0])) < len(FACTS) / 2
