@@ -150,3 +150,15 @@ def test_a_streamed_ranking_stages_merged_facts_without_shuffling_them(spark, ma
         ranking = QUERIES["stream_ranking_refresh"](spark, str(market))
     assert assert_matches_sql(ranking, statement("stream_ranking_refresh"), market) > 0
     assert max(count for _, count in shuffles_of(staged[0])) < len(FACTS) / 2
+
+
+STAGING = [
+    "annual_reconciliation",
+]
+
+
+@pytest.mark.parametrize("name", STAGING)
+def test_staging_tasks_follow_the_input(spark, market, small_tasks, monkeypatch, name):
+    staged = inputs_of(monkeypatch, staging, "fact_versions")
+    assert assert_matches_sql(QUERIES[name](spark, str(market)), statement(name), market) > 0
+    assert min(facts.rdd.getNumPartitions() for facts in staged) >= small_tasks
