@@ -155,6 +155,7 @@ def test_a_streamed_ranking_stages_merged_facts_without_shuffling_them(spark, ma
 STAGING = [
     "annual_reconciliation",
     "gated_build",
+    "stage_facts",
 ]
 
 
