@@ -156,6 +156,7 @@ STAGING = [
     "annual_reconciliation",
     "gated_build",
     "stage_facts",
+    "restatement_history",
 ]
 
 
