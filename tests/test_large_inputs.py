@@ -10,6 +10,8 @@ from debtdrift import limits
 from debtdrift.operators import checks, merge, panel, staging
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
+from debtdrift.sources.tables import TableFolder
+from debtdrift.streaming.sinks import start_stream
 from tests import rows
 from tests.catalog import QUERIES
 from tests.compare import assert_matches_sql, assert_same_frames
@@ -165,3 +167,13 @@ def test_staging_tasks_follow_the_input(spark, market, small_tasks, monkeypatch,
     staged = inputs_of(monkeypatch, staging, "fact_versions")
     assert assert_matches_sql(QUERIES[name](spark, str(market)), statement(name), market) > 0
     assert min(facts.rdd.getNumPartitions() for facts in staged) >= small_tasks
+
+
+def test_a_backlog_is_streamed_in_small_tasks(spark, market, small_tasks, warehouse):
+    before, tasks = spark.conf.getAll, []
+    facts = TableFolder(spark, market).stream("raw_facts")
+    start_stream(
+        warehouse, "facts", facts, lambda batch: tasks.append(batch.rdd.getNumPartitions()), None
+    ).awaitTermination()
+    assert min(tasks) >= small_tasks
+    assert spark.conf.getAll == before
