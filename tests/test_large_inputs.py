@@ -159,6 +159,7 @@ STAGING = [
     "gated_build",
     "stage_facts",
     "restatement_history",
+    "check_orphans",
 ]
 
 
