@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from debtdrift import limits
+from debtdrift.learning import anomalies
 from debtdrift.operators import checks, merge, panel, staging
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
@@ -178,3 +179,11 @@ def test_a_backlog_is_streamed_in_small_tasks(spark, market, small_tasks, wareho
     ).awaitTermination()
     assert min(tasks) >= small_tasks
     assert spark.conf.getAll == before
+
+
+def test_series_are_profiled_in_small_tasks(spark, market, small_tasks, monkeypatch):
+    staged = inputs_of(monkeypatch, staging, "fact_versions")
+    profiles = inputs_of(monkeypatch, anomalies, "working_table")
+    QUERIES["fact_anomalies"](spark, str(market))
+    assert staged[0].rdd.getNumPartitions() >= small_tasks
+    assert profiles[0].rdd.getNumPartitions() >= small_tasks
