@@ -161,6 +161,7 @@ STAGING = [
     "stage_facts",
     "restatement_history",
     "check_orphans",
+    "quality_report",
 ]
 
 
