@@ -162,6 +162,7 @@ STAGING = [
     "restatement_history",
     "check_orphans",
     "quality_report",
+    "warehouse_build",
 ]
 
 
