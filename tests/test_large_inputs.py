@@ -189,3 +189,12 @@ def test_series_are_profiled_in_small_tasks(spark, market, small_tasks, monkeypa
     QUERIES["fact_anomalies"](spark, str(market))
     assert staged[0].rdd.getNumPartitions() >= small_tasks
     assert profiles[0].rdd.getNumPartitions() >= small_tasks
+
+
+def test_replaced_rows_are_dropped_without_shuffling_their_content(spark):
+    stored = spark.range(3000).selectExpr("string(id) as key", "repeat(string(id), 500) as content")
+    batch = spark.range(1000, 2000).selectExpr("string(id) as key")
+    with rows.settings(spark, {limits.BROADCAST_ROWS.setting: "100"}):
+        kept = merge.without_keys(stored, batch, ["key"], 1000)
+    assert sum(size for size, _ in shuffles_of(kept)) < 500_000
+    assert_same_frames(kept, stored.join(batch, "key", "left_anti"))
