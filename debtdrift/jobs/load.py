@@ -13,6 +13,7 @@ from debtdrift.sources.documents import Documents
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.scratch import cached, materialize
+from debtdrift.sources.sizing import with_enough_partitions
 from debtdrift.sources.tables import RAW_TABLE_NAMES, RawTables, TableFolder
 from debtdrift.sources.warehouse import Warehouse
 
@@ -79,7 +80,8 @@ def load_facts(
         rejects = extract.fact_document_rejects(parsed, rules)
         _store_rejects(warehouse, "fact_document_problems", rejects, strict)
         facts = extract.flatten_company_facts(parsed, rules).drop("fetch_id")
-        return _upsert_changes(warehouse, "raw_facts", facts, "fact_key", companies_in(parsed))
+        fetched = companies_in(parsed)
+        return _upsert_changes(warehouse, "raw_facts", facts, "fact_key", fetched, fact_docs)
 
 
 def load_filings(
@@ -91,7 +93,9 @@ def load_filings(
         rejects = extract.submission_document_rejects(parsed)
         _store_rejects(warehouse, "submission_document_problems", rejects, strict)
         filings = extract.flatten_filings(parsed)
-        return _upsert_changes(warehouse, "raw_filings", filings, "filing_key", watched)
+        return _upsert_changes(
+            warehouse, "raw_filings", filings, "filing_key", watched, submission_docs
+        )
 
 
 def run_load(
@@ -152,9 +156,14 @@ def _store_rejects(warehouse: Warehouse, name: str, rejects: DataFrame, strict:
 
 
 def _upsert_changes(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, companies: Lookup
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: str,
+    companies: Lookup,
+    documents: DataFrame,
 ) -> DataFrame:
     """A document repeats a company's whole history, so only what differs is worth writing."""
     if name in warehouse:
         rows = merge.changed_rows(rows, warehouse.read(name, companies.narrow), key)
-    return warehouse.upsert(name, rows, [key])
+    return warehouse.upsert(name, with_enough_partitions(rows, documents), [key])

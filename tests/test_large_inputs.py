@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from debtdrift import limits
 from debtdrift.learning import anomalies
@@ -198,3 +199,33 @@ def test_replaced_rows_are_dropped_without_shuffling_their_content(spark):
         kept = merge.without_keys(stored, batch, ["key"], 1000)
     assert sum(size for size, _ in shuffles_of(kept)) < 500_000
     assert_same_frames(kept, stored.join(batch, "key", "left_anti"))
+
+
+@pytest.fixture
+def fewest_partitions(spark, market, small_tasks, monkeypatch):
+    """Run a query on a session of two partitions; give the narrowest of its shuffles by a key."""
+    written, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        written.append(frame)
+        start_writer(writer, frame)
+
+    def run(name: str, key: str) -> int:
+        with rows.settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            before = spark.conf.getAll
+            result = QUERIES[name](spark, str(market))
+            assert assert_matches_sql(result, statement(name), market) > 0
+            assert result.sparkSession is spark
+            assert spark.conf.getAll == before
+            with redirect_stdout(io.StringIO()) as plans:
+                for frame in (*written, result):
+                    frame.explain()
+        unnumbered = re.sub(r"#\d+L?", "", plans.getvalue())
+        return min(map(int, re.findall(rf"hashpartitioning\({key}[\w, ]*, (\d+)\)", unnumbered)))
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return run
+
+
+def test_fetched_facts_are_compared_in_small_tasks(fewest_partitions, small_tasks):
+    assert fewest_partitions("load_facts", "fact_key") >= small_tasks
