@@ -229,3 +229,13 @@ def fewest_partitions(spark, market, small_tasks, monkeypatch):
 
 def test_fetched_facts_are_compared_in_small_tasks(fewest_partitions, small_tasks):
     assert fewest_partitions("load_facts", "fact_key") >= small_tasks
+
+
+GROUPING = [
+    "drift_backtest",
+]
+
+
+@pytest.mark.parametrize("name", GROUPING)
+def test_facts_are_grouped_in_small_tasks(fewest_partitions, small_tasks, name):
+    assert fewest_partitions(name, ", ".join(staging.FACT_GRAIN)) >= small_tasks
