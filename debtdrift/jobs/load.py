@@ -12,7 +12,7 @@ from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.sources.documents import Documents
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.schemas import TABLE_SCHEMAS
-from debtdrift.sources.scratch import cached, materialize
+from debtdrift.sources.scratch import cached, in_bounded_tasks, materialize
 from debtdrift.sources.sizing import with_enough_partitions
 from debtdrift.sources.tables import RAW_TABLE_NAMES, RawTables, TableFolder
 from debtdrift.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ class LoadResult(NamedTuple):
             "filings": audit.upsert_audit(before.filings, written.filings, "filing_key"),
         }
         named = [rows.selectExpr(f"'{name}' as table_name", "*") for name, rows in tables.items()]
-        return reduce(DataFrame.unionByName, named)
+        return in_bounded_tasks(reduce(DataFrame.unionByName, named))
 
 
 def adopt_raw_tables(warehouse: Warehouse, inputs: TableFolder, *names: str) -> Warehouse:

@@ -239,3 +239,7 @@ GROUPING = [
 @pytest.mark.parametrize("name", GROUPING)
 def test_facts_are_grouped_in_small_tasks(fewest_partitions, small_tasks, name):
     assert fewest_partitions(name, ", ".join(staging.FACT_GRAIN)) >= small_tasks
+
+
+def test_a_load_is_audited_in_small_tasks(fewest_partitions, small_tasks):
+    assert fewest_partitions("source_load", "cik, fact_key") >= small_tasks
