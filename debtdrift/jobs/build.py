@@ -17,6 +17,7 @@ from debtdrift.operators.quality import BLOCKING
 from debtdrift.operators.quarantine import split_raw_tables
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.scratch import working_table
+from debtdrift.sources.sizing import with_enough_partitions
 from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Draft, Warehouse
 
@@ -157,7 +158,7 @@ def build_sound_rows(warehouse: Warehouse, rules: ConceptRules) -> BuildOutcome:
 def build_marts(warehouse: Warehouse, models: Models) -> None:
     """Store only the ratios and the ranking, by the shortest route and without checks."""
     with warehouse.transaction():
-        warehouse.replace("credit_ratios", models.credit_ratios)
+        warehouse.replace("credit_ratios", with_enough_partitions(models.credit_ratios))
         rerank(warehouse, models.stage_filings)
 
 

@@ -233,6 +233,7 @@ def test_fetched_facts_are_compared_in_small_tasks(fewest_partitions, small_task
 
 GROUPING = [
     "drift_backtest",
+    "stream_ranking_refresh",
 ]
 
 
