@@ -23,6 +23,7 @@ from debtdrift.analysis import (
 from debtdrift.operators import staging
 from debtdrift.operators.models import Models
 from debtdrift.sources.documents import read_fetches
+from debtdrift.sources.scratch import in_bounded_tasks
 from debtdrift.sources.tables import RawTables, TableFolder
 
 BACKFILL_DATES = (
@@ -94,8 +95,8 @@ def metric_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the single quarters add up to each reported year."""
     models = Models.open(spark, data_dir).staged_once()
-    return diagnostics.annual_reconciliation(
-        models.fact_values, models.quarterly_flows, models.rules
+    return in_bounded_tasks(
+        diagnostics.annual_reconciliation(models.fact_values, models.quarterly_flows, models.rules)
     )
 
 

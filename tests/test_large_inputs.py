@@ -244,3 +244,8 @@ def test_facts_are_grouped_in_small_tasks(fewest_partitions, small_tasks, name):
 
 def test_a_load_is_audited_in_small_tasks(fewest_partitions, small_tasks):
     assert fewest_partitions("source_load", "cik, fact_key") >= small_tasks
+
+
+def test_years_are_staged_and_reconciled_in_small_tasks(spark, fewest_partitions):
+    with rows.settings(spark, {limits.STORED_BYTES_PER_TASK.setting: "2000"}):
+        assert fewest_partitions("annual_reconciliation", "cik, concept") > 2
