@@ -5,16 +5,28 @@ from pyspark.sql import DataFrame
 from debtdrift.functions.windows import earlier
 from debtdrift.operators.merge import latest_per_key
 from debtdrift.operators.staging import FACT_GRAIN, VERSION_ORDER, with_fact_id
+from debtdrift.sources.scratch import in_bounded_tasks
+from debtdrift.sources.sizing import spread, spreads_evenly
+
+# Versions are sorted once to choose each day's, and once to put the days in order.
+_SORTS = 2
 
 
 def restatement_history(versions: DataFrame) -> DataFrame:
     """One row per fact and spell in which one value was in force; ``valid_to`` is exclusive.
 
     Versions are first reduced to one per filing day, so the window over a fact is bounded by the
-    calendar however often it is amended.
+    calendar however often it is amended. That step gets a shuffle of its own only if some fact may
+    have too many versions for one task.
     """
     needed = versions.selectExpr(*FACT_GRAIN, *VERSION_ORDER, "val")
-    daily = latest_per_key(needed, [*FACT_GRAIN, "filed"], VERSION_ORDER[1:])
+    if spreads_evenly(needed, *FACT_GRAIN):
+        return _revisions(spread(needed, *FACT_GRAIN, copies=_SORTS))
+    return in_bounded_tasks(_revisions(needed), copies=_SORTS)
+
+
+def _revisions(versions: DataFrame) -> DataFrame:
+    daily = latest_per_key(versions, [*FACT_GRAIN, "filed"], VERSION_ORDER[1:])
     in_order = f"over (partition by {', '.join(FACT_GRAIN)} order by filed)"
     opens = f"row_number() {in_order} = 1 or val is distinct from lag(val) {in_order} as opens"
     return with_fact_id(

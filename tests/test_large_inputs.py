@@ -234,6 +234,7 @@ def test_fetched_facts_are_compared_in_small_tasks(fewest_partitions, small_task
 GROUPING = [
     "drift_backtest",
     "stream_ranking_refresh",
+    "restatement_history",
 ]
 
 
@@ -249,3 +250,13 @@ def test_a_load_is_audited_in_small_tasks(fewest_partitions, small_tasks):
 def test_years_are_staged_and_reconciled_in_small_tasks(spark, fewest_partitions):
     with rows.settings(spark, {limits.STORED_BYTES_PER_TASK.setting: "2000"}):
         assert fewest_partitions("annual_reconciliation", "cik, concept") > 2
+
+
+def test_versions_are_shuffled_once_unless_a_fact_has_too_many(spark, market):
+    assert len(shuffles_of(QUERIES["restatement_history"](spark, str(market)))) == 1
+
+
+def test_a_fact_with_too_many_versions_is_reduced_by_day(spark, fewest_partitions, small_tasks):
+    by_day = ", ".join([*staging.FACT_GRAIN, "filed"])
+    with rows.settings(spark, {limits.SORT_ROWS_PER_TASK.setting: "1"}):
+        assert fewest_partitions("restatement_history", by_day) >= small_tasks
