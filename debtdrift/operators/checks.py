@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from debtdrift.functions.windows import company_timeline, earlier
 from debtdrift.operators import debt, periods, staging
-from debtdrift.operators.lookup import companies_in
+from debtdrift.operators.lookup import Lookup, companies_in
 from debtdrift.operators.trends import TREND_QUARTERS
 from debtdrift.sources.rules import ConceptRules
 from debtdrift.sources.scratch import materialize
@@ -37,6 +37,13 @@ def check_unique(rows: DataFrame, column: str) -> DataFrame:
     return repeats.selectExpr(f"string({column}) as key_value", "n")
 
 
+def check_unique_long_key(rows: DataFrame, column: str) -> DataFrame:
+    """`check_unique` for long keys: hashes are shuffled, and keys only where their hash repeats."""
+    hashed = rows.select(column, F.xxhash64(column).alias("_hash"))
+    repeated = Lookup(materialize(check_grain(hashed, ["_hash"])), "_hash")
+    return check_unique(repeated.narrow(hashed), column)
+
+
 def check_not_null(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
     """One ``(column_name, row_key)`` per null in any of the columns, in one pass."""
     missing = ", ".join(f"if({column} is null, '{column}', null)" for column in columns)

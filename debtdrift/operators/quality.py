@@ -26,8 +26,8 @@ def _filled(*columns: str) -> list[Check]:
     return [Check(f"not_null:{column}", f"{column} is null") for column in columns]
 
 
-def _key(column: str) -> list[Check]:
-    unique = Check(f"unique:{column}", partial(checks.check_unique, column=column))
+def _key(column: str, repeats: Callable[..., DataFrame] = checks.check_unique) -> list[Check]:
+    unique = Check(f"unique:{column}", partial(repeats, column=column))
     return [unique, *_filled(column)]
 
 
@@ -36,7 +36,11 @@ _KNOWN_COMPANY = Check("relationship:cik", "cik is not null")
 
 MODEL_CHECKS = {
     "stage_companies": [*_key("cik"), *_key("ticker")],
-    "stage_facts": [*_key("fact_id"), *_filled("cik", "period_end", "val"), _KNOWN_COMPANY],
+    "stage_facts": [
+        *_key("fact_id", checks.check_unique_long_key),
+        *_filled("cik", "period_end", "val"),
+        _KNOWN_COMPANY,
+    ],
     "stage_filings": [*_key("filing_key"), _KNOWN_COMPANY],
     "quarterly_balances": [],
     "quarterly_flows": [

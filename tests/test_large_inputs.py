@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from debtdrift import limits
 from debtdrift.learning import anomalies
-from debtdrift.operators import checks, merge, panel, staging
+from debtdrift.operators import checks, merge, panel, quality, staging
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.tables import TableFolder
@@ -260,3 +260,11 @@ def test_a_fact_with_too_many_versions_is_reduced_by_day(spark, fewest_partition
     by_day = ", ".join([*staging.FACT_GRAIN, "filed"])
     with rows.settings(spark, {limits.SORT_ROWS_PER_TASK.setting: "1"}):
         assert fewest_partitions("restatement_history", by_day) >= small_tasks
+
+
+def test_only_fact_ids_that_may_repeat_are_shuffled(spark):
+    facts = spark.range(1004).selectExpr("if(id < 1002, string(id % 1000), null) as fact_id")
+    unique = next(c for c in quality.MODEL_CHECKS["stage_facts"] if c.name == "unique:fact_id")
+    repeats = unique.offends(facts)
+    assert sorted(map(tuple, repeats.collect())) == [("0", 2), ("1", 2)]
+    assert max(count for _, count in shuffles_of(repeats)) <= 4
