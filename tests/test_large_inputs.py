@@ -235,6 +235,7 @@ GROUPING = [
     "drift_backtest",
     "stream_ranking_refresh",
     "restatement_history",
+    "check_orphans",
 ]
 
 
