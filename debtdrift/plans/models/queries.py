@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from debtdrift.jobs.runs import report_rejects
 from debtdrift.operators import debt, staging
 from debtdrift.operators.models import Models
+from debtdrift.sources.scratch import in_bounded_tasks
 from debtdrift.sources.tables import TableFolder
 
 
@@ -24,7 +25,8 @@ def stage_facts(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
     """The latest version of every fact. Undated rows are reported, or fail it if ``strict``."""
     raw = TableFolder(spark, data_dir).read("raw_facts")
     report_rejects(staging.rejected_facts(raw), "facts without valid dates", strict=strict)
-    return staging.stage_facts(raw)
+    # The id is cheaper to derive again than to store.
+    return staging.with_fact_id(in_bounded_tasks(staging.stage_facts(raw).drop("fact_id")))
 
 
 def quarterly_balances(spark: SparkSession, data_dir: str) -> DataFrame:

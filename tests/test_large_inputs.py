@@ -236,6 +236,7 @@ GROUPING = [
     "stream_ranking_refresh",
     "restatement_history",
     "check_orphans",
+    "stage_facts",
 ]
 
 
