@@ -16,7 +16,7 @@ from debtdrift.operators.models import Models
 from debtdrift.operators.quality import BLOCKING
 from debtdrift.operators.quarantine import split_raw_tables
 from debtdrift.sources.rules import ConceptRules
-from debtdrift.sources.scratch import working_table
+from debtdrift.sources.scratch import sized_working_table, working_table
 from debtdrift.sources.sizing import with_enough_partitions
 from debtdrift.sources.tables import RawTables
 from debtdrift.sources.warehouse import Draft, Warehouse
@@ -189,7 +189,7 @@ def _draft(
     if model.stored_as == "table":
         return warehouse.draft(model.name, rows)
     if model.name == "stage_facts":
-        rows = staging.with_fact_id(working_table(rows.drop("fact_id")))
+        rows = staging.with_fact_id(sized_working_table(rows.drop("fact_id")))
     elif model.name == "quarterly_panel":
         rows = working_table(rows)
     return Draft(rows, partial(rows.createOrReplaceTempView, model.name))

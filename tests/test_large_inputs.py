@@ -237,6 +237,8 @@ GROUPING = [
     "restatement_history",
     "check_orphans",
     "stage_facts",
+    "warehouse_build",
+    "gated_build",
 ]
 
 
