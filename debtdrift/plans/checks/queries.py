@@ -64,10 +64,13 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarterly_panel": models.quarterly_panel,
         "credit_ratios": models.credit_ratios,
     }
-    return _together(
+    orphans = (
         _tagged(checks.check_relationship(rows, models.stage_companies), model=model)
         for model, rows in checked.items()
     )
+    # Parts of a union that are partitioned alike share their tasks, so one task would build and
+    # check all four models. A shuffle of the few orphans gives each model tasks of its own.
+    return _together(found.repartition("model", "cik") for found in orphans)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from debtdrift import limits
 from debtdrift.learning import anomalies
-from debtdrift.operators import checks, merge, panel, quality, staging
+from debtdrift.operators import checks, merge, panel, periods, quality, staging
 from debtdrift.plans.statements import statement
 from debtdrift.sources.schemas import TABLE_SCHEMAS
 from debtdrift.sources.tables import TableFolder
@@ -272,3 +273,36 @@ def test_only_fact_ids_that_may_repeat_are_shuffled(spark):
     repeats = unique.offends(facts)
     assert sorted(map(tuple, repeats.collect())) == [("0", 2), ("1", 2)]
     assert max(count for _, count in shuffles_of(repeats)) <= 4
+
+
+@pytest.mark.parametrize("name", ["check_orphans", "check_flow_grain", "annual_reconciliation"])
+def test_stored_facts_are_split_by_rows_however_few_their_bytes(spark, market, monkeypatch, name):
+    rows_per_task = len(FACTS) // (3 * spark.sparkContext.defaultParallelism)
+    shuffled, spread = [], periods.spread
+
+    def recording(*args, **kwargs):
+        shuffled.append(spread(*args, **kwargs))
+        return shuffled[-1]
+
+    monkeypatch.setattr(periods, "spread", recording)
+    with rows.settings(spark, {limits.SORT_ROWS_PER_TASK.setting: str(rows_per_task)}):
+        result = QUERIES[name](spark, str(market))
+    assert assert_matches_sql(result, statement(name), market) > 0
+    assert max(facts.count() / facts.rdd.getNumPartitions() for facts in shuffled) <= rows_per_task
+
+
+def test_no_task_looks_for_the_orphans_of_two_models(spark, market, monkeypatch):
+    # A Python function would hide the partitioning from Spark, and so separate the tasks itself.
+    task = F.expr("reflect('org.apache.spark.TaskContext', 'get')")
+    check = checks.check_relationship
+    monkeypatch.setattr(
+        checks, "check_relationship", lambda *frames: check(*frames).withColumn("task", task)
+    )
+    partitioned_alike = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with rows.settings(spark, partitioned_alike):
+        found = sorted(QUERIES["check_orphans"](spark, str(market)).collect())
+    assert [row[:3] for row in found] == [("quarterly_panel", 99, 1), ("stage_facts", 99, 5)]
+    assert found[0].task != found[1].task
