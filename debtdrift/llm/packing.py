@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from debtdrift.llm.inputs import id_and_text
 from debtdrift.llm.tokens import Tokenizer
-from debtdrift.llm.words import Ragged, bounds_of, ranges
+from debtdrift.llm.words import Ragged, bounds_of, ranges, release_freed_memory
 from debtdrift.operators.lookup import Lookup
 from debtdrift.sources.scratch import working_table
 
@@ -116,7 +116,8 @@ def _numbered_copies(rows: DataFrame) -> DataFrame:
 
 def _pack_group(group: pa.Table, tokenizer: Tokenizer, costs: Mapping[int, float]) -> pa.Table:
     group = group.sort_by([("row_hash", "ascending"), ("doc_id", "ascending")])
-    tokens = tokenizer.encode(group["text"].combine_chunks())
+    tokens = tokenizer.encode(group["text"])
+    release_freed_memory()
     longest = max(costs)
     cuts = ranges(np.zeros(len(group), np.int64), -(-tokens.sizes // longest))
     rows, starts = cuts.owners(), cuts.values * longest

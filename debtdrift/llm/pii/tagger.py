@@ -21,6 +21,7 @@ from debtdrift.llm.pii.crf import Lattice, SemiMarkovCrf
 from debtdrift.llm.pii.examples import labelled_sentences
 from debtdrift.llm.pii.patterns import Span, pattern_spans
 from debtdrift.llm.pii.segments import CLAIMED, CUES, candidate_segments, segments_in_batches
+from debtdrift.llm.words import release_freed_memory
 
 Example = tuple[str, Sequence[Span]]
 
@@ -55,29 +56,37 @@ class Tagger(NamedTuple):
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """Each text's pattern spans and then the model's, both by kind and then by start."""
         has_sign = pc.match_substring_regex(texts, _SIGN.pattern).fill_null(False)
-        found, windows = [[] for _ in range(len(texts))], []
-        for row in np.flatnonzero(has_sign):
-            text = texts[row].as_py()
-            found[row] = pattern_spans(text)
-            rest = replace_spans(text, found[row], lambda span: CLAIMED * (span.end - span.start))
-            windows += [(row, rest, core) for core in _cores_near_signs(rest)]
-
-        added = {}
-        for row, span in self._decode(windows):
+        found, added = [[] for _ in range(len(texts))], {}
+
+        def unclaimed() -> Iterator[tuple[int, str]]:
+            for row in np.flatnonzero(has_sign):
+                text = texts[row].as_py()
+                found[row] = pattern_spans(text)
+                yield row, replace_spans(text, found[row], lambda s: CLAIMED * (s.end - s.start))
+
+        for row, span in self._decode(unclaimed()):
             earlier = added.setdefault(row, [])
             if not earlier or earlier[-1].end <= span.start:
                 earlier.append(span)
+        release_freed_memory()
         return [spans + sorted(added.get(row, ())) for row, spans in enumerate(found)]
 
-    def _decode(self, windows: Sequence[tuple[int, str, int]]) -> Iterator[tuple[int, Span]]:
-        """The entities that start in the cores of these windows, in text order."""
-        origins = [max(core - _LEAD, 0) for _, _, core in windows]
-        cut = (text[origins[n] : core + _CORE + _TAIL] for n, (_, text, core) in enumerate(windows))
-        for lattice, *places in segments_in_batches(cut):
+    def _decode(self, texts: Iterable[tuple[int, str]]) -> Iterator[tuple[int, Span]]:
+        """The entities of these numbered texts, in text order. One text is held at a time."""
+        windows = []
+
+        def cut() -> Iterator[str]:
+            for row, text in texts:
+                for core in _cores_near_signs(text):
+                    origin = max(core - _LEAD, 0)
+                    windows.append((row, origin, core))
+                    yield text[origin : core + _CORE + _TAIL]
+
+        for lattice, *places in segments_in_batches(cut()):
             labels = self.model.decode(lattice)
             entities = np.stack([*places, labels])[:, labels > 0]
             for number, start, end, label in sorted(entities.T.tolist()):
-                (row, _, core), origin = windows[number], origins[number]
+                row, origin, core = windows[number]
                 if core <= origin + start < core + _CORE:
                     yield row, Span(self.kinds[label - 1], origin + start, origin + end)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from debtdrift.llm.words import Ragged, bounds_of
+from debtdrift.llm.words import Ragged, bounds_of, release_freed_memory, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How vocabularies of this kind cut text into parts before bytes are merged.
@@ -57,14 +57,23 @@ class Tokenizer:
         whole_words = filter(re.compile(rb" [a-z]{4,}").fullmatch, self.ranks)
         return frozenset(word[1:].decode() for word in whole_words)
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """Each text's tokens, followed by `end_of_text`. A repeated word is encoded only once."""
-        words, first_words = _cut_before_spaces(texts)
-        coded = words.dictionary_encode()
-        spelled = self._encode_each(coded.dictionary).take(coded.indices.to_numpy())
-        bounds = spelled.bounds[first_words]
-        tokens = np.insert(spelled.values, bounds[1:], self.end_of_text)
-        return Ragged(tokens, bounds + np.arange(len(bounds)))
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Ragged:
+        """Each text's tokens, followed by `end_of_text`. A repeated word is encoded only once.
+
+        The positions of words take many times the room of their text, so it is spelled in slices.
+        """
+        slices, vocabulary = _coded_words(texts)
+        release_freed_memory()
+        spellings = self._encode_each(vocabulary)
+        lengths = spellings.sizes
+        total = sum(lengths[words.values].sum() for words in slices) + len(texts)
+        tokens, bounds = np.empty(total, spellings.values.dtype), [0]
+        for words in slices:
+            spelled, start = spellings.take(words.values), bounds[-1]
+            ends = spelled.bounds[words.bounds[1:]]
+            bounds += (start + ends + np.arange(len(ends)) + 1).tolist()
+            tokens[start : bounds[-1]] = np.insert(spelled.values, ends, self.end_of_text)
+        return Ragged(tokens, np.array(bounds))
 
     def _encode_each(self, words: pa.Array) -> Ragged:
         """Words that the pattern cuts apart anyway share a call, and part again by their bytes."""
@@ -91,13 +100,28 @@ class Tokenizer:
         )
 
 
+def _coded_words(texts: pa.Array | pa.ChunkedArray) -> tuple[list[Ragged], pa.Array]:
+    """The parts of the texts of each slice, as positions in one vocabulary for all slices."""
+    slices, vocabularies = [], [pa.array([], pa.large_string())]
+    for batch in text_slices(pa.table({"text": texts}).to_batches()):
+        words, first_words = _cut_before_spaces(batch["text"])
+        coded = words.dictionary_encode()
+        earlier = sum(map(len, vocabularies))
+        slices.append(Ragged(coded.indices.to_numpy() + earlier, first_words))
+        vocabularies.append(coded.dictionary)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    for words in slices:
+        words.values[:] = merged.indices.to_numpy()[words.values]
+    return slices, merged.dictionary
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts in parts, and each text's first part."""
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    is_cut = _sure_cuts(np.frombuffer(data, np.int8)[: starts[-1]])
-    is_cut[: starts[0]] = False
+    data, starts = data.slice(starts[0], starts[-1] - starts[0]), starts - starts[0]
+    is_cut = _sure_cuts(np.frombuffer(data, np.int8))
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)
     parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data])

@@ -1,5 +1,7 @@
 """Words, shingles and MinHash values for a batch of texts at a time, inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -72,6 +74,17 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
         for first, count in zip(firsts, counts, strict=True):
             yield batch.slice(first, count)
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand back what the allocators of Arrow and of the C library hold in reserve.
+
+    Neither reuses the other's reserve, and a worker lives on through the tasks of later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def split_words(texts: pa.Array, *, keep_signs: bool) -> tuple[Ragged, pa.Array]:
